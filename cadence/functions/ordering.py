@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadence.session import ensure_checkpoint_dir
+
 ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 4_000
 
@@ -168,11 +170,12 @@ def exact_quantiles(
     )
 
 
-def text_boundaries(df: DataFrame, col: str, n_buckets: int, seed: int = 7) -> list[str]:
+def text_boundaries(df: DataFrame, col: str, n_buckets: int, seed: int = 7, n: int | None = None) -> list[str]:
     """About ``n_buckets - 1`` order boundaries of a text column from a bounded sample."""
     if n_buckets <= 1:
         return []
-    n = df.count()
+    if n is None:
+        n = df.count()
     if n == 0:
         return []
     fraction = min(1.0, 50.0 * n_buckets / n)
@@ -189,12 +192,16 @@ def global_positions(df: DataFrame, order_col: str, n_rows: int | None = None) -
     """Add ``_pos``, the 0-based position of each row in ``order_col`` order
     (text compared by code point), and return the total row count.
 
-    Ties get distinct positions in an unspecified order.
+    Ties get distinct positions in an unspecified order. The input is
+    checkpointed once (below ``spark.checkpoint.dir``) because it is read by
+    the count, the boundary sample, the bucket totals and the numbering.
     """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.checkpoint(eager=True)
     if n_rows is None:
         n_rows = df.count()
     n_buckets = bucket_count(n_rows, rows_per_bucket=500_000)
-    bounds = text_boundaries(df, order_col, n_buckets)
+    bounds = text_boundaries(df, order_col, n_buckets, n=n_rows)
     if bounds:
         bucket = _bucket_expr(F.array(*[F.lit(b) for b in bounds]), F.col(order_col))
     else:

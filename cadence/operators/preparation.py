@@ -104,20 +104,20 @@ def drop_incomplete(table: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
 
 
 def zero_unusable(table: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Set NULL, NaN and infinite values of floating features to 0, keeping types."""
-    out = table
-    for c, t in table.select(*columns).dtypes:
-        if t in ("double", "float"):
-            v = F.col(c)
-            out = out.withColumn(
-                c,
-                F.when(v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(0.0))
-                .otherwise(v)
-                .cast(t),
-            )
+    """Set NULL, NaN and infinite feature values to 0, keeping types (one projection)."""
+    types = dict(table.dtypes)
+    out = []
+    for c in table.columns:
+        if c not in columns:
+            out.append(F.col(c))
+            continue
+        v = F.col(c)
+        if types[c] in ("double", "float"):
+            bad = v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
+            out.append(F.when(bad, F.lit(0.0)).otherwise(v).cast(types[c]).alias(c))
         else:
-            out = out.withColumn(c, F.coalesce(F.col(c), F.lit(0).cast(t)))
-    return out
+            out.append(F.coalesce(v, F.lit(0).cast(types[c])).alias(c))
+    return table.select(*out)
 
 
 def attach_weights(split_table: DataFrame, weights: DataFrame, label: str = LABEL) -> DataFrame:

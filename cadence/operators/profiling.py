@@ -142,30 +142,43 @@ def level_changers(history: DataFrame) -> DataFrame:
 def correlation_matrix(table: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS + (LABEL,)) -> DataFrame:
     """Pearson r for every ordered pair of columns; NULL when either is constant.
 
-    One aggregate computes each unordered pair's sample covariance once, so
-    r(a, b) and r(b, a) are the same number.
+    Each row is exploded into its column pairs ``(i <= j)`` and one grouped
+    aggregate computes every pair's sample covariance and deviations; map-side
+    partial aggregation leaves one row per pair and task to shuffle. Each
+    unordered pair is computed once, so r(a, b) and r(b, a) are the same
+    number.
     """
     cols = list(columns)
-    aggs = [F.stddev_samp(F.col(c).cast("double")).alias(f"sd_{i}") for i, c in enumerate(cols)]
-    for i in range(len(cols)):
-        for j in range(i + 1, len(cols)):
-            aggs.append(
-                F.covar_samp(F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")).alias(f"cv_{i}_{j}")
-            )
-    stats = table.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if i == j:
-                r = F.when(F.col(f"sd_{i}") > 0, F.lit(1.0))
-            else:
-                lo, hi = min(i, j), max(i, j)
-                den = F.col(f"sd_{lo}") * F.col(f"sd_{hi}")
-                r = F.when(den > 0, F.try_divide(F.col(f"cv_{lo}_{hi}"), den))
-            entries.append(
-                F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), r.cast("double").alias("r"))
-            )
-    return stats.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    pairs = [
+        F.struct(
+            F.lit(i).alias("i"),
+            F.lit(j).alias("j"),
+            F.col(cols[i]).cast("double").alias("x"),
+            F.col(cols[j]).cast("double").alias("y"),
+        )
+        for i in range(len(cols))
+        for j in range(i, len(cols))
+    ]
+    long = table.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
+    stats = long.groupBy("i", "j").agg(
+        F.covar_samp("x", "y").alias("cv"),
+        F.stddev_samp("x").alias("sx"),
+        F.stddev_samp("y").alias("sy"),
+    )
+    den = F.col("sx") * F.col("sy")
+    r = F.when(F.col("i") == F.col("j"), F.when(F.col("sx") > 0, F.lit(1.0))).otherwise(
+        F.when(den > 0, F.try_divide(F.col("cv"), den))
+    )
+    names = F.array(*[F.lit(c) for c in cols])
+    half = stats.select("i", "j", r.cast("double").alias("r"))
+    mirrored = half.unionByName(
+        half.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r")
+    )
+    return mirrored.select(
+        F.element_at(names, F.col("i") + 1).alias("feature_a"),
+        F.element_at(names, F.col("j") + 1).alias("feature_b"),
+        "r",
+    )
 
 
 def _with_order(df: DataFrame, col: str, columns: Sequence[str], out: str) -> DataFrame:

@@ -102,7 +102,7 @@ def prepare_table(spark: SparkSession, table: DataFrame, name: str = "prepared_t
     fits start from it instead of recomputing the event aggregation.
     """
     cleaned = prep.zero_unusable(prep.drop_incomplete(table))
-    split = prep.ordered_split(cleaned)
+    split = prep.ordered_split(cleaned)  # checkpoints its input once
     split_path = work_path(spark, "tables", name + "_split")
     split.write.mode("overwrite").parquet(split_path)
     split = spark.read.parquet(split_path)
