@@ -539,3 +539,33 @@ def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared, model = load_tuned(spark, data_dir)
     test = prepared.where(F.col("split") == "test")
     return permutation_importance_table(model, test)
+
+
+def train_random_forest(spark: SparkSession, data_dir: str, variant: str = "class_weighted") -> DataFrame:
+    """Random forest, 50 trees of depth at most 10."""
+    return train_family(spark, data_dir, "random_forest", variant)
+
+
+def train_logistic_regression(spark: SparkSession, data_dir: str, variant: str = "class_weighted") -> DataFrame:
+    """L2 logistic regression, C = 1 on unscaled features, at most 200 iterations."""
+    return train_family(spark, data_dir, "logistic_regression", variant)
+
+
+def train_gradient_boosting(spark: SparkSession, data_dir: str, variant: str = "class_weighted") -> DataFrame:
+    """Gradient-boosted trees, 50 trees of depth at most 5, rate 0.1, class weights passed."""
+    return train_family(spark, data_dir, "gradient_boosting", variant)
+
+
+def train_decision_tree(spark: SparkSession, data_dir: str, variant: str = "class_weighted") -> DataFrame:
+    """One decision tree of depth at most 8."""
+    return train_family(spark, data_dir, "decision_tree", variant)
+
+
+def train_weighted_boosting(spark: SparkSession, data_dir: str, variant: str = "class_weighted") -> DataFrame:
+    """Boosted trees (50 of depth 6, rate 0.1) with positive rows weighted by the class scale."""
+    return train_family(spark, data_dir, "weighted_boosting", variant)
+
+
+def train_neural_classifier(spark: SparkSession, data_dir: str, variant: str = "class_weighted") -> DataFrame:
+    """Perceptron with hidden layers 64, 32, 16 on standardised features; weights by row replication."""
+    return train_family(spark, data_dir, "neural_network", variant)
