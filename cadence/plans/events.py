@@ -1,7 +1,7 @@
 """Jobs over the listen log: cleaning, features, labels and training tables.
 
 Each job takes a Spark session and the folder holding the tables and returns
-a DataFrame. Jobs that the contract of their output calls a table write it
+a DataFrame. Jobs whose output is a table of record write it
 below the shared folder (``spark.checkpoint.dir``), replacing earlier runs,
 and return the written table.
 """
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import cleaning, features
-from cadence.session import use_utc, work_path
+from cadence.session import run_key, use_utc, work_path
 from cadence.sources.tables import listen_events
 
 HORIZON_DAYS = 7
@@ -93,12 +93,12 @@ def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the labelled feature table (all events), replacing any earlier version."""
-    return _write_table(spark, training_frame(spark, data_dir), "training_table")
+    return _write_table(spark, training_frame(spark, data_dir), f"training_table/{run_key(data_dir)}")
 
 
 def build_point_in_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the point-in-time labelled table, replacing any earlier version."""
-    return _write_table(spark, point_in_time_frame(spark, data_dir), "point_in_time_table")
+    return _write_table(spark, point_in_time_frame(spark, data_dir), f"point_in_time_table/{run_key(data_dir)}")
 
 
 def align_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cadence.operators import preparation as prep
 from cadence.operators.features import BUILD_POINT_IN_TIME_TABLE_SQL
 from cadence.operators.profiling import leakage_audit as audit_findings
 from cadence.plans.events import point_in_time_frame
-from cadence.session import work_path
+from cadence.session import run_key, work_path
 
 ORDERED_SPLIT_SQL = prep.ORDERED_SPLIT_SQL_TEMPLATE.format(table=BUILD_POINT_IN_TIME_TABLE_SQL)
 
@@ -124,8 +124,24 @@ def prepare_table(spark: SparkSession, table: DataFrame, name: str = "prepared_t
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_table(spark, point_in_time_frame(spark, data_dir))
+    """Build and persist the prepared table for this data folder."""
+    name = f"prepared_training_data/{run_key(data_dir)}"
+    out = prepare_table(spark, point_in_time_frame(spark, data_dir), name=name)
+    _PREPARED[(id(spark), data_dir)] = work_path(spark, "tables", name)
+    return out
+
+
+# Prepared tables built by this process, per session and data folder.
+_PREPARED: dict[tuple[int, str], str] = {}
+
+
+def prepared_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared table, reusing one this session already built for the folder."""
+    path = _PREPARED.get((id(spark), data_dir))
+    if path is not None:
+        return spark.read.parquet(path)
+    return prepare_training_data(spark, data_dir)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.standardize(prepare_training_data(spark, data_dir))
+    return prep.standardize(prepared_table(spark, data_dir))

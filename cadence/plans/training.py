@@ -10,7 +10,6 @@ written below the shared folder.
 
 from __future__ import annotations
 
-import hashlib
 import itertools
 import json
 import math
@@ -26,18 +25,13 @@ from cadence.functions.columns import FEATURE_COLUMNS, LABEL, USER, ratio
 from cadence.functions.ordering import global_positions
 from cadence.operators import evaluation as ev
 from cadence.operators import models as mdl
-from cadence.plans.preparation import prepare_training_data
-from cadence.session import run_stamp, work_path
+from cadence.plans.preparation import prepared_table as prepare_training_data
+from cadence.session import run_key, run_stamp, work_path
 
 PARALLEL_FITS = 4
 N_TRIALS = 50
 
 
-def run_key(data_dir: str) -> str:
-    """A short stable name for artefacts built from one data folder."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def _slug(name: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in name).strip("_")
 
@@ -233,11 +227,25 @@ LEADERBOARD_COLUMNS = (
 )
 
 
-def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+# Leaderboards and tuned models built by this process, per session and data folder.
+_BUILT: dict[tuple[str, int, str], str] = {}
+
+
+def leaderboard_for(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full leaderboard of this folder, fitting it unless this session already did."""
+    key = ("leaderboard", id(spark), data_dir)
+    if key in _BUILT:
+        return spark.read.parquet(_BUILT[key])
     table, _ = leaderboard_table(spark, prepare_training_data(spark, data_dir))
     path = work_path(spark, "tables", "leaderboard", run_key(data_dir))
     table.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*LEADERBOARD_COLUMNS)
+    _BUILT[key] = path
+    return spark.read.parquet(path)
+
+
+def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    _BUILT.pop(("leaderboard", id(spark), data_dir), None)
+    return leaderboard_for(spark, data_dir).select(*LEADERBOARD_COLUMNS)
 
 
 def pick_best(leaderboard: DataFrame) -> DataFrame:
@@ -251,13 +259,12 @@ def pick_best(leaderboard: DataFrame) -> DataFrame:
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, _ = leaderboard_table(spark, prepare_training_data(spark, data_dir))
-    return pick_best(table)
+    return pick_best(leaderboard_for(spark, data_dir))
 
 
 def leakage_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag configurations whose scores look too good or too alike to be honest."""
-    table, _ = leaderboard_table(spark, prepare_training_data(spark, data_dir))
+    table = leaderboard_for(spark, data_dir)
     t, v = F.col("train_accuracy"), F.col("val_accuracy")
     tf, vf = F.col("train_f1"), F.col("val_f1")
     flag = (t >= 0.98) | (v >= 0.98) | (tf >= 0.98) | (vf >= 0.98) | (v > t + 0.02) | (((t - v) < 0.01) & (t > 0.8))
@@ -453,12 +460,13 @@ def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
 
 def tune_best(spark: SparkSession, data_dir: str):
     prepared = prepare_training_data(spark, data_dir)
-    table, _ = leaderboard_table(spark, prepared)
+    table = leaderboard_for(spark, data_dir)
     best = pick_best(table).first()
     if best is None:
         raise RuntimeError("no configuration could be fitted")
     config, model, method, val_f1 = tune(spark, prepared, best["family"], best["variant"])
     save_model(spark, model, config, tuned_model_path(spark, data_dir))
+    _BUILT[("tuned", id(spark), data_dir)] = tuned_model_path(spark, data_dir)
     return prepared, table, config, model, method, val_f1
 
 
@@ -526,12 +534,11 @@ def permutation_importance_table(
 
 
 def load_tuned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:
-    """The prepared table and the tuned model, tuning first if none is stored for this data."""
-    try:
-        model = PipelineModel.load(tuned_model_path(spark, data_dir))
-        prepared = prepare_training_data(spark, data_dir)
-    except Exception:
-        prepared, _, _, model, _, _ = tune_best(spark, data_dir)
+    """The prepared table and the tuned model, tuning first unless this session already did."""
+    path = _BUILT.get(("tuned", id(spark), data_dir))
+    if path is not None:
+        return prepare_training_data(spark, data_dir), PipelineModel.load(path)
+    prepared, _, _, model, _, _ = tune_best(spark, data_dir)
     return prepared, model
 
 

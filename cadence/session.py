@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import posixpath
 import uuid
 
@@ -45,3 +46,8 @@ def run_stamp() -> str:
     """A unique, sortable name for one run's outputs."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d_%H%M%S")
     return f"{now}_{uuid.uuid4().hex[:8]}"
+
+
+def run_key(data_dir: str) -> str:
+    """A short stable name for outputs built from one data folder."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]

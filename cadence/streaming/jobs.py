@@ -224,16 +224,16 @@ SCORED_SCHEMA = (
 def score_records(model: PipelineModel, model_name: str, feature_columns, records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(scored valid records, quarantined invalid ones) for a batch of requests."""
     parsed = rec.parse_bodies(records)
-    verdict = rec.validate(parsed)
+    checked = rec.validate(parsed)
     values = rec.sanitize(parsed)
-    valid = verdict.where(F.col("valid")).join(values, "record_id").select(
+    valid = checked.where(F.col("valid")).join(values, "record_id").select(
         "record_id", USER, "received_at", *FEATURE_COLUMNS
     )
     scored = score_rows(model, valid, model_name, feature_columns, ["record_id", USER, "received_at"]).select(
         "record_id", USER, "received_at", "churn_prediction", "churn_probability", "risk_level", "model_name",
         "feature_count",
     )
-    bad = verdict.where(~F.col("valid")).join(parsed.select("record_id", "body"), "record_id").select(
+    bad = checked.where(~F.col("valid")).join(parsed.select("record_id", "body"), "record_id").select(
         "record_id", "body", F.col("reject_reason").alias("reason")
     )
     return scored, bad
@@ -283,8 +283,7 @@ def score_stream_from(
 
 
 def _out(spark: SparkSession, data_dir: str, name: str) -> str:
-    from cadence.plans.training import run_key
-    from cadence.session import work_path
+    from cadence.session import run_key, work_path
 
     return work_path(spark, "streams", run_key(data_dir), name)
 
