@@ -28,7 +28,7 @@ from cadence.operators import models as mdl
 from cadence.plans.preparation import prepared_table as prepare_training_data
 from cadence.session import run_key, run_stamp, work_path
 
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 N_TRIALS = 50
 
 
@@ -432,41 +432,56 @@ def range_search(spark: SparkSession, data_dir: str, family: str = "random_fores
 
 
 def tune(spark: SparkSession, prepared: DataFrame, family: str, variant: str):
-    """Range search, else grid search, else defaults; returns (config, model, method, val_f1)."""
+    """Range search, else grid search, else defaults; returns (config, model, method, val_f1).
+
+    Trials and the refit use every training row with its class weight and
+    the fixed seed, whichever variant won the leaderboard; ``variant`` only
+    labels the result.
+    """
+    fit_variant = "class_weighted"
     method, params = "default", {}
     try:
-        ok, best = run_trials(spark, prepared, family, variant, range_points(family), True, "range")
+        ok, best = run_trials(spark, prepared, family, fit_variant, range_points(family), True, "range")
         if best is None:
             raise RuntimeError("no range trial succeeded")
         method, params = "range", next(c.params for idx, c, *_ in ok if idx == best)
     except Exception:
         try:
-            ok, best = run_trials(spark, prepared, family, variant, grid_points(family), False, "grid")
+            ok, best = run_trials(spark, prepared, family, fit_variant, grid_points(family), False, "grid")
             if best is None:
                 raise RuntimeError("no grid trial succeeded")
             method, params = "grid", next(c.params for idx, c, *_ in ok if idx == best)
         except Exception:
             method, params = "default", {}
-    config = mdl.Config(family, variant, params)
-    model, _ = fit_config(config, prepared)
+    model, _ = fit_config(mdl.Config(family, fit_variant, params), prepared)
     val = mdl.score(model, prepared.where(F.col("split") == "validation"), [LABEL])
     val_f1 = mdl.f1_of(val).first()["f1"]
-    return config, model, method, val_f1
+    return mdl.Config(family, variant, params), model, method, val_f1
 
 
 def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, "models", run_key(data_dir), "tuned")
 
 
+# Tuning results of this process: (session, folder) -> (config, model path, method, val_f1).
+_TUNED: dict[tuple[int, str], tuple] = {}
+
+
 def tune_best(spark: SparkSession, data_dir: str):
+    """Tune the leaderboard's best configuration (once per session and folder)."""
     prepared = prepare_training_data(spark, data_dir)
     table = leaderboard_for(spark, data_dir)
+    done = _TUNED.get((id(spark), data_dir))
+    if done is not None:
+        config, path, method, val_f1 = done
+        return prepared, table, config, PipelineModel.load(path), method, val_f1
     best = pick_best(table).first()
     if best is None:
         raise RuntimeError("no configuration could be fitted")
     config, model, method, val_f1 = tune(spark, prepared, best["family"], best["variant"])
-    save_model(spark, model, config, tuned_model_path(spark, data_dir))
-    _BUILT[("tuned", id(spark), data_dir)] = tuned_model_path(spark, data_dir)
+    path = tuned_model_path(spark, data_dir)
+    save_model(spark, model, config, path)
+    _TUNED[(id(spark), data_dir)] = (config, path, method, val_f1)
     return prepared, table, config, model, method, val_f1
 
 
@@ -504,17 +519,21 @@ def permutation_importance_table(
     w = Window.partitionBy("_f", "_rep").orderBy(order, F.col(USER))
     value_of_f = F.element_at(F.create_map(*[x for c in columns for x in (F.lit(c), F.col(c).cast("double"))]), F.col("_f"))
     donors = grid.select(
-        "_f", "_rep", (F.row_number().over(w) - 1).alias("_donor_pos"), value_of_f.alias("_donor_value")
+        F.col("_f").alias("_d_f"),
+        F.col("_rep").alias("_d_rep"),
+        (F.row_number().over(w) - 1).alias("_d_pos"),
+        value_of_f.alias("_d_value"),
     )
     permuted = grid.join(
-        donors, (grid["_f"] == donors["_f"]) & (grid["_rep"] == donors["_rep"]) & (grid["_pos"] == donors["_donor_pos"])
+        donors,
+        (F.col("_f") == F.col("_d_f")) & (F.col("_rep") == F.col("_d_rep")) & (F.col("_pos") == F.col("_d_pos")),
     ).select(
         USER,
         LABEL,
-        grid["_f"].alias("_f"),
-        grid["_fi"].alias("_fi"),
-        grid["_rep"].alias("_rep"),
-        *[F.when(grid["_f"] == c, F.col("_donor_value")).otherwise(F.col(c).cast("double")).alias(c) for c in columns],
+        "_f",
+        "_fi",
+        "_rep",
+        *[F.when(F.col("_f") == c, F.col("_d_value")).otherwise(F.col(c).cast("double")).alias(c) for c in columns],
     )
     scored = mdl.score(model, permuted, [LABEL, "_f", "_fi", "_rep"])
     y, p = F.col(LABEL), F.col("prediction")
@@ -535,9 +554,6 @@ def permutation_importance_table(
 
 def load_tuned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:
     """The prepared table and the tuned model, tuning first unless this session already did."""
-    path = _BUILT.get(("tuned", id(spark), data_dir))
-    if path is not None:
-        return prepare_training_data(spark, data_dir), PipelineModel.load(path)
     prepared, _, _, model, _, _ = tune_best(spark, data_dir)
     return prepared, model
 
