@@ -236,7 +236,8 @@ def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFra
     out = model.transform(rows)
     cols = out.columns
     if "probability" in cols:
-        prob = vector_to_array(F.col("probability"))[1]
+        # A model fitted on one class has a one-element probability vector.
+        prob = F.coalesce(F.try_element_at(vector_to_array(F.col("probability")), F.lit(2)), F.lit(0.5))
     else:
         prob = F.col("prediction").cast("double")
     return out.select(

@@ -47,7 +47,7 @@ def score_rows(
     out = model.transform(aligned)
     if "probability" in out.columns:
         arr = vector_to_array(F.col("probability"))
-        prob = F.when(F.size(arr) >= 2, arr[1]).otherwise(F.lit(0.5))
+        prob = F.coalesce(F.try_element_at(arr, F.lit(2)), F.lit(0.5))
     else:
         prob = F.col("prediction").cast("double")
     scored = out.select(

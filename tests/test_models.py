@@ -69,3 +69,34 @@ def test_permutation_importance_ranks_the_label_feature_first(spark, separable):
     test = separable.where("split = 'test'")
     imp = permutation_importance_table(model, test, repeats=3).collect()
     assert len(imp) == 19 and imp[0].feature == "total_events" and imp[0].mean_drop > 0.2
+
+
+def test_score_stream_equals_batch_across_restart(spark, separable, sf001):
+    import os
+    import tempfile
+
+    from cadence.streaming import jobs
+
+    model, _ = mdl.fit(mdl.Config("decision_tree", "class_weighted"), separable)
+    work = tempfile.mkdtemp(prefix="score-stream-")
+    src = os.path.join(work, "src")
+    records = spark.read.parquet(os.path.join(sf001, "feature_records.parquet"))
+    # three deliveries; the last repeats part of the first (redelivered requests)
+    parts = [records.where("record_id % 3 = 0"), records.where("record_id % 3 = 1"), records.where("record_id % 3 <> 1")]
+    for i, part in enumerate(parts):
+        part.write.parquet(os.path.join(src, f"part{i}"))
+    stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+    out = os.path.join(work, "out")
+    q = stream.writeStream.foreachBatch(jobs.score_handler(spark, model, "m", list(FEATURE_COLUMNS), out)).option(
+        "checkpointLocation", os.path.join(out, "checkpoint")
+    ).trigger(processingTime="0 seconds").start()
+    while q.lastProgress is None or q.lastProgress["batchId"] < 0:
+        q.awaitTermination(0.5)
+    q.stop()
+    got = jobs.score_stream_from(spark, stream, model, "m", FEATURE_COLUMNS, out)
+    want, bad = jobs.score_records(model, "m", FEATURE_COLUMNS, records)
+    cols = ["record_id", "churn_prediction", "churn_probability", "risk_level"]
+    assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+    assert got.count() == got.select("record_id").distinct().count()
+    quarantined = jobs.read_batches(spark, os.path.join(out, "quarantine"), "record_id bigint, body string, reason string")
+    assert sorted(r.record_id for r in quarantined.collect()) == sorted(r.record_id for r in bad.collect())
