@@ -84,15 +84,15 @@ def test_score_stream_equals_batch_across_restart(spark, separable, sf001):
     # three deliveries; the last repeats part of the first (redelivered requests)
     parts = [records.where("record_id % 3 = 0"), records.where("record_id % 3 = 1"), records.where("record_id % 3 <> 1")]
     for i, part in enumerate(parts):
-        part.write.parquet(os.path.join(src, f"part{i}"))
+        part.write.parquet(os.path.join(work, "staged", f"part{i}"))
+    os.makedirs(src)
     stream = spark.readStream.schema(records.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
     out = os.path.join(work, "out")
-    q = stream.writeStream.foreachBatch(jobs.score_handler(spark, model, "m", list(FEATURE_COLUMNS), out)).option(
-        "checkpointLocation", os.path.join(out, "checkpoint")
-    ).trigger(processingTime="0 seconds").start()
-    while q.lastProgress is None or q.lastProgress["batchId"] < 0:
-        q.awaitTermination(0.5)
-    q.stop()
+    # the first run sees one delivery and stops; the rest arrive before the restart
+    os.replace(os.path.join(work, "staged", "part0"), os.path.join(src, "part0"))
+    jobs.score_stream_from(spark, stream, model, "m", FEATURE_COLUMNS, out)
+    for i in (1, 2):
+        os.replace(os.path.join(work, "staged", f"part{i}"), os.path.join(src, f"part{i}"))
     got = jobs.score_stream_from(spark, stream, model, "m", FEATURE_COLUMNS, out)
     want, bad = jobs.score_records(model, "m", FEATURE_COLUMNS, records)
     cols = ["record_id", "churn_prediction", "churn_probability", "risk_level"]

@@ -21,24 +21,38 @@ def _split_into_files(spark, df, folder, name, parts):
 
 def test_stream_user_features_equals_batch_across_restart(spark, sf001):
     work = tempfile.mkdtemp(prefix="stream-")
+    staged = os.path.join(work, "staged")
     src = os.path.join(work, "src")
+    os.makedirs(staged)
     os.makedirs(src)
     events = spark.read.parquet(os.path.join(sf001, "listen_events.parquet"))
-    _split_into_files(spark, events, src, "listen_events", 4)
+    _split_into_files(spark, events, staged, "listen_events", 4)
     out = os.path.join(work, "out")
     stream = spark.readStream.schema(events.schema).option("maxFilesPerTrigger", 1).parquet(src)
-    # first run: stop after two micro-batches, then restart from the checkpoint
-    q = stream.writeStream.foreachBatch(jobs.user_feature_handler(spark, out)).option(
-        "checkpointLocation", os.path.join(out, "checkpoint")
-    ).trigger(processingTime="0 seconds").start()
-    while q.lastProgress is None or q.lastProgress["batchId"] < 1:
-        q.awaitTermination(0.5)
-    q.stop()
+    # first run sees two delivered files, then stops; two more arrive before the restart
+    for i in range(2):
+        os.replace(os.path.join(staged, f"listen_events-{i}.parquet"), os.path.join(src, f"listen_events-{i}.parquet"))
+    first = jobs.stream_user_features_from(spark, stream, out)
+    assert first.count() > 0
+    for i in range(2, 4):
+        os.replace(os.path.join(staged, f"listen_events-{i}.parquet"), os.path.join(src, f"listen_events-{i}.parquet"))
     got = jobs.stream_user_features_from(spark, stream, out)
     want = features.user_features(clean_events(events))
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_rerun_of_a_batch_is_idempotent(spark, sf001):
+    out = tempfile.mkdtemp(prefix="rerun-")
+    events = spark.read.parquet(os.path.join(sf001, "listen_events.parquet"))
+    handle = jobs.user_feature_handler(spark, out)
+    handle(events.where("ts % 2 = 0"), 0)
+    handle(events.where("ts % 2 = 1"), 1)
+    handle(events.where("ts % 2 = 1"), 1)  # the same batch replayed after a failure
+    got = jobs.features_from_state(jobs._latest_version(spark, os.path.join(out, "state"), 1 << 62))
+    want = features.user_features(clean_events(events))
+    assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_ingest_stream_equals_batch(spark, sf001):
     out = tempfile.mkdtemp(prefix="ingest-")
     lines = jobs.table_stream(spark, sf001, "fresh_event_lines")
