@@ -8,8 +8,11 @@ covariances and deviations over every pair.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -142,43 +145,34 @@ def level_changers(history: DataFrame) -> DataFrame:
 def correlation_matrix(table: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS + (LABEL,)) -> DataFrame:
     """Pearson r for every ordered pair of columns; NULL when either is constant.
 
-    Each row is exploded into its column pairs ``(i <= j)`` and one grouped
-    aggregate computes every pair's sample covariance and deviations; map-side
-    partial aggregation leaves one row per pair and task to shuffle. Each
-    unordered pair is computed once, so r(a, b) and r(b, a) are the same
-    number.
+    MLlib's ``Correlation`` computes the whole matrix with one tree
+    aggregate over dense vectors (centred, two-pass covariance); only the
+    ``d x d`` matrix and each column's min and max reach the driver. The
+    matrix is symmetric, so r(a, b) and r(b, a) are the same number.
     """
     cols = list(columns)
-    pairs = [
-        F.struct(
-            F.lit(i).alias("i"),
-            F.lit(j).alias("j"),
-            F.col(cols[i]).cast("double").alias("x"),
-            F.col(cols[j]).cast("double").alias("y"),
-        )
-        for i in range(len(cols))
-        for j in range(i, len(cols))
-    ]
-    long = table.select(F.explode(F.array(*pairs)).alias("_p")).select("_p.*")
-    stats = long.groupBy("i", "j").agg(
-        F.covar_samp("x", "y").alias("cv"),
-        F.stddev_samp("x").alias("sx"),
-        F.stddev_samp("y").alias("sy"),
-    )
-    den = F.col("sx") * F.col("sy")
-    r = F.when(F.col("i") == F.col("j"), F.when(F.col("sx") > 0, F.lit(1.0))).otherwise(
-        F.when(den > 0, F.try_divide(F.col("cv"), den))
-    )
-    names = F.array(*[F.lit(c) for c in cols])
-    half = stats.select("i", "j", r.cast("double").alias("r"))
-    mirrored = half.unionByName(
-        half.where(F.col("i") != F.col("j")).select(F.col("j").alias("i"), F.col("i").alias("j"), "r")
-    )
-    return mirrored.select(
-        F.element_at(names, F.col("i") + 1).alias("feature_a"),
-        F.element_at(names, F.col("j") + 1).alias("feature_b"),
-        "r",
-    )
+    spark = table.sparkSession
+    complete = table.select(*[F.col(c).cast("double").alias(c) for c in cols]).na.drop()
+    ranges = complete.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
+                          *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)],
+                          F.count(F.lit(1)).alias("n")).first()
+    n = ranges["n"] if ranges else 0
+    varies = [n >= 2 and ranges[f"lo{i}"] != ranges[f"hi{i}"] for i in range(len(cols))]
+    if n >= 2:
+        vectors = complete.select(array_to_vector(F.array(*[F.col(c) for c in cols])).alias("_v"))
+        matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+    else:
+        matrix = None
+    rows = []
+    for i, a in enumerate(cols):
+        for j, b in enumerate(cols):
+            r = None
+            if varies[i] and varies[j]:
+                r = 1.0 if i == j else float(matrix[min(i, j)][max(i, j)])
+                if math.isnan(r):
+                    r = None
+            rows.append((a, b, r))
+    return spark.createDataFrame(rows, "feature_a string, feature_b string, r double")
 
 
 def _with_order(df: DataFrame, col: str, columns: Sequence[str], out: str) -> DataFrame:
