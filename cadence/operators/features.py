@@ -302,3 +302,36 @@ SELECT count(*) AS n_users,
                 AND (count(*) FILTER (WHERE churn = 1)) / nullif(count(*), 0) BETWEEN 0.05 AND 0.50, false) AS usable
 FROM t
 """
+
+
+def user_registrations(clean: DataFrame) -> DataFrame:
+    """Sign-up time per user (latest non-NULL value seen; NULL if never given)."""
+    return clean.groupBy(USER).agg(F.max("registration").alias("registration"))
+
+
+def cohort_churn(table: DataFrame, registrations: DataFrame) -> DataFrame:
+    """Churn and activity per sign-up month (UTC), users without a sign-up time in a NULL cohort.
+
+    Both inputs have one row per user, so the join is between two tables of
+    users; the result has one row per month.
+    """
+    month = F.date_format(F.timestamp_millis(F.col("registration")), "yyyy-MM")
+    j = table.join(registrations, USER, "left").withColumn("cohort", month)
+    return j.groupBy("cohort").agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.count_if(F.col(LABEL) == 1).alias("n_churned"),
+        F.avg(F.col(LABEL).cast("double")).alias("churn_rate"),
+        F.avg(F.col("total_events").cast("double")).alias("avg_total_events"),
+        F.avg(F.col("days_active").cast("double")).alias("avg_days_active"),
+    )
+
+
+CHURN_BY_COHORT_SQL = f"""
+WITH t AS ({BUILD_TRAINING_TABLE_SQL}),
+     r AS (WITH clean AS ({_CLEAN_SQL}) SELECT userId, max(registration) AS registration FROM clean GROUP BY userId)
+SELECT strftime(make_timestamp(1000 * r.registration), '%Y-%m') AS cohort,
+       count(*) AS n_users, count(*) FILTER (WHERE churn = 1) AS n_churned, avg(churn::DOUBLE) AS churn_rate,
+       avg(total_events::DOUBLE) AS avg_total_events, avg(days_active::DOUBLE) AS avg_days_active
+FROM t LEFT JOIN r USING (userId)
+GROUP BY cohort
+"""

@@ -114,3 +114,11 @@ def align_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.churn_summary(training_frame(spark, data_dir))
+
+
+def churn_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn rate and activity per sign-up month of the labelled users."""
+    clean = cleaned(spark, data_dir)
+    cutoff = cleaning.default_cutoff_ms(clean, HORIZON_DAYS)
+    table = features.training_table(clean, cutoff, THRESHOLD_DAYS)
+    return features.cohort_churn(table, features.user_registrations(clean))

@@ -7,6 +7,7 @@ from cadence.operators.features import (
     ALIGN_LABELS_SQL,
     BUILD_POINT_IN_TIME_TABLE_SQL,
     BUILD_TRAINING_TABLE_SQL,
+    CHURN_BY_COHORT_SQL,
     CHURN_LABELS_SQL,
     CHURN_SUMMARY_SQL,
     USER_FEATURES_SQL,
@@ -34,6 +35,7 @@ MON = 1_767_571_200_000  # 2026-01-05 00:00 UTC, a Monday
         (jobs.build_point_in_time_table, BUILD_POINT_IN_TIME_TABLE_SQL),
         (jobs.align_labels, ALIGN_LABELS_SQL),
         (jobs.churn_summary, CHURN_SUMMARY_SQL),
+        (jobs.churn_by_cohort, CHURN_BY_COHORT_SQL),
     ],
 )
 @pytest.mark.parametrize("which", ["sf001", "odd"])
