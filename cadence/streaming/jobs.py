@@ -11,7 +11,7 @@ processed like any other row; no watermark drops them.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -127,16 +127,37 @@ def _batch_user_stats(clean: DataFrame) -> DataFrame:
     )
 
 
-def _latest_version(spark: SparkSession, state_table: str, before: int) -> DataFrame:
+STATE_BUCKETS = 64
+
+
+def key_bucket(key: F.Column, n_buckets: int = STATE_BUCKETS) -> F.Column:
+    """Stable bucket of a key; state is stored and rewritten per bucket."""
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
+
+
+def write_partitions(df: DataFrame, table: str, partition_cols: Sequence[str]) -> None:
+    """Replace exactly the partitions present in ``df`` (a replayed batch rewrites its own)."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(table)
+
+
+def _versions(spark: SparkSession, out_dir: str, before: int) -> DataFrame:
+    """Latest state version per bucket among batches before ``before`` (at most one row per bucket)."""
+    index = read_batches(spark, posixpath.join(out_dir, "versions"), "bucket int, v bigint", before=before)
+    return index.groupBy("bucket").agg(F.max("v").alias("v"))
+
+
+def _latest_version(spark: SparkSession, out_dir: str, before: int, buckets: Sequence[int] | None = None) -> DataFrame:
+    """User state as of the batches before ``before`` (optionally only some buckets)."""
+    versions = _versions(spark, out_dir, before)
+    if buckets is not None:
+        versions = versions.where(F.col("bucket").isin(list(buckets)))
     try:
-        state = spark.read.parquet(state_table)
+        state = spark.read.parquet(posixpath.join(out_dir, "state"))
     except Exception:
-        return spark.createDataFrame([], _STATE_SCHEMA)
-    prior = state.where(F.col("v") < before)
-    top = prior.agg(F.max("v").alias("m")).first()["m"]
-    if top is None:
-        return spark.createDataFrame([], _STATE_SCHEMA)
-    return prior.where(F.col("v") == top).drop("v")
+        return spark.createDataFrame([], _STATE_SCHEMA + ", bucket int")
+    if buckets is not None:
+        state = state.where(F.col("bucket").isin(list(buckets)))
+    return state.join(F.broadcast(versions), ["bucket", "v"]).drop("v")
 
 
 def merge_user_state(previous: DataFrame, batch: DataFrame, new_sessions: DataFrame) -> DataFrame:
@@ -183,38 +204,62 @@ def features_from_state(state: DataFrame) -> DataFrame:
 
 
 def user_feature_handler(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Merge one micro-batch of listen events into the bucketed per-user state.
+
+    Only the buckets holding users of the batch are read and rewritten; the
+    session pairs already seen are looked up in those buckets only.
+    """
     state_table = posixpath.join(out_dir, "state")
     sessions_table = posixpath.join(out_dir, "sessions")
 
     def handle(events: DataFrame, batch_id: int) -> None:
-        clean = clean_events(events)
-        stats = _batch_user_stats(clean)
-        pairs = clean.where(F.col("sessionId").isNotNull()).select(USER, "sessionId").distinct()
-        known = read_batches(spark, sessions_table, "userId string, sessionId bigint", before=batch_id)
-        fresh = pairs.join(known.select(USER, "sessionId"), [USER, "sessionId"], "left_anti")
-        fresh.write.mode("overwrite").parquet(batch_path(sessions_table, batch_id))
-        new_counts = (
-            spark.read.parquet(batch_path(sessions_table, batch_id))
-            .groupBy(USER)
-            .agg(F.count(F.lit(1)).alias("_new"))
-        )
-        merged = merge_user_state(_latest_version(spark, state_table, batch_id), stats, new_counts)
-        merged.write.mode("overwrite").parquet(posixpath.join(state_table, f"v={batch_id}"))
+        clean = clean_events(events).withColumn("bucket", key_bucket(F.col(USER))).persist()
+        try:
+            buckets = [r["bucket"] for r in clean.select("bucket").distinct().collect()]
+            if not buckets:
+                return
+            stats = _batch_user_stats(clean.drop("bucket")).withColumn("bucket", key_bucket(F.col(USER)))
+            pairs = clean.where(F.col("sessionId").isNotNull()).select("bucket", USER, "sessionId").distinct()
+            known = read_batches(spark, sessions_table, "bucket int, userId string, sessionId bigint", before=batch_id)
+            known = known.where(F.col("bucket").isin(buckets)).select("bucket", USER, "sessionId")
+            fresh = pairs.join(known, ["bucket", USER, "sessionId"], "left_anti")
+            write_partitions(fresh.withColumn("_batch", F.lit(batch_id)), sessions_table, ["bucket", "_batch"])
+            new_counts = (
+                spark.read.parquet(sessions_table)
+                .where((F.col("_batch") == batch_id) & F.col("bucket").isin(buckets))
+                .groupBy(USER)
+                .agg(F.count(F.lit(1)).alias("_new"))
+            )
+            previous = _latest_version(spark, out_dir, batch_id, buckets).drop("bucket")
+            merged = merge_user_state(previous, stats.drop("bucket"), new_counts)
+            merged = merged.withColumn("bucket", key_bucket(F.col(USER))).withColumn("v", F.lit(batch_id).cast("bigint"))
+            write_partitions(merged, state_table, ["bucket", "v"])
+            index = spark.createDataFrame([(b, batch_id) for b in buckets], "bucket int, v bigint")
+            index.write.mode("overwrite").parquet(batch_path(posixpath.join(out_dir, "versions"), batch_id))
+        finally:
+            clean.unpersist()
 
     return handle
 
 
+def current_user_features(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The feature table as of the last completed batch."""
+    return features_from_state(_latest_version(spark, out_dir, 1 << 62).drop("bucket"))
+
+
 def stream_user_features_from(
     spark: SparkSession, events: DataFrame, out_dir: str, available_now: bool = True
 ) -> DataFrame:
     """Run the feature-table stream over ``events`` and return the current feature table."""
     run_to_completion(events, user_feature_handler(spark, out_dir), posixpath.join(out_dir, "checkpoint"), available_now)
-    return features_from_state(_latest_version(spark, posixpath.join(out_dir, "state"), 1 << 62))
+    return current_user_features(spark, out_dir)
 
 
 # ---------------------------------------------------------------------------
 # Scoring feature records as they arrive
 
+QUARANTINE_SCHEMA = "record_id bigint, body string, reason string"
+
 SCORED_SCHEMA = (
     "record_id bigint, userId string, received_at timestamp, churn_prediction int, churn_probability double, "
     "risk_level string, model_name string, feature_count int"
@@ -242,19 +287,33 @@ def score_records(model: PipelineModel, model_name: str, feature_columns, record
 def score_handler(
     spark: SparkSession, model: PipelineModel, model_name: str, feature_columns, out_dir: str
 ) -> Callable[[DataFrame, int], None]:
+    """Score one micro-batch; a record id already scored or quarantined is skipped.
+
+    Outputs are partitioned by a bucket of the record id, so the check for
+    earlier deliveries reads only the buckets of this batch's ids.
+    """
     output = posixpath.join(out_dir, "output")
     quarantine = posixpath.join(out_dir, "quarantine")
 
     def handle(records: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, output, SCORED_SCHEMA, before=batch_id).select("record_id").unionByName(
-            read_batches(spark, quarantine, "record_id bigint, body string, reason string", before=batch_id).select(
-                "record_id"
-            )
-        )
-        new = records.dropDuplicates(["record_id"]).join(seen, "record_id", "left_anti")
-        scored, bad = score_records(model, model_name, feature_columns, new)
-        scored.write.mode("overwrite").parquet(batch_path(output, batch_id))
-        bad.write.mode("overwrite").parquet(batch_path(quarantine, batch_id))
+        batch = records.dropDuplicates(["record_id"]).withColumn("bucket", key_bucket(F.col("record_id"))).persist()
+        try:
+            buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
+            if not buckets:
+                return
+            earlier = [
+                read_batches(spark, t, schema + ", bucket int", before=batch_id)
+                .where(F.col("bucket").isin(buckets))
+                .select("record_id")
+                for t, schema in ((output, SCORED_SCHEMA), (quarantine, QUARANTINE_SCHEMA))
+            ]
+            new = batch.drop("bucket").join(earlier[0].unionByName(earlier[1]), "record_id", "left_anti")
+            scored, bad = score_records(model, model_name, feature_columns, new)
+            for df, table in ((scored, output), (bad, quarantine)):
+                tagged = df.withColumn("bucket", key_bucket(F.col("record_id"))).withColumn("_batch", F.lit(batch_id))
+                write_partitions(tagged, table, ["bucket", "_batch"])
+        finally:
+            batch.unpersist()
 
     return handle
 
@@ -275,7 +334,7 @@ def score_stream_from(
         posixpath.join(out_dir, "checkpoint"),
         available_now,
     )
-    return read_batches(spark, posixpath.join(out_dir, "output"), SCORED_SCHEMA).drop("_batch")
+    return read_batches(spark, posixpath.join(out_dir, "output"), SCORED_SCHEMA + ", bucket int").drop("_batch", "bucket")
 
 
 # ---------------------------------------------------------------------------

@@ -48,7 +48,7 @@ def test_rerun_of_a_batch_is_idempotent(spark, sf001):
     handle(events.where("ts % 2 = 0"), 0)
     handle(events.where("ts % 2 = 1"), 1)
     handle(events.where("ts % 2 = 1"), 1)  # the same batch replayed after a failure
-    got = jobs.features_from_state(jobs._latest_version(spark, os.path.join(out, "state"), 1 << 62))
+    got = jobs.current_user_features(spark, out)
     want = features.user_features(clean_events(events))
     assert sorted(got.collect()) == sorted(want.collect())
 
