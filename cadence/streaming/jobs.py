@@ -341,10 +341,15 @@ def score_stream_from(
 # Jobs over a data folder
 
 
+# Version of the on-disk layout of stream outputs and state; a new layout
+# starts from fresh checkpoints instead of reading folders it cannot parse.
+STREAM_LAYOUT = "layout2"
+
+
 def _out(spark: SparkSession, data_dir: str, name: str) -> str:
     from cadence.session import run_key, work_path
 
-    return work_path(spark, "streams", run_key(data_dir), name)
+    return work_path(spark, "streams", STREAM_LAYOUT, run_key(data_dir), name)
 
 
 def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
