@@ -152,17 +152,20 @@ def correlation_matrix(table: DataFrame, columns: Sequence[str] = FEATURE_COLUMN
     """
     cols = list(columns)
     spark = table.sparkSession
-    complete = table.select(*[F.col(c).cast("double").alias(c) for c in cols]).na.drop()
-    ranges = complete.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
-                          *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)],
-                          F.count(F.lit(1)).alias("n")).first()
-    n = ranges["n"] if ranges else 0
-    varies = [n >= 2 and ranges[f"lo{i}"] != ranges[f"hi{i}"] for i in range(len(cols))]
-    if n >= 2:
-        vectors = complete.select(array_to_vector(F.array(*[F.col(c) for c in cols])).alias("_v"))
-        matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
-    else:
-        matrix = None
+    complete = table.select(*[F.col(c).cast("double").alias(c) for c in cols]).na.drop().persist()
+    try:
+        ranges = complete.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
+                              *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)],
+                              F.count(F.lit(1)).alias("n")).first()
+        n = ranges["n"] if ranges else 0
+        varies = [n >= 2 and ranges[f"lo{i}"] != ranges[f"hi{i}"] for i in range(len(cols))]
+        if n >= 2:
+            vectors = complete.select(array_to_vector(F.array(*[F.col(c) for c in cols])).alias("_v"))
+            matrix = Correlation.corr(vectors, "_v", "pearson").first()[0].toArray()
+        else:
+            matrix = None
+    finally:
+        complete.unpersist()
     rows = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
