@@ -47,7 +47,10 @@ def with_numeric_buckets(
     bounds = df.groupBy(*group_cols).agg(
         F.array_distinct(F.percentile_approx(F.col(value_col), probs, accuracy)).alias("_bounds")
     )
-    joined = df.join(bounds, list(group_cols)) if group_cols else df.crossJoin(bounds)
+    if not group_cols:
+        edges = bounds.first()["_bounds"] or []
+        return df.withColumn("_bucket", _bucket_expr(F.array(*[F.lit(e) for e in edges]), F.col(value_col)))
+    joined = df.join(bounds, list(group_cols))
     return joined.withColumn("_bucket", _bucket_expr(F.col("_bounds"), F.col(value_col))).drop(
         "_bounds"
     )
@@ -114,6 +117,9 @@ def exact_quantiles(
     Works on value counts, so repeated values cost one row each.
     """
     group_cols = list(group_cols)
+    if not group_cols:
+        out = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, probs, n_buckets)
+        return out.drop("_all")
     counts = (
         df.where(F.col(value_col).isNotNull())
         .groupBy(*group_cols, F.col(value_col).cast("double").alias("_v"))
@@ -145,7 +151,7 @@ def exact_quantiles(
         ).alias("_targets"),
         "_n",
     )
-    joined = cum.join(targets, group_cols) if group_cols else cum.crossJoin(targets)
+    joined = cum.join(targets, group_cols)
     start = F.col("cum__w") - F.col("_w")
     hits = joined.select(
         *group_cols,

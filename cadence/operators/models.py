@@ -86,7 +86,7 @@ class Config:
 def training_rows(prepared: DataFrame, variant: str, family: str, label: str = LABEL) -> DataFrame:
     """The rows a configuration fits on, with a ``_w`` weight column.
 
-    Class scales are one-row aggregates broadcast back to the rows.
+    The positive-class scale is a one-row aggregate applied as a literal.
     """
     train = prepared.where(F.col("split") == "train")
     if variant == "balanced":
@@ -96,16 +96,10 @@ def training_rows(prepared: DataFrame, variant: str, family: str, label: str = L
             F.try_divide(
                 F.max(F.when(F.col(label) == 1, F.col("weight"))),
                 F.max(F.when(F.col(label) == 0, F.col("weight"))),
-            ).alias("_scale")
-        )
-        return (
-            train.crossJoin(F.broadcast(scale))
-            .withColumn(
-                "_w",
-                F.when(F.col(label) == 1, F.coalesce(F.col("_scale"), F.lit(1.0))).otherwise(F.lit(1.0)),
-            )
-            .drop("_scale")
-        )
+            ).alias("s")
+        ).first()["s"]
+        scale = 1.0 if scale is None else float(scale)
+        return train.withColumn("_w", F.when(F.col(label) == 1, F.lit(scale)).otherwise(F.lit(1.0)))
     return train.withColumn("_w", F.col("weight").cast("double"))
 
 
@@ -200,13 +194,9 @@ def build_pipeline(
 
 def replicate_by_weight(rows: DataFrame) -> DataFrame:
     """Repeat each row ``round(_w / min _w)`` times (for estimators without weights)."""
-    low = rows.agg(F.min("_w").alias("_wmin"))
-    reps = F.greatest(F.lit(1), F.round(F.col("_w") / F.col("_wmin")).cast("int"))
-    return (
-        rows.crossJoin(F.broadcast(low))
-        .withColumn("_r", F.explode(F.array_repeat(F.lit(1), reps)))
-        .drop("_r", "_wmin")
-    )
+    low = rows.agg(F.min("_w").alias("m")).first()["m"] or 1.0
+    reps = F.greatest(F.lit(1), F.round(F.col("_w") / F.lit(float(low))).cast("int"))
+    return rows.withColumn("_r", F.explode(F.array_repeat(F.lit(1), reps))).drop("_r")
 
 
 def fit(config: Config, prepared: DataFrame, label: str = LABEL, seed: int = SEED) -> tuple[PipelineModel, dict]:

@@ -6,8 +6,8 @@
 * The balanced sample ranks users within each class by a seeded 64-bit hash
   of the id; per-class ranks are bucketed running counts, so even a class of
   hundreds of millions of users is ranked by many tasks.
-* Class weights and standardisation statistics are one-row aggregates joined
-  back as broadcast literals.
+* Class weights (one row per class) and standardisation statistics (one
+  aggregate row) are read on the driver and applied as literals.
 """
 
 from __future__ import annotations
@@ -46,23 +46,17 @@ def ordered_split(
 
 
 def class_weights(train: DataFrame, label: str = LABEL) -> DataFrame:
-    """Balanced weight ``n / (k * n_class)`` per class, and ``w1 / w0``."""
-    counts = train.groupBy(label).agg(F.count(F.lit(1)).alias("n_class"))
-    totals = counts.agg(
-        F.sum("n_class").alias("_n"),
-        F.count(F.lit(1)).alias("_k"),
-    )
-    with_w = counts.crossJoin(totals).withColumn(
-        "weight", (F.col("_n") / (F.col("_k") * F.col("n_class"))).cast("double")
-    )
-    scale = with_w.agg(
-        F.try_divide(
-            F.max(F.when(F.col(label) == 1, F.col("weight"))),
-            F.max(F.when(F.col(label) == 0, F.col("weight"))),
-        ).alias("pos_scale")
-    )
-    return with_w.crossJoin(scale).select(
-        F.col(label).cast("int").alias(label), "n_class", "weight", "pos_scale"
+    """Balanced weight ``n / (k * n_class)`` per class, and ``w1 / w0``.
+
+    The class counts (one row per class) are read on the driver.
+    """
+    counts = {r[label]: r["n_class"] for r in train.groupBy(label).agg(F.count(F.lit(1)).alias("n_class")).collect()}
+    n, k = sum(counts.values()), len(counts)
+    weights = {c: n / (k * m) for c, m in counts.items()}
+    scale = weights[1] / weights[0] if 0 in weights and 1 in weights else None
+    rows = [(int(c), int(counts[c]), float(weights[c]), scale) for c in sorted(counts)]
+    return train.sparkSession.createDataFrame(
+        rows, f"{label} int, n_class bigint, weight double, pos_scale double"
     )
 
 
@@ -149,20 +143,21 @@ def standardize(
 ) -> DataFrame:
     """Centre and scale with the fitting split's mean and population deviation.
 
-    A deviation of 0 is replaced by 1. Statistics are one aggregate row
-    cross-joined (broadcast) to every row.
+    A deviation of 0 is replaced by 1. The statistics are one aggregate row,
+    applied to every row as literals.
     """
     stats = prepared.where(F.col("split") == fit_split).agg(
-        *[F.avg(F.col(c).cast("double")).alias(f"_m_{c}") for c in columns],
-        *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{c}") for c in columns],
-    )
-    joined = prepared.crossJoin(F.broadcast(stats))
+        *[F.avg(F.col(c).cast("double")).alias(f"_m_{i}") for i, c in enumerate(columns)],
+        *[F.stddev_pop(F.col(c).cast("double")).alias(f"_s_{i}") for i, c in enumerate(columns)],
+    ).first()
     scaled = []
-    for c in columns:
-        sd = F.col(f"_s_{c}")
-        sd = F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd)
-        scaled.append(((F.col(c).cast("double") - F.col(f"_m_{c}")) / sd).alias(c))
-    return joined.select(USER, "split", *scaled)
+    for i, c in enumerate(columns):
+        mean = stats[f"_m_{i}"]
+        sd = stats[f"_s_{i}"]
+        sd = 1.0 if sd is None or sd == 0 else sd
+        centred = F.col(c).cast("double") - F.lit(mean).cast("double")
+        scaled.append((centred / F.lit(sd)).alias(c))
+    return prepared.select(USER, "split", *scaled)
 
 
 ORDERED_SPLIT_SQL_TEMPLATE = """

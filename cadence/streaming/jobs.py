@@ -366,7 +366,7 @@ def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving feature records with the latest stored package."""
-    from cadence.plans.pipeline import default_package
+    from cadence.plans.lifecycle import default_package
     from cadence.sources.packages import load_package
 
     model, meta = load_package(spark, default_package(spark, data_dir))
