@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import FEATURE_COLUMNS, ratio
-from cadence.functions.ordering import bucket_count, exact_quantiles, running_sums
+from cadence.functions.ordering import exact_quantiles, running_sums
 
 G = "model_name"
 
