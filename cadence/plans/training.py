@@ -263,12 +263,15 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag configurations whose scores look too good or too alike to be honest."""
+    """Flag configurations whose scores look too good or too alike to be honest.
+
+    One row per configuration; a failed fit has NULL scores and no flag.
+    """
     table = leaderboard_for(spark, data_dir)
     t, v = F.col("train_accuracy"), F.col("val_accuracy")
     tf, vf = F.col("train_f1"), F.col("val_f1")
     flag = (t >= 0.98) | (v >= 0.98) | (tf >= 0.98) | (vf >= 0.98) | (v > t + 0.02) | (((t - v) < 0.01) & (t > 0.8))
-    return table.where(F.col("status") == "Success").select(
+    return table.orderBy("position").select(
         "family", "variant", "train_accuracy", "val_accuracy", "train_f1", "val_f1",
         F.coalesce(flag, F.lit(False)).alias("leakage_suspected"),
     )

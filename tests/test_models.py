@@ -100,3 +100,21 @@ def test_score_stream_equals_batch_across_restart(spark, separable, sf001):
     assert got.count() == got.select("record_id").distinct().count()
     quarantined = jobs.read_batches(spark, os.path.join(out, "quarantine"), jobs.QUARANTINE_SCHEMA + ", bucket int")
     assert sorted(r.record_id for r in quarantined.collect()) == sorted(r.record_id for r in bad.collect())
+
+
+def test_leakage_rules_follow_the_row_values(spark, separable):
+    from cadence.plans import training
+
+    configs = [mdl.Config("decision_tree", "class_weighted"), mdl.Config("decision_tree", "balanced", {"impurity": "nonsense"})]
+    results, metrics = config_metrics(spark, separable, configs)
+    table = spark.createDataFrame(_leaderboard_rows(results, metrics), training.LEADERBOARD_SCHEMA)
+    path = work_path(spark, "tables", "test-leaderboard")
+    table.write.mode("overwrite").parquet(path)
+    training._BUILT[("leaderboard", id(spark), "made-up-folder")] = path
+    rows = training.leakage_indicators(spark, "made-up-folder").collect()
+    assert len(rows) == 2
+    ok, failed = rows
+    t, v, tf, vf = ok.train_accuracy, ok.val_accuracy, ok.train_f1, ok.val_f1
+    expect = t >= 0.98 or v >= 0.98 or tf >= 0.98 or vf >= 0.98 or v > t + 0.02 or (t - v < 0.01 and t > 0.8)
+    assert ok.leakage_suspected == expect
+    assert failed.train_accuracy is None and failed.leakage_suspected is False
