@@ -59,6 +59,8 @@ def assert_same(spark_df, data_dir: str, sql: str) -> None:
     for a, b in zip(lr, rr):
         assert len(a) == len(b)
         for x, y in zip(a, b):
+            if x == y:
+                continue
             if isinstance(x, float) and isinstance(y, (float, int)):
                 assert abs(x - y) <= 1e-6 * max(1.0, abs(y)), (a, b)
             else:
