@@ -203,10 +203,14 @@ def leaderboard_table(spark: SparkSession, prepared: DataFrame, log_parent: str
                 "run_id": f"{parent}/{_slug(r[0])}_{r[1]}",
                 "parent_id": parent,
                 "name": mdl.display_name(r[0], r[1]),
-                "params": {**mdl.Config(r[0], r[1]).merged(), "status": r[2]},
+                "params": {
+                    **mdl.Config(r[0], r[1]).merged(),
+                    "status": r[2],
+                    **({"error": res[3]} if res[3] else {}),
+                },
                 "metrics": {"train_accuracy": r[3], "val_accuracy": r[4], "val_f1": r[7]},
             }
-            for r in rows
+            for r, res in zip(rows, results)
         ],
     )
     return table, results
