@@ -182,16 +182,17 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return saved(found.groupBy("id_a", "id_b").agg(F.flatten(F.collect_set("spans")).alias("spans")), "repeated-spans")
 
 
-def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = WIDTH, carried: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte covered by a ``width``-byte string that also starts anywhere else.
 
     ``docs`` needs doc_id and text. Texts are taken as UTF-8 bytes (null:
     empty) and strings are judged on the input, within and across documents.
     Returns doc_id, n_bytes, n_removed, n_spans and the remaining bytes as
-    ``kept``, one row per row of ``docs``.
+    ``kept``, one row per row of ``docs``, and its ``carried`` columns in a
+    struct of that name.
     """
-    docs = _with_text_id(docs.select("doc_id", "text"))
-    spans = repeated_spans(docs, width)
+    rows = _with_text_id(docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *carried).alias("carried")))
+    spans = repeated_spans(rows.drop("carried"), width)
 
     def cut(batches):
         for batch in batches:
@@ -208,12 +209,15 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH) -> DataFrame:
             if rows:
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))],
-                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
+                    [batch["doc_id"], *(pa.array(c, t) for c, t in zip(zip(*rows), kinds)), batch["carried"]],
+                    ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "carried"],
                 )
 
-    joined = docs.select(F.col("doc_id").cast("long"), "id_a", "id_b", "text").join(spans, ["id_a", "id_b"], "left")
-    return joined.select("doc_id", "text", "spans").mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    joined = rows.select(F.col("doc_id").cast("long"), "id_a", "id_b", "text", "carried").join(spans, ["id_a", "id_b"], "left")
+    kind = rows.schema["carried"].dataType.simpleString()
+    return joined.select("doc_id", "text", "spans", "carried").mapInArrow(
+        cut, f"doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, carried {kind}"
+    )
 
 
 def find_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
