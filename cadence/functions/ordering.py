@@ -103,6 +103,11 @@ def running_sums(
     return out.drop("_bucket", *[f"_off_{c}" for c in sum_cols])
 
 
+def _position(q: float | Column) -> Column:
+    """Where quantile ``q`` of ``_n`` ordered values lies; whole positions stay whole, as 0.7 * 90 = 63."""
+    return F.round((F.col("_n") - 1) * q, 9)
+
+
 def exact_quantiles(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -134,7 +139,7 @@ def exact_quantiles(
                 F.struct(
                     F.lit(i).alias("i"),
                     F.lit(q).alias("q"),
-                    F.floor((F.col("_n") - 1) * F.lit(q)).alias("k"),
+                    F.floor(_position(q)).alias("k"),
                     F.lit(0).alias("hi"),
                 )
                 for i, q in enumerate(probs)
@@ -143,7 +148,7 @@ def exact_quantiles(
                 F.struct(
                     F.lit(i).alias("i"),
                     F.lit(q).alias("q"),
-                    F.ceil((F.col("_n") - 1) * F.lit(q)).alias("k"),
+                    F.ceil(_position(q)).alias("k"),
                     F.lit(1).alias("hi"),
                 )
                 for i, q in enumerate(probs)
@@ -166,7 +171,7 @@ def exact_quantiles(
         F.max(F.when(F.col("_t.hi") == 1, F.col("_v"))).alias("hi_v"),
         F.first("_n").alias("_n"),
     )
-    pos = (F.col("_n") - 1) * F.col("q")
+    pos = _position(F.col("q"))
     frac = pos - F.floor(pos)
     value = F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * frac
     return per_q.groupBy(*group_cols).agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import cleaning, features
-from cadence.session import run_key, use_utc, work_path
+from cadence.session import new_table, run_key, use_utc
 from cadence.sources.tables import listen_events
 
 HORIZON_DAYS = 7
@@ -86,18 +86,16 @@ def point_in_time_frame(
 
 
 def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    path = work_path(spark, "tables", name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return new_table(spark, df, name)
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the labelled feature table (all events), replacing any earlier version."""
+    """Write the labelled feature table (all events); earlier versions stay."""
     return _write_table(spark, training_frame(spark, data_dir), f"training_table/{run_key(data_dir)}")
 
 
 def build_point_in_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the point-in-time labelled table, replacing any earlier version."""
+    """Write the point-in-time labelled table; earlier versions stay."""
     return _write_table(spark, point_in_time_frame(spark, data_dir), f"point_in_time_table/{run_key(data_dir)}")
 
 

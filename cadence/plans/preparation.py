@@ -10,7 +10,7 @@ from cadence.operators import preparation as prep
 from cadence.operators.features import BUILD_POINT_IN_TIME_TABLE_SQL
 from cadence.operators.profiling import leakage_audit as audit_findings
 from cadence.plans.events import point_in_time_frame
-from cadence.session import run_key, work_path
+from cadence.session import new_table, run_key
 
 ORDERED_SPLIT_SQL = prep.ORDERED_SPLIT_SQL_TEMPLATE.format(table=BUILD_POINT_IN_TIME_TABLE_SQL)
 
@@ -103,11 +103,9 @@ def prepare_table(spark: SparkSession, table: DataFrame, name: str = "prepared_t
     """
     cleaned = prep.zero_unusable(prep.drop_incomplete(table))
     split = prep.ordered_split(cleaned)  # checkpoints its input once
-    split_path = work_path(spark, "tables", name + "_split")
-    split.write.mode("overwrite").parquet(split_path)
-    split = spark.read.parquet(split_path)
+    split = new_table(spark, split, name + "_split")
     train = split.where(F.col("split") == "train")
-    audit_findings(train).write.mode("overwrite").parquet(work_path(spark, "tables", name + "_audit"))
+    new_table(spark, audit_findings(train), name + "_audit")
     weighted = prep.attach_weights(split, prep.class_weights(train))
     flags = prep.balanced_flags(train).select(USER, "in_balanced_sample")
     out = weighted.join(flags, USER, "left").select(
@@ -118,30 +116,14 @@ def prepare_table(spark: SparkSession, table: DataFrame, name: str = "prepared_t
         "weight",
         F.coalesce(F.col("in_balanced_sample"), F.lit(False)).alias("in_balanced_sample"),
     )
-    path = work_path(spark, "tables", name)
-    out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return new_table(spark, out, name)
 
 
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and persist the prepared table for this data folder."""
     name = f"prepared_training_data/{run_key(data_dir)}"
-    out = prepare_table(spark, point_in_time_frame(spark, data_dir), name=name)
-    _PREPARED[(id(spark), data_dir)] = work_path(spark, "tables", name)
-    return out
-
-
-# Prepared tables built by this process, per session and data folder.
-_PREPARED: dict[tuple[int, str], str] = {}
-
-
-def prepared_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prepared table, reusing one this session already built for the folder."""
-    path = _PREPARED.get((id(spark), data_dir))
-    if path is not None:
-        return spark.read.parquet(path)
-    return prepare_training_data(spark, data_dir)
+    return prepare_table(spark, point_in_time_frame(spark, data_dir), name=name)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.standardize(prepared_table(spark, data_dir))
+    return prep.standardize(prepare_training_data(spark, data_dir))

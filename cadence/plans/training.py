@@ -25,8 +25,9 @@ from cadence.functions.columns import FEATURE_COLUMNS, LABEL, USER, ratio
 from cadence.functions.ordering import global_positions
 from cadence.operators import evaluation as ev
 from cadence.operators import models as mdl
-from cadence.plans.preparation import prepared_table as prepare_training_data
-from cadence.session import run_key, run_stamp, work_path
+from cadence.plans.preparation import prepare_training_data
+from cadence.session import content_key, new_table, run_key, run_stamp, work_path
+from cadence.sources.tables import listen_events
 
 PARALLEL_FITS = 8
 N_TRIALS = 50
@@ -231,24 +232,20 @@ LEADERBOARD_COLUMNS = (
 )
 
 
-# Leaderboards and tuned models built by this process, per session and data folder.
-_BUILT: dict[tuple[str, int, str], str] = {}
+# Leaderboards built by this session, by the contents of the event log they come from.
+_BUILT: dict[tuple, DataFrame] = {}
 
 
 def leaderboard_for(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full leaderboard of this folder, fitting it unless this session already did."""
-    key = ("leaderboard", id(spark), data_dir)
-    if key in _BUILT:
-        return spark.read.parquet(_BUILT[key])
-    table, _ = leaderboard_table(spark, prepare_training_data(spark, data_dir))
-    path = work_path(spark, "tables", "leaderboard", run_key(data_dir))
-    table.write.mode("overwrite").parquet(path)
-    _BUILT[key] = path
-    return spark.read.parquet(path)
+    """The full leaderboard of this folder, fitting it unless this session did so for the same events."""
+    key = (id(spark), *content_key(listen_events(spark, data_dir)))
+    if key not in _BUILT:
+        table, _ = leaderboard_table(spark, prepare_training_data(spark, data_dir))
+        _BUILT[key] = new_table(spark, table, f"leaderboard/{run_key(data_dir)}")
+    return _BUILT[key]
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    _BUILT.pop(("leaderboard", id(spark), data_dir), None)
     return leaderboard_for(spark, data_dir).select(*LEADERBOARD_COLUMNS)
 
 
@@ -267,11 +264,14 @@ def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leakage_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag configurations whose scores look too good or too alike to be honest.
+    return flag_leakage(leaderboard_for(spark, data_dir))
+
+
+def flag_leakage(table: DataFrame) -> DataFrame:
+    """Flag configurations of a leaderboard whose scores look too good or too alike to be honest.
 
     One row per configuration; a failed fit has NULL scores and no flag.
     """
-    table = leaderboard_for(spark, data_dir)
     t, v = F.col("train_accuracy"), F.col("val_accuracy")
     tf, vf = F.col("train_f1"), F.col("val_f1")
     flag = (t >= 0.98) | (v >= 0.98) | (tf >= 0.98) | (vf >= 0.98) | (v > t + 0.02) | (((t - v) < 0.01) & (t > 0.8))
@@ -375,9 +375,9 @@ def _trial(args):
             )
             auc = ev.roc_auc(s).first()
             auc = auc["auc"] if auc else None
-        return idx, config, f1, auc, model
-    except Exception:  # an invalid combination is skipped
-        return idx, config, None, None, None
+        return idx, config, f1, auc, None
+    except Exception as error:  # the trial keeps its row, with the reason
+        return idx, config, None, None, str(error)[:500]
 
 
 def run_trials(
@@ -389,13 +389,15 @@ def run_trials(
     with_auc: bool,
     kind: str,
 ) -> tuple[list, int | None]:
-    """Fit each parameter point; returns successful trials and the best index."""
+    """Fit each parameter point; returns all trials and the best one's index.
+
+    A failed trial has no scores but its error, here and in the experiment log.
+    """
     configs = [mdl.Config(family, variant, p) for p in points]
     results = _parallel(_trial, [(i + 1, c, prepared, with_auc) for i, c in enumerate(configs)])
-    ok = [r for r in results if r[2] is not None]
     best = None
-    for idx, _, f1, _, _ in ok:
-        if best is None or f1 > best[1]:
+    for idx, _, f1, _, _ in results:
+        if f1 is not None and (best is None or f1 > best[1]):
             best = (idx, f1)
     parent = run_stamp()
     log_experiments(
@@ -405,13 +407,13 @@ def run_trials(
                 "run_id": f"{parent}/{kind}_{idx}",
                 "parent_id": parent,
                 "name": f"{kind} {family} trial {idx}",
-                "params": c.params,
+                "params": {**c.params, **({"error": error} if error else {})},
                 "metrics": {"val_f1": f1, **({"val_auc": auc} if with_auc else {})},
             }
-            for idx, c, f1, auc, _ in ok
+            for idx, c, f1, auc, error in results
         ],
     )
-    return ok, (best[0] if best else None)
+    return results, (best[0] if best else None)
 
 
 def _params_map(params: dict) -> dict[str, str]:
@@ -420,19 +422,19 @@ def _params_map(params: dict) -> dict[str, str]:
 
 def grid_search(spark: SparkSession, data_dir: str, family: str = "random_forest") -> DataFrame:
     prepared = prepare_training_data(spark, data_dir)
-    ok, best = run_trials(spark, prepared, family, "class_weighted", grid_points(family), False, "grid")
-    rows = [(idx, _params_map(c.params), f1, idx == best) for idx, c, f1, _, _ in ok]
+    trials, best = run_trials(spark, prepared, family, "class_weighted", grid_points(family), False, "grid")
+    rows = [(idx, _params_map(c.params), f1, idx == best) for idx, c, f1, _, _ in trials]
     return spark.createDataFrame(rows, "trial int, params map<string,string>, val_f1 double, is_best boolean")
 
 
 def range_search(spark: SparkSession, data_dir: str, family: str = "random_forest") -> DataFrame:
     prepared = prepare_training_data(spark, data_dir)
-    ok, best = run_trials(spark, prepared, family, "class_weighted", range_points(family), True, "range")
+    trials, best = run_trials(spark, prepared, family, "class_weighted", range_points(family), True, "range")
     if best is not None:
-        cfg = next(c for idx, c, *_ in ok if idx == best)
+        cfg = next(c for idx, c, *_ in trials if idx == best)
         model, _ = fit_config(cfg, prepared)
         save_model(spark, model, cfg, work_path(spark, "models", run_key(data_dir), f"range_{family}"))
-    rows = [(idx, _params_map(c.params), f1, auc, idx == best) for idx, c, f1, auc, _ in ok]
+    rows = [(idx, _params_map(c.params), f1, auc, idx == best) for idx, c, f1, auc, _ in trials]
     return spark.createDataFrame(
         rows, "trial int, params map<string,string>, val_f1 double, val_auc double, is_best boolean"
     )
@@ -442,53 +444,50 @@ def tune(spark: SparkSession, prepared: DataFrame, family: str, variant: str):
     """Range search, else grid search, else defaults; returns (config, model, method, val_f1).
 
     Trials and the refit use every training row with its class weight and
-    the fixed seed, whichever variant won the leaderboard; ``variant`` only
-    labels the result.
+    the fixed seed, whichever ``variant`` won the leaderboard, and the result
+    says so. A search without one good trial gives way to the next method.
     """
     fit_variant = "class_weighted"
     method, params = "default", {}
-    try:
-        ok, best = run_trials(spark, prepared, family, fit_variant, range_points(family), True, "range")
-        if best is None:
-            raise RuntimeError("no range trial succeeded")
-        method, params = "range", next(c.params for idx, c, *_ in ok if idx == best)
-    except Exception:
-        try:
-            ok, best = run_trials(spark, prepared, family, fit_variant, grid_points(family), False, "grid")
-            if best is None:
-                raise RuntimeError("no grid trial succeeded")
-            method, params = "grid", next(c.params for idx, c, *_ in ok if idx == best)
-        except Exception:
-            method, params = "default", {}
+    for kind, points in (("range", range_points), ("grid", grid_points)):
+        trials, best = run_trials(spark, prepared, family, fit_variant, points(family), kind == "range", kind)
+        if best is not None:
+            method, params = kind, next(t[1].params for t in trials if t[0] == best)
+            break
     model, _ = fit_config(mdl.Config(family, fit_variant, params), prepared)
     val = mdl.score(model, prepared.where(F.col("split") == "validation"), [LABEL])
     val_f1 = mdl.f1_of(val).first()["f1"]
-    return mdl.Config(family, variant, params), model, method, val_f1
+    config = mdl.Config(family, fit_variant, params)
+    stamp = run_stamp()
+    log_experiments(
+        spark,
+        [{"run_id": f"{stamp}/refit", "parent_id": stamp, "name": f"refit {config.name}", "params": params, "metrics": {"val_f1": val_f1}}],
+    )
+    return config, model, method, val_f1
 
 
 def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, "models", run_key(data_dir), "tuned")
 
 
-# Tuning results of this process: (session, folder) -> (config, model path, method, val_f1).
-_TUNED: dict[tuple[int, str], tuple] = {}
+# Tuning results of this session, by the contents of the event log: (config, model, method, val_f1).
+_TUNED: dict[tuple, tuple] = {}
 
 
 def tune_best(spark: SparkSession, data_dir: str):
-    """Tune the leaderboard's best configuration (once per session and folder)."""
+    """Tune the leaderboard's best configuration (once per session for the same events)."""
     prepared = prepare_training_data(spark, data_dir)
     table = leaderboard_for(spark, data_dir)
-    done = _TUNED.get((id(spark), data_dir))
-    if done is not None:
-        config, path, method, val_f1 = done
-        return prepared, table, config, PipelineModel.load(path), method, val_f1
+    key = (id(spark), *content_key(listen_events(spark, data_dir)))
+    if key in _TUNED:
+        return prepared, table, *_TUNED[key]
     best = pick_best(table).first()
     if best is None:
         raise RuntimeError("no configuration could be fitted")
     config, model, method, val_f1 = tune(spark, prepared, best["family"], best["variant"])
     path = tuned_model_path(spark, data_dir)
     save_model(spark, model, config, path)
-    _TUNED[(id(spark), data_dir)] = (config, path, method, val_f1)
+    _TUNED[key] = (config, model, method, val_f1)
     return prepared, table, config, model, method, val_f1
 
 

@@ -7,7 +7,9 @@ import hashlib
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -50,6 +52,33 @@ def run_stamp() -> str:
     return f"{now}_{uuid.uuid4().hex[:8]}"
 
 
+def new_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a folder of its own below the table's name and read it back.
+
+    Run folders sort by time. Earlier results stay readable, and a run that
+    breaks off leaves the last complete one as it was.
+    """
+    path = work_path(spark, "tables", name, run_stamp())
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The table at ``path``, or no rows if there is none yet; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def content_key(df: DataFrame) -> tuple[int, str]:
+    """Row count and checksum of a table's rows in any order: equal for equal contents."""
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+    return row["n"], str(row["h"])
+
+
 def run_key(data_dir: str) -> str:
     """A short stable name for outputs built from one data folder."""
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]

@@ -31,16 +31,18 @@ from cadence.operators import records as rec
 from cadence.operators.cleaning import clean_events
 from cadence.operators.features import _feature_projection
 from cadence.operators.scoring import score_rows
+from cadence.session import read_if_exists
 from cadence.sources import event_lines
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over ``<data_dir>/<name>.parquet`` (and files added under that name)."""
+    """A file stream over ``<data_dir>/<name>.parquet``, be it one file or a folder of part files."""
     schema = spark.read.parquet(posixpath.join(data_dir, f"{name}.parquet")).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    # A file stream takes a single file only as the match of a pattern.
+    return reader.parquet(posixpath.join(data_dir, f"{name}[.]parquet"))
 
 
 def batch_path(table: str, batch_id: int) -> str:
@@ -49,10 +51,7 @@ def batch_path(table: str, batch_id: int) -> str:
 
 def read_batches(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
     """All batch folders of a table (optionally only those before ``before``)."""
-    try:
-        df = spark.read.parquet(table)
-    except Exception:
-        return spark.createDataFrame([], schema + ", _batch bigint")
+    df = read_if_exists(spark, table, schema + ", _batch bigint")
     if before is not None:
         df = df.where(F.col("_batch") < before)
     return df
@@ -151,10 +150,7 @@ def _latest_version(spark: SparkSession, out_dir: str, before: int, buckets: Seq
     versions = _versions(spark, out_dir, before)
     if buckets is not None:
         versions = versions.where(F.col("bucket").isin(list(buckets)))
-    try:
-        state = spark.read.parquet(posixpath.join(out_dir, "state"))
-    except Exception:
-        return spark.createDataFrame([], _STATE_SCHEMA + ", bucket int")
+    state = read_if_exists(spark, posixpath.join(out_dir, "state"), _STATE_SCHEMA + ", bucket int, v bigint")
     if buckets is not None:
         state = state.where(F.col("bucket").isin(list(buckets)))
     return state.join(F.broadcast(versions), ["bucket", "v"]).drop("v")
@@ -225,7 +221,7 @@ def user_feature_handler(spark: SparkSession, out_dir: str) -> Callable[[DataFra
             fresh = pairs.join(known, ["bucket", USER, "sessionId"], "left_anti")
             write_partitions(fresh.withColumn("_batch", F.lit(batch_id)), sessions_table, ["bucket", "_batch"])
             new_counts = (
-                spark.read.parquet(sessions_table)
+                read_batches(spark, sessions_table, "bucket int, userId string, sessionId bigint")
                 .where((F.col("_batch") == batch_id) & F.col("bucket").isin(buckets))
                 .groupBy(USER)
                 .agg(F.count(F.lit(1)).alias("_new"))
@@ -365,11 +361,11 @@ def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score arriving feature records with the latest stored package."""
-    from cadence.plans.lifecycle import default_package
+    """Score arriving feature records with a stored package."""
+    from cadence.plans.lifecycle import stored_package
     from cadence.sources.packages import load_package
 
-    model, meta = load_package(spark, default_package(spark, data_dir))
+    model, meta = load_package(spark, stored_package(spark, data_dir))
     return score_stream_from(
         spark,
         table_stream(spark, data_dir, "feature_records"),

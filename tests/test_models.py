@@ -108,10 +108,7 @@ def test_leakage_rules_follow_the_row_values(spark, separable):
     configs = [mdl.Config("decision_tree", "class_weighted"), mdl.Config("decision_tree", "balanced", {"impurity": "nonsense"})]
     results, metrics = config_metrics(spark, separable, configs)
     table = spark.createDataFrame(_leaderboard_rows(results, metrics), training.LEADERBOARD_SCHEMA)
-    path = work_path(spark, "tables", "test-leaderboard")
-    table.write.mode("overwrite").parquet(path)
-    training._BUILT[("leaderboard", id(spark), "made-up-folder")] = path
-    rows = training.leakage_indicators(spark, "made-up-folder").collect()
+    rows = training.flag_leakage(table).collect()
     assert len(rows) == 2
     ok, failed = rows
     t, v, tf, vf = ok.train_accuracy, ok.val_accuracy, ok.train_f1, ok.val_f1
