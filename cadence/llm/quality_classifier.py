@@ -5,6 +5,9 @@ path with few documents proves little. So each host's mean is drawn towards the
 mean of all documents, and each path's towards its host's, the more the fewer
 documents it has (empirical Bayes). What remains of a path's deviation shifts
 the odds of its documents.
+
+Toxic texts can be well written, so their words are judged apart: words and
+stems that labelled toxic texts use and others do not. A good site does not excuse them.
 """
 
 from __future__ import annotations
@@ -16,11 +19,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cadence.llm.storage import saved
-from cadence.llm.text_stats import COUNTS, FEATURES, count_texts, features, labelled_sample
+from cadence.llm.text_stats import COUNTS, FEATURES, count_texts, features, labelled_sample, word_stems, sampled_labels
 from cadence.sources.tables import read_table
 
 #: Labelled documents that the text model is fitted on at most.
 SAMPLE = 20_000
+#: Labelled documents that toxic words are learnt from at most.
+TOXIC_SAMPLE = 10_000
+#: A toxic word occurs in at least this many toxic texts, and in this many times more of them than of others.
+_LEAST_TOXIC, _MORE_TOXIC = 5, 20
+_MARKS = 3
 #: Log odds of one text are held within this range, so that a site's record can still count.
 _MOST_ODDS = 8.0
 LEAST_QUALITY = 0.5
@@ -50,6 +58,50 @@ def fit_text_model(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int
     return TextModel(mean, scale, w)
 
 
+def telling_words(words: pa.ListArray, toxic: np.ndarray) -> frozenset[bytes]:
+    """Words that set toxic texts apart, from the distinct ``words`` (or stems) of each text.
+
+    The word that marks most toxic texts is taken first. A text that has
+    ``_MARKS`` of the words taken is laid aside, so that words which merely
+    accompany them, as in near copies, are not learnt.
+    """
+    if not len(words):
+        return frozenset()
+    coded = words.flatten().dictionary_encode()
+    word, text = coded.indices.to_numpy(), np.repeat(np.arange(len(words), dtype=np.int32), np.diff(words.offsets.to_numpy()))
+    others = np.bincount(word[~toxic[text]], minlength=len(coded.dictionary))
+    wanted, found = np.where(toxic, _MARKS, 0), []
+    while len(word):
+        marked = np.bincount(word[wanted[text] > 0], minlength=len(others))
+        marked[found] = 0
+        marked[marked < _MORE_TOXIC * others] = 0
+        best = int(marked.argmax())
+        if marked[best] < _LEAST_TOXIC:
+            break
+        found.append(best)
+        wanted[text[word == best]] -= 1
+    return frozenset(coded.dictionary[k].as_py() for k in found)
+
+
+def toxic_words(docs: DataFrame, labels: DataFrame, sample: int = TOXIC_SAMPLE) -> frozenset[bytes]:
+    """Learn toxic words from ``labels`` (doc_id, toxic 0 or 1); copies of a text count once."""
+
+    def scan(batches):
+        for batch in batches:
+            words = pa.array([list(word_stems(t)) for t in batch["text"].to_pylist()], pa.list_(pa.binary()))
+            yield pa.RecordBatch.from_arrays([batch["toxic"], batch["copy"], words], ["toxic", "copy", "words"])
+
+    text = F.col("text").cast("string")
+    known = docs.select("doc_id", text.alias("text")).join(sampled_labels(labels, "toxic", sample), "doc_id")
+    known = known.select(F.col("toxic").cast("int"), F.xxhash64("text").alias("copy"), "text")
+    rows = known.mapInArrow(scan, "toxic int, copy long, words array<binary>").toArrow().combine_chunks()
+    _, first = np.unique(rows["copy"].to_numpy(), return_index=True)
+    rows = rows.take(pa.array(first)).combine_chunks()
+    if not len(rows):
+        return frozenset()
+    return telling_words(rows["words"].chunk(0), rows["toxic"].to_numpy() == 1)
+
+
 def _log_odds(p: Column) -> Column:
     return F.log(p / (1 - p))
 
@@ -72,21 +124,23 @@ def _prior_weight(groups: DataFrame, mean: float) -> float:
 def judge_quality(docs: DataFrame, labels: DataFrame, host: str, path: str, sample: int = SAMPLE) -> DataFrame:
     """Probability of good quality for every row of ``docs``, which needs doc_id, text and two site columns.
 
-    ``labels`` (doc_id, quality 0 or 1) teach the text model. Returns doc_id,
-    host, path, text_quality, path_quality (the shrunken mean of the path),
-    quality and kept. Null hosts and paths form one group each. Texts without
-    words are judged like others, by their counts.
+    ``labels`` (doc_id, quality 0 or 1, toxic 0 or 1) teach the text model and
+    the toxic words. Returns doc_id, host, path, text_quality, path_quality (the
+    shrunken mean of the path), quality, toxic and kept: quality at least
+    ``LEAST_QUALITY`` and not toxic. Null hosts and paths form one group each.
+    Texts without words are judged like others, by their counts.
     """
     sites = docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"))
-    counted = saved(count_texts(sites, "host", "path"), "text-counts")
+    counted = saved(count_texts(sites, "host", "path", listed=toxic_words(docs, labels)), "text-counts")
     shared = docs.sparkSession.sparkContext.broadcast(fit_text_model(*labelled_sample(counted, labels, sample)))
+    shown = ["doc_id", "host", "path", "n_listed"]
 
     def score(batches):
         for batch in batches:
             odds = pa.array(shared.value.log_odds(features(batch)))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["host"], batch["path"], odds], ["doc_id", "host", "path", "odds"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in shown), odds], [*shown, "odds"])
 
-    scored = counted.select("doc_id", "host", "path", *COUNTS).mapInArrow(score, "doc_id long, host string, path string, odds double")
+    scored = counted.select(*shown, *COUNTS).mapInArrow(score, "doc_id long, host string, path string, n_listed long, odds double")
     scored = scored.withColumn("text_quality", 1 / (1 + F.exp(-F.col("odds"))))
     paths = saved(scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("text_quality").alias("good")), "paths")
     hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
@@ -99,7 +153,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, host: str, path: str, samp
     )
     shift = _log_odds(F.col("path_quality")) - float(np.log(mean / (1 - mean)))
     judged = scored.join(posterior, ["host", "path"]).withColumn("quality", 1 / (1 + F.exp(-(F.col("odds") + shift))))
-    return judged.select("doc_id", "host", "path", "text_quality", "path_quality", "quality", (F.col("quality") >= LEAST_QUALITY).alias("kept"))
+    toxic = F.col("n_listed") > 0
+    kept = (F.col("quality") >= LEAST_QUALITY) & ~toxic
+    return judged.select("doc_id", "host", "path", "text_quality", "path_quality", "quality", toxic.alias("toxic"), kept.alias("kept"))
 
 
 def judge_table(docs: DataFrame, labels: DataFrame) -> DataFrame:

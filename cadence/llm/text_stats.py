@@ -9,12 +9,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+_STEM_BYTES = (5, 7)
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines",
     "n_upper", "n_digits", "n_exclaims", "n_same_next", "n_distinct",
 )
 _SPACE, _SYMBOLS = " \t\n\x0b\x0c\r", "#*$%&|<>"
 _UPPER, _DIGITS = bytes(range(65, 91)), bytes(range(48, 58))
+_LETTERS = bytes(b if b >= 128 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 
 
 def text_counts(text: str | None) -> tuple[int, ...]:
@@ -54,18 +56,30 @@ def text_counts(text: str | None) -> tuple[int, ...]:
     )
 
 
-def count_texts(docs: DataFrame, *carried: str) -> DataFrame:
-    """doc_id, the ``carried`` columns as strings, and ``COUNTS``, for every row of ``docs``."""
-    names = ["doc_id", *carried, *COUNTS]
+def word_stems(text: str | None) -> set[bytes]:
+    """The distinct words of a text and their beginnings, which inflected forms share, in UTF-8.
+
+    A to Z are in lower case, and every other ASCII character ends a word.
+    """
+    words = set((text or "").encode("utf-8", "surrogatepass").translate(_LETTERS).split())
+    return words.union(*({word[:size] for word in words} for size in _STEM_BYTES))
+
+
+def count_texts(docs: DataFrame, *carried: str, listed: frozenset[bytes] = frozenset()) -> DataFrame:
+    """doc_id, the ``carried`` columns as strings, ``COUNTS`` and ``n_listed``, for every row of ``docs``.
+
+    ``n_listed`` says how many of the ``listed`` word stems a text has.
+    """
+    names = ["doc_id", *carried, *COUNTS, "n_listed"]
 
     def scan(batches):
         for batch in batches:
-            rows = [text_counts(t) for t in batch["text"].to_pylist()]
+            rows = [(*text_counts(t), len(listed & word_stems(t)) if listed else 0) for t in batch["text"].to_pylist()]
             if rows:
                 counts = [pa.array(c, pa.int64()) for c in zip(*rows)]
                 yield pa.RecordBatch.from_arrays([*(batch[c] for c in names[: 1 + len(carried)]), *counts], names)
 
-    fields = ["doc_id long", *(f"`{c}` string" for c in carried), *(f"{c} long" for c in COUNTS)]
+    fields = ["doc_id long", *(f"`{c}` string" for c in carried), *(f"{c} long" for c in (*COUNTS, "n_listed"))]
     chosen = [F.col("doc_id").cast("long"), F.col("text").cast("string"), *(F.col(c).cast("string") for c in carried)]
     return docs.select(*chosen).mapInArrow(scan, ", ".join(fields))
 
@@ -90,10 +104,14 @@ def features(batch) -> np.ndarray:
     )
 
 
+def sampled_labels(labels: DataFrame, kind: str, most: int) -> DataFrame:
+    """doc_id and the 0/1 label ``kind`` of about ``most`` documents at most, chosen by a hash of doc_id."""
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(kind).isin(0, 1)).groupBy("doc_id").agg(F.min(kind).alias(kind))
+    share = min(1.0, most / max(known.count(), 1))
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+
+
 def labelled_sample(counted: DataFrame, labels: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and 0/1 quality of about ``most`` labelled rows at most, chosen by a hash of doc_id."""
-    labels = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    share = min(1.0, most / max(labels.count(), 1))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    table = counted.join(chosen, "doc_id").select("doc_id", *COUNTS, "quality").toArrow().sort_by("doc_id")
+    """Features and 0/1 quality of about ``most`` labelled rows at most."""
+    table = counted.join(sampled_labels(labels, "quality", most), "doc_id").select("doc_id", *COUNTS, "quality").toArrow().sort_by("doc_id")
     return features(table), table["quality"].to_numpy().astype(float)

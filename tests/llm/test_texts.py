@@ -91,10 +91,13 @@ def test_trees_follow_their_directions_and_learn():
 @pytest.mark.parametrize("judge", [quality_classifier.judge_table, quality_rules.apply_rules])
 def test_quality_verdicts(spark, sf001, judge, odd_docs, no_docs, labels):
     docs, known = read_table(spark, sf001, "documents"), read_table(spark, sf001, "labels")
-    taught, asked = known.where("doc_id % 2 = 0"), known.where("doc_id % 2 = 1").withColumnRenamed("quality", "truth")
+    taught, asked = known.where("doc_id % 2 = 0"), known.where("doc_id % 2 = 1").select("doc_id", F.col("quality").alias("truth"))
     got = judge(docs, taught).join(asked, "doc_id")
     if "base_failed" in got.columns:
         got = got.where("not base_failed")
+    else:  # toxic texts are rejected whatever their quality
+        assert not got.where("toxic and kept").count()
+        got = got.withColumn("kept", F.col("quality") >= quality_classifier.LEAST_QUALITY)
     right = got.agg(F.avg((F.col("kept") == (F.col("truth") == 1)).cast("int"))).first()[0]
     assert right > 0.95
     assert judge(odd_docs, labels).count() == odd_docs.count()
@@ -111,3 +114,14 @@ def test_pipeline_stages_hand_on_documents(spark, sf0001):
         docs = kept
     packed = corpus_pipeline.pack_sequences(spark, docs, sf0001)
     assert packed.select("doc_id").distinct().count() == docs.count()
+
+
+def test_toxic_texts_are_rejected(spark):
+    """Made-up texts: toxic ones hold inflected forms of one made-up stem or another made-up word."""
+    plain = [" ".join(f"word{chr(97 + (i * k) % 23)}" for k in range(1, 61)) for i in range(80)]
+    texts = [t + (f" grumblo{chr(97 + i % 9)}s." if i % 4 == 0 else " Zonk!" if i % 4 == 1 else "") for i, t in enumerate(plain)]
+    docs = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)] + [(80, None, None, None)], "doc_id long, text string, lang string, source string")
+    known = spark.createDataFrame([(i, 1, int(i % 4 < 2)) for i in range(60)], "doc_id long, quality int, toxic int")
+    toxic = {r["doc_id"] for r in quality_classifier.judge_table(docs, known).where("toxic and not kept").collect()}
+    assert toxic == {i for i in range(80) if i % 4 < 2}
+    assert quality_classifier.toxic_words(docs, known.limit(0)) == frozenset()
