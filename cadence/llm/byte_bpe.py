@@ -9,8 +9,10 @@ integers.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ from cadence.sources.tables import read_table
 #: What the ranks were made for: contractions, then words, numbers, other signs and white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _LOOSE_SPACE = re.compile(r"\s\s|\A\s|\s\Z")
+#: A match of the pattern always starts at a space between two other characters.
+_WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
 
 def read_ranks(text: str) -> dict[bytes, int]:
@@ -67,16 +71,16 @@ class ByteBpe:
         if plain_letters(word):
             return packed(t.id for t in self.model.tokenize(spell(space + word)))
         head, line, tail = word.partition("\n")
-        if head and tail:  # the line break stands alone between other characters
+        if head and tail and not _LOOSE_SPACE.search(word):  # the line break stands alone between other characters
             return (self.spaced if space else self.first)[head] + self.first[line] + self.first[tail]
         return packed(self.tokenizer.encode(space + word, add_special_tokens=False).ids)
 
-    def encode(self, texts: list[str | None]):
+    def encode(self, texts: Iterable[str | None]):
         """Yield each text's packed ids; a null text has none.
 
-        A match of the pattern always starts at a space between two other
-        characters. Texts whose white space is all single are cut there and
-        looked up word by word; other texts are encoded whole.
+        Texts are cut at spaces between two other characters and looked up word
+        by word, so the tokenizer never holds a long text. Wider white space
+        stays inside its piece.
         """
         for text in texts:
             if len(self.first) + len(self.spaced) > REMEMBERED:
@@ -84,10 +88,8 @@ class ByteBpe:
                 self.spaced.clear()
             if not text:
                 yield b""
-            elif _LOOSE_SPACE.search(text):
-                yield packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
             else:
-                first, *rest = text.split(" ")
+                first, *rest = _WORD_START.split(text) if _LOOSE_SPACE.search(text) else text.split(" ")
                 yield b"".join([self.first[first], *map(self.spaced.__getitem__, rest)])
 
     def decode(self, packed: bytes) -> bytes:
@@ -142,13 +144,31 @@ def decode_ids(encoded: DataFrame, ranks_file: str) -> DataFrame:
     return encoded.mapInArrow(scan, "doc_id long, ids binary, decoded binary")
 
 
+def round_trip_digests(docs: DataFrame, ranks_file: str) -> DataFrame:
+    """Encode every row of ``docs`` (doc_id, text), decode the ids again, and return digests of both.
+
+    Each text is done with before the next one starts, in one Python process a
+    task, so ids and decoded bytes never pile up. Null and empty texts have no ids.
+    """
+    with open(ranks_file, encoding="ascii") as f:
+        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+
+    def scan(batches):
+        bpe = ByteBpe.of(shared.value)
+        for batch in batches:
+            counts, before, after = [], [], []
+            for ids in bpe.encode(text.as_py() for text in batch["text"]):
+                counts.append(len(ids) // 4)
+                before.append(hashlib.sha256(ids).hexdigest())
+                after.append(hashlib.sha256(bpe.decode(ids)).hexdigest())
+            columns = [batch["doc_id"], pa.array(counts, pa.int64()), pa.array(before, pa.string()), pa.array(after, pa.string())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return texts.mapInArrow(scan, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
 def round_trip_documents(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
     """Encode and decode the folder's ``documents``; digests of the ids and of the decoded bytes."""
     path = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), path), path)
-    return decoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    return round_trip_digests(read_table(spark, data_dir, "documents"), path)

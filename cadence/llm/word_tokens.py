@@ -12,8 +12,10 @@ import string
 import unicodedata
 from array import array
 
-#: Words remembered before the memory is emptied; about 150 bytes each.
-REMEMBERED = 600_000
+#: Words remembered before the memory is emptied; about 300 bytes each.
+REMEMBERED = 250_000
+#: Longer words are rarely seen again, and would make the memory large.
+LONGEST_REMEMBERED = 100
 #: Signs that can end a word without being part of a contraction or of a special token.
 _ENDINGS = "".join(set(string.punctuation) - set("'<>|"))
 #: Python splits words at these control characters; tokenizers do not.
@@ -56,7 +58,8 @@ class WordIds(dict):
             ids = self[stem] + self.endings[word[len(stem) :]]
         else:
             ids = self.encode(word)
-        self[word] = ids
+        if len(word) <= LONGEST_REMEMBERED:
+            self[word] = ids
         return ids
 
 

@@ -1,3 +1,4 @@
+import hashlib
 import os
 import random
 import zlib
@@ -76,6 +77,26 @@ def test_byte_ids_equal_the_reference_encoder_and_decode_exactly(odd_docs, no_do
     assert byte_bpe.encode_texts(no_docs, BYTES).count() == 0
 
 
+def test_loose_white_space_and_long_words_keep_their_ids():
+    tiktoken = pytest.importorskip("tiktoken")
+    text = open(BYTES, encoding="ascii").read()
+    plain = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=byte_bpe.read_ranks(text), special_tokens={})
+    rng = random.Random(3)
+    parts = ["a", "it's", "'s", "Ünï", "42", "?!", "<|endoftext|>", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u3000", "\x1c", "語", "e\u0301"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(3000)] + ["x" * 5000 + "  y", " \n a b"]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in byte_bpe.ByteBpe.of(text).encode(texts)]
+    assert found == [plain.encode_ordinary(t) for t in texts]
+
+
+def test_round_trip_digests(odd_docs, no_docs):
+    encoded = byte_bpe.decode_ids(byte_bpe.encode_texts(odd_docs, BYTES), BYTES).collect()
+    digest = lambda data: hashlib.sha256(bytes(data)).hexdigest()
+    assert Counter(map(tuple, byte_bpe.round_trip_digests(odd_docs, BYTES).collect())) == Counter(
+        (r.doc_id, len(r.ids) // 4, digest(r.ids), digest(r.decoded)) for r in encoded
+    )
+    assert byte_bpe.round_trip_digests(no_docs, BYTES).count() == 0
+
+
 def test_split_characters_are_held_back_and_share_offsets():
     bpe = byte_bpe.ByteBpe.of(open(BYTES, encoding="ascii").read())
     for text in filter(None, ODD_TEXTS):
