@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import math
 import os
@@ -22,6 +23,8 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if type(v) is datetime.date:  # DuckDB's dates arrive as timestamps
+        return pd.Timestamp(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
