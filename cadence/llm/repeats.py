@@ -40,9 +40,11 @@ def _segments(data: np.ndarray, ends: np.ndarray, width: int):
     """Runs of neighbouring strings under one key, for texts that lie end to end in ``data``.
 
     Returns arrays: text number, first start, last start (both in ``data``),
-    key, hash of all bytes from the first string to the last, and whether the
-    run may hold the same string twice.
+    key, 128-bit digest (two columns) of all bytes from the first string to the
+    last, and whether the run may hold the same string twice.
     """
+    import xxhash
+
     begins = np.concatenate([[0], ends[:-1]])
     long = ends - begins >= width
     if not long.any():
@@ -64,11 +66,10 @@ def _segments(data: np.ndarray, ends: np.ndarray, width: int):
     last = np.flatnonzero(valid & ~np.append(joined, False))
     # Only if the smallest gram is left behind while the key stays can a string recur inside the run.
     again = np.add.reduceat(np.append(joined & (grams[: len(joined)] == keys[:-1]), False).astype(np.int32), first) > 0
-    plain = np.append(np.uint64(0), np.cumsum(grams))
-    placed = np.append(np.uint64(0), np.cumsum(grams * np.arange(len(grams), dtype=np.uint64)))
-    total = plain[last + count] - plain[first]
-    content = (placed[last + count] - placed[first] - first.astype(np.uint64) * total) * _MIX[1] ^ total * _MIX[2]
-    return np.searchsorted(ends, first, "right"), first, last, keys[first].view(np.int64), content.view(np.int64), again
+    source, digest = memoryview(data), xxhash.xxh3_128_digest
+    digests = b"".join([digest(source[a:b]) for a, b in zip(first.tolist(), (last + width).tolist())])
+    content = np.frombuffer(digests, np.int64).reshape(-1, 2)
+    return np.searchsorted(ends, first, "right"), first, last, keys[first].view(np.int64), content, again
 
 
 def _with_text_id(docs: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def _with_text_id(docs: DataFrame) -> DataFrame:
 
 def _filed(docs: DataFrame, width: int) -> DataFrame:
     """All segments of all texts, without their bytes."""
-    names = ["id_a", "id_b", "owner", "start", "size", "key", "content", "again"]
+    names = ["id_a", "id_b", "owner", "start", "size", "key", "content_a", "content_b", "again"]
 
     def scan(batches):
         for batch in batches:
@@ -97,12 +98,12 @@ def _filed(docs: DataFrame, width: int) -> DataFrame:
                     start = first + offsets[row] - offsets[rows]
                     size = last - first + width
                     yield pa.RecordBatch.from_arrays(
-                        [*ids, *map(pa.array, (start.astype(np.int32), size.astype(np.int32), key, content, again))], names
+                        [*ids, *map(pa.array, (start.astype(np.int32), size.astype(np.int32), key, content[:, 0], content[:, 1], again))], names
                     )
                 row = stop
 
     return docs.select("id_a", "id_b", "owner", "text").mapInArrow(
-        scan, "id_a long, id_b long, owner long, start int, size int, key long, content long, again boolean"
+        scan, "id_a long, id_b long, owner long, start int, size int, key long, content_a long, content_b long, again boolean"
     )
 
 
@@ -115,7 +116,7 @@ def _cut_out(texts: DataFrame) -> DataFrame:
             for text, parts in zip(batch["text"], batch["parts"].to_pylist()):
                 text = text.as_buffer()
                 for p in parts:
-                    out.append((p["key"], p["content"], p["copies"], text[p["start"] : p["start"] + p["size"]].to_pybytes()))
+                    out.append((p["key"], p["content_a"], p["content_b"], p["copies"], text[p["start"] : p["start"] + p["size"]].to_pybytes()))
                     if len(out) == 5000:
                         yield _rows(out)
                         out = []
@@ -123,26 +124,26 @@ def _cut_out(texts: DataFrame) -> DataFrame:
                 yield _rows(out)
 
     def _rows(out):
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["key", "content", "copies", "bytes"])
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], ["key", "content_a", "content_b", "copies", "bytes"])
 
-    return texts.mapInArrow(scan, "key long, content long, copies long, bytes binary")
+    return texts.mapInArrow(scan, "key long, content_a long, content_b long, copies long, bytes binary")
 
 
 def _compared(segments: DataFrame, width: int) -> DataFrame:
     """For each distinct segment, the spans of its bytes that repeat; ``segments`` is sorted by key."""
 
     def judge(held):
-        keys, contents, copies, texts = zip(*held)
+        *names, copies, texts = zip(*held)
         rows = []
-        for key, content, mask in zip(keys, contents, repeated_starts(list(texts), list(copies), width)):
+        for *name, mask in zip(*names, repeated_starts(list(texts), list(copies), width)):
             edges = np.flatnonzero(np.diff(np.concatenate([[0], mask.view(np.int8), [0]])))
             if len(edges):
                 spans = [{"from": int(a), "to": int(b) + width - 1} for a, b in edges.reshape(-1, 2)]
-                rows.append((key, content, spans))
-        kinds = (pa.int64(), pa.int64(), pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())])))
-        columns = zip(*rows) if rows else ([], [], [])
-        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, kinds)], ["key", "content", "spans"])
+                rows.append((*name, spans))
+        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.struct([("from", pa.int32()), ("to", pa.int32())])))
+        columns = zip(*rows) if rows else ([], [], [], [])
+        return pa.RecordBatch.from_arrays([pa.array(list(c), t) for c, t in zip(columns, kinds)], ["key", "content_a", "content_b", "spans"])
 
     def scan(batches):
         held, size = [], 0
@@ -152,18 +153,18 @@ def _compared(segments: DataFrame, width: int) -> DataFrame:
                     yield judge(held)
                     held, size = [], 0
                 held.append(row)
-                size += len(row[3])
+                size += len(row[-1])
         if held:
             yield judge(held)
 
-    return segments.mapInArrow(scan, "key long, content long, spans array<struct<from:int,to:int>>")
+    return segments.mapInArrow(scan, "key long, content_a long, content_b long, spans array<struct<from:int,to:int>>")
 
 
 def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     """(id_a, id_b, spans) for each distinct text that shares a ``width``-byte string with any other place."""
     docs = docs.withColumn("owner", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)))
     filed = saved(_filed(docs, width), "segments")
-    distinct = filed.groupBy("key", "content").agg(
+    distinct = filed.groupBy("key", "content_a", "content_b").agg(
         F.count("*").alias("copies"),
         F.max("again").alias("again"),
         F.min(F.struct("owner", "id_a", "id_b", "start", "size")).alias("at"),
@@ -172,11 +173,11 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     shared = distinct.groupBy("key").agg(F.sum("copies").alias("n"), F.max("again").alias("again")).where("n > 1 or again")
     wanted = distinct.join(shared.select("key"), "key", "left_semi")
     parts = wanted.groupBy("at.owner", "at.id_a", "at.id_b").agg(
-        F.collect_list(F.struct("key", "content", "copies", "at.start", "at.size")).alias("parts")
+        F.collect_list(F.struct("key", "content_a", "content_b", "copies", "at.start", "at.size")).alias("parts")
     )
     fetched = _cut_out(docs.join(parts, ["owner", "id_a", "id_b"]).select("text", "parts"))
     spans = saved(_compared(fetched.repartition("key").sortWithinPartitions("key"), width), "repeated-segments")
-    found = filed.join(spans, ["key", "content"]).select(
+    found = filed.join(spans, ["key", "content_a", "content_b"]).select(
         "id_a", "id_b", F.transform("spans", lambda s: F.struct((F.col("start") + s["from"]).alias("from"), (F.col("start") + s["to"]).alias("to"))).alias("spans")
     )
     return saved(found.groupBy("id_a", "id_b").agg(F.flatten(F.collect_set("spans")).alias("spans")), "repeated-spans")

@@ -92,3 +92,12 @@ def test_repeats_are_removed_like_by_brute_force(spark, odd_docs, no_docs):
     assert sorted((str(r.doc_id), bytes(r.kept)) for r in got) == sorted((str(i), kept(t)) for i, t in data)
     assert all(r.n_bytes - r.n_removed == len(r.kept) for r in got)
     assert remove_repeats(no_docs).count() == 0
+
+
+def test_passages_of_the_same_rows_in_another_order_stay(spark):
+    """Made-up inspection logs: no 400-byte string occurs twice, but sums over their bytes' hashes agree."""
+    texts = ["".join(f"The daily inspection of this pump gave: {x}\n" for x in grades) for grades in ("ABBAAABABBB", "BAABAABABBB")]
+    strings = [t[p : p + 400] for t in texts for p in range(len(t) - 399)]
+    assert len(set(strings)) == len(strings) == 126
+    got = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in got} == dict(enumerate(texts))
