@@ -1,7 +1,8 @@
 """Prepare a table of documents for training: filter, deduplicate, and pack into token sequences.
 
 Each stage takes what the stage before it kept. All but the last return the
-columns of the documents.
+columns of the documents. The first stage gives every row a ``doc_id`` of its
+own, see ``with_own_ids``; the others rely on that.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadence.llm import near_duplicates, packing, quality_classifier, quality_rules, repeats
-from cadence.llm.storage import saved
+from cadence.llm.storage import saved, shuffle_partitions
 from cadence.sources.tables import read_table
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -19,9 +20,33 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     return docs.select(*COLUMNS).join(chosen.select("doc_id"), "doc_id", "left_semi")
 
 
+def with_own_ids(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The distinct rows of ``docs``, each with a doc_id that no other row has.
+
+    Rows that agree in all columns count once. Of different rows with one
+    doc_id, one keeps it; the others, and rows without a doc_id, get new ones
+    above all that ``docs`` and ``labels`` use.
+    """
+    docs = docs.select(*COLUMNS)
+    unclear = saved(docs.groupBy("doc_id").count().where("doc_id is null or count > 1").select(F.col("doc_id").alias("unclear")), "unclear-ids")
+    if unclear.isEmpty():
+        return docs
+    matches = F.col("doc_id").eqNullSafe(F.col("unclear"))
+    # Dealt and sorted by content, so that equal input gets equal ids.
+    rows = docs.join(unclear, matches, "left_semi").repartition(shuffle_partitions(docs), *COLUMNS).dropDuplicates(COLUMNS)
+    rows = saved(rows.sortWithinPartitions(*COLUMNS).withColumn("place", F.monotonically_increasing_id()), "unclear-rows")
+    keepers = rows.where("doc_id is not null").groupBy("doc_id").agg(F.min("place").alias("place")).withColumnRenamed("doc_id", "own")
+    highest = docs.select("doc_id").union(labels.select("doc_id")).agg(F.max("doc_id")).first()[0] or 0
+    doc_id = F.coalesce("own", F.lit(highest) + 1 + F.col("place")).alias("doc_id")
+    settled = rows.join(keepers, "place", "left").select(doc_id, *COLUMNS[1:])
+    return docs.join(unclear, matches, "left_anti").unionByName(settled)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that the quality classifier accepts."""
-    return _only(docs, quality_classifier.judge_table(docs, read_table(spark, sf_dir, "labels")).where("kept"))
+    labels = read_table(spark, sf_dir, "labels")
+    docs = with_own_ids(docs, labels)
+    return _only(docs, quality_classifier.judge_table(docs, labels).where("kept"))
 
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

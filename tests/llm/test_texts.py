@@ -116,6 +116,26 @@ def test_pipeline_stages_hand_on_documents(spark, sf0001):
     assert packed.select("doc_id").distinct().count() == docs.count()
 
 
+def test_pipeline_keeps_rows_with_missing_or_repeated_ids(spark, sf0001, odd_docs):
+    docs, known = read_table(spark, sf0001, "documents").select(*corpus_pipeline.COLUMNS), read_table(spark, sf0001, "labels")
+    labelled = docs.join(known, "doc_id", "left_semi")
+    others = docs.join(known, "doc_id", "left_anti").dropDuplicates(corpus_pipeline.COLUMNS[1:])
+    expected = sorted(r.text for r in corpus_pipeline.drop_low_quality(spark, labelled.union(others), sf0001).collect())
+    nameless = others.withColumn("doc_id", F.lit(None).cast("long"))
+    mixed = labelled.union(labelled).union(nameless)
+    kept = corpus_pipeline.saved(corpus_pipeline.drop_low_quality(spark, mixed, sf0001), "kept")
+    assert sorted(r.text for r in kept.collect()) == expected
+    assert kept.where("doc_id is not null").select("doc_id").distinct().count() == len(expected)
+
+    odd = odd_docs.withColumn("n_chars", F.length("text").cast("long")).select(*corpus_pipeline.COLUMNS)
+    rows = corpus_pipeline.with_own_ids(odd.union(odd), known).collect()
+    assert sorted(map(str, (r[1:] for r in rows))) == sorted(map(str, (r[1:] for r in odd.collect())))
+    assert len({r.doc_id for r in rows} - {None}) == len(rows) and set(range(15)) <= {r.doc_id for r in rows}
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        odd = corpus_pipeline.saved(stage(spark, odd, sf0001), name)
+        assert odd.select("doc_id").distinct().count() == odd.count()
+
+
 def test_toxic_texts_are_rejected(spark):
     """Made-up texts: toxic ones hold inflected forms of one made-up stem or another made-up word."""
     plain = [" ".join(f"word{chr(97 + (i * k) % 23)}" for k in range(1, 61)) for i in range(80)]
