@@ -17,6 +17,8 @@ LEARN_FROM = ("assistant",)
 ATTACHMENTS = ("image", "audio", "document")
 #: This template's marks begin with "<|"; the others are common marks of chat models.
 _CONTROL = r"(\||/?s>|/?INST\]|</?SYS>>)"
+#: Characters looked through at once to find a span.
+_BLOCK = 1024
 PART = "struct<kind:string,text:string,reference:string,tokens:long>"
 
 
@@ -96,12 +98,28 @@ def read_turns(formatted: Column) -> Column:
     return F.transform(turns, turn)
 
 
+def learnt_texts(formatted: Column, spans: Column) -> Column:
+    """The unescaped text of each of the ``spans`` of a formatted conversation."""
+    # Finding a character means reading all before it, so long conversations are cut into blocks once.
+    blocks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+
+    def cut(held: Column, span: Column) -> Column:
+        first, skipped = F.floor(span["start"] / _BLOCK).cast("int"), (span["start"] % _BLOCK).cast("int")
+        count = F.ceil((skipped + span["length"]) / _BLOCK).cast("int")
+        return unescaped(F.substring(F.array_join(F.slice(held, first + 1, count), ""), skipped + 1, span["length"].cast("int")))
+
+    return F.transform(F.array(blocks), lambda held: F.transform(spans, lambda span: cut(held, span)))[0]
+
+
 def conversation_digests(formatted: DataFrame) -> DataFrame:
-    """Counts and digests of what reading the formatted conversations back gives."""
-    read = formatted.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"))
+    """Counts and digests of what reading the formatted conversations back gives.
+
+    The text to learn from is what ``loss_spans`` mark.
+    """
+    learnt = F.array_join(learnt_texts(F.col("formatted"), F.col("loss_spans")), "")
+    read = formatted.select("conv_id", "formatted", read_turns(F.col("formatted")).alias("turns"), learnt.alias("learnt"))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
-    learnt = F.array_join(F.transform(F.filter("turns", lambda t: t["learn"]), lambda t: t["text"]), "")
-    texts = read.select("conv_id", "formatted", F.size("turns").cast("long").alias("n_turns"), said.alias("said"), learnt.alias("learnt"))
+    texts = read.select("conv_id", "formatted", F.size("turns").cast("long").alias("n_turns"), said.alias("said"), "learnt")
     return texts.select(
         "conv_id",
         "n_turns",

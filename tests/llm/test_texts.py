@@ -1,4 +1,6 @@
 
+import hashlib
+
 import numpy as np
 import pytest
 
@@ -33,6 +35,18 @@ def test_formatted_texts_read_back_and_cannot_pose_as_marks(spark):
     assert [(t.role, t.text) for t in got[None].turns] == [("", "")]
 
 
+def test_learnt_text_is_cut_out_by_its_spans(spark):
+    # Made-up turns, long enough that spans cross blocks, with characters of two UTF-16 units.
+    said = ["", "é😀\n" * 3000, "<|end|> ok", "x" * 4096, "</s>"]
+    rows = [(1, k, role, t) for k, t in enumerate(said) for role in ("user", "assistant")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string").withColumn("parts", chat.text_part(F.col("text")))
+    formatted = chat.format_conversations(turns)
+    digests = chat.conversation_digests(formatted).first()
+    assert (digests.loss_chars, digests.loss_sha256) == (len("".join(said)), hashlib.sha256("".join(said).encode()).hexdigest())
+    fewer = formatted.withColumn("loss_spans", F.slice("loss_spans", 3, 1))
+    assert chat.conversation_digests(fewer).first().loss_chars == len(said[2])
+
+
 def test_urls_are_judged_by_the_longest_rule_and_then_the_list(spark):
     cases = {
         "https://a.com/x": ("com/", "allow"), "http://com": (None, "allow"), "http://EXAMPLE.com/en/1?q": ("example.com/en/", "block"),
