@@ -1,18 +1,20 @@
 """Alignment of two tokenizers: which tokens of one cover the same bytes as which of the other, and how often.
 
 A pair of token ids is linked wherever the two tokens' byte ranges overlap.
-The first pass over the documents finds all pairs that are ever linked. A
-minimal perfect hash numbers them, so that counts are plain vectors that add up
-along a tree of tasks. The second pass aligns the documents again and looks up
-how common each of their links is in the whole corpus.
+The first pass over the tokenized documents finds all pairs that are ever
+linked. A minimal perfect hash numbers them, so that counts are plain vectors
+that add up along a tree of tasks. The second pass aligns the documents again
+and looks up how common each of their links is in the whole corpus.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,87 +22,135 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadence.llm.perfect_hash import PerfectHash
 from cadence.llm.storage import saved
-from cadence.llm.word_tokens import LONGEST_REMEMBERED, REMEMBERED, byte_characters
+from cadence.llm.word_tokens import byte_characters
 from cadence.sources.tables import read_table
 
 #: Most pairs that one lookup table holds: about 100 MB. More pairs take more tables, one after the other.
 TABLE_PAIRS = 1 << 22
 #: Counts in one block of a vector, and vectors that one task adds up.
 _BLOCK, _FAN_IN = 1 << 14, 32
-_HELD_LINKS = 1 << 21
+#: Tokens that are aligned at once, and distinct pairs that a task holds.
+_TOKENS, _HELD_PAIRS = 1 << 20, 1 << 21
 _SECOND = np.int64((1 << 32) - 1)
-#: Both tokenizers start a new token at a space or line feed between two other characters.
-_UNIT_START = re.compile(r"(?<=\S)(?=[ \n]\S)")
+#: How byte-level tokenizers cut a text before they merge anything.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
-class Aligner(dict):
-    """Aligned units of text, remembered: counts of first and second tokens and groups, the groups' text, the links.
+class TokenizerPair:
+    """A byte-level tokenizer that is given a space before the text, and a piece tokenizer that adds it itself."""
 
-    The first tokenizer is a byte-level one that sees a space before the text;
-    the second is made of pieces and adds that space itself. A unit whose
-    tokens do not spell it has no alignment: None.
-    """
-
-    _latest: tuple[tuple[str, bytes], "Aligner"] | None = None
+    _latest: tuple[tuple[str, bytes], "TokenizerPair"] | None = None
 
     def __init__(self, first_json: str, second_model: bytes):
         import sentencepiece
+        import tiktoken
         from tokenizers import Tokenizer
 
-        self.first = Tokenizer.from_str(first_json)
-        self.first.encode_special_tokens = True
-        self.second = sentencepiece.SentencePieceProcessor(model_proto=second_model)
+        self.plain = Tokenizer.from_str(first_json)
+        self.plain.encode_special_tokens = True
         back = {c: b for b, c in enumerate(byte_characters())}
-        size = self.first.get_vocab_size()
-        # Added tokens are not spelt in byte characters; texts never give them.
-        self.first_bytes = [bytes(back.get(c, 0) for c in self.first.id_to_token(i) or "") for i in range(size)]
+        ranks = {bytes(back[c] for c in token): i for token, i in json.loads(first_json)["model"]["vocab"].items() if set(token) <= back.keys()}
+        added = {t.content.encode() for t in self.plain.get_added_tokens_decoder().values()}
+        ranks = {token: i for token, i in ranks.items() if token not in added}
+        self.first = tiktoken.Encoding("first", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.second = sentencepiece.SentencePieceProcessor(model_proto=second_model)
         pieces = map(self.second.id_to_piece, range(self.second.get_piece_size()))
+        self.first_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.first_bytes[i] = token
         self.second_bytes = [bytes([int(b[1], 16)]) if (b := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
 
     @classmethod
-    def of(cls, first_json: str, second_model: bytes) -> "Aligner":
-        """The process's aligner for these tokenizers, with the units it remembers."""
+    def of(cls, first_json: str, second_model: bytes) -> "TokenizerPair":
+        """The process's pair for these tokenizers."""
         if cls._latest is None or cls._latest[0] != (first_json, second_model):
             cls._latest = (first_json, second_model), cls(first_json, second_model)
         return cls._latest[1]
 
-    def __missing__(self, unit: str):
-        first = self.first.encode(unit, add_special_tokens=False).ids
-        # Before a line feed, the piece for the added space stands alone.
-        second = self.second.encode(unit[1:], num_threads=1) if unit[0] == " " else self.second.encode(unit, num_threads=1)[1:]
-        found = self._aligned(unit.encode(), first, second)
-        if len(unit) <= LONGEST_REMEMBERED:
-            self[unit] = found
-        return found
-
-    def _aligned(self, data: bytes, first: list[int], second: list[int]):
-        a_bytes, b_bytes = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if b"".join(a_bytes) != data or b"".join(b_bytes) != data:
+    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
+        """Both tokenizers' ids; None if the text is null or empty or the tokens do not spell it."""
+        if not text:
+            return None
+        whole = " " + text
+        try:
+            first = self.first.encode_to_numpy(whole, disallowed_special=())
+        except ValueError:  # millions of white space characters in a row are too much for its pattern
+            first = np.array(self.plain.encode(whole, add_special_tokens=False).ids)
+        second = self.second.encode(text, num_threads=1)
+        # Byte-level tokens always spell their text.
+        if b"".join(map(self.second_bytes.__getitem__, second)) != whole.encode():
             return None
-        groups, links, i, j, a_from, b_from = [], [], 0, 0, 0, 0
-        a_end, b_end = len(a_bytes[0]), len(b_bytes[0])
-        while True:
-            links.append(first[i] << 32 | second[j])
-            a_done, b_done = a_end <= b_end, b_end <= a_end
-            if a_done and b_done:
-                groups.append(f"{','.join(map(str, first[a_from : i + 1]))}|{','.join(map(str, second[b_from : j + 1]))}")
-                a_from, b_from = i + 1, j + 1
-                if a_from == len(first):
-                    return len(first), len(second), len(groups), ";".join(groups).encode(), np.array(links, np.int64).tobytes()
-            if a_done:
-                i += 1
-                a_end += len(a_bytes[i])
-            if b_done:
-                j += 1
-                b_end += len(b_bytes[j])
-
-    def align(self, text: str | None) -> list | None:
-        """The aligned units of a whole text; None if it is null or empty or its tokens do not spell it."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        units = list(map(self.__getitem__, _UNIT_START.split(" " + text))) if text else [None]
-        return None if None in units else units
+        return first.astype("<u4"), np.array(second, "<u4")
+
+
+@dataclass
+class Vocabulary:
+    """What aligning needs to know of two tokenizers: each token's length in bytes."""
+
+    first: np.ndarray
+    second: np.ndarray
+
+    @classmethod
+    def of(cls, pair: TokenizerPair) -> "Vocabulary":
+        return cls(*(np.array(list(map(len, table)), np.int64) for table in (pair.first_bytes, pair.second_bytes)))
+
+
+class Alignment:
+    """Texts under both tokenizers, end to end: between any two neighbouring token ends lies one link."""
+
+    def __init__(self, first: np.ndarray, second: np.ndarray, lengths: Vocabulary):
+        self.first, self.second = first.astype(np.int64), second.astype(np.int64)
+        self.first_ends, self.second_ends = np.cumsum(lengths.first[self.first]), np.cumsum(lengths.second[self.second])
+        marks = np.zeros(int(self.first_ends[-1]) + 1, np.int8)
+        marks[self.first_ends] = 1
+        marks[self.second_ends] += 2
+        self.ends = np.flatnonzero(marks)
+        kinds = marks[self.ends]
+        a, b = kinds & 1, kinds >> 1
+        self.first_at, self.second_at = np.cumsum(a, dtype=np.int64) - a, np.cumsum(b, dtype=np.int64) - b
+        self.joint = kinds == 3  # where a group of tokens ends
+        self.links = self.first[self.first_at] << 32 | self.second[self.second_at]
+
+    def group_codes(self) -> np.ndarray:
+        """All tokens of both kinds group by group: three times the id, plus 1 for a group's last first token, 2 for its last second one."""
+        a_last, b_last = self.first_at[self.joint], self.second_at[self.joint]
+        a_ends, b_ends = np.zeros(len(self.first), np.int64), np.zeros(len(self.second), np.int64)
+        a_ends[a_last] = b_ends[b_last] = 1
+        a_group, b_group = np.cumsum(a_ends) - a_ends, np.cumsum(b_ends) - b_ends
+        codes = np.empty(len(self.first) + len(self.second), np.int64)
+        codes[np.arange(len(self.first)) + np.append(0, b_last + 1)[a_group]] = 3 * self.first + a_ends
+        codes[np.arange(len(self.second)) + a_last[b_group] + 1] = 3 * self.second + 2 * b_ends
+        return codes
+
+
+def _runs(batch: pa.RecordBatch):
+    """Neighbouring rows with about ``_TOKENS`` tokens in all: row numbers, ids of both kinds, and how many each row has."""
+    rows, parts, size = [], [], 0
+    for row, (first, second) in enumerate(zip(batch["first"], batch["second"])):
+        if first.is_valid:
+            rows.append(row)
+            parts.append((np.frombuffer(first.as_buffer(), "<u4"), np.frombuffer(second.as_buffer(), "<u4")))
+            size += len(parts[-1][0])
+        if parts and (size > _TOKENS or row == len(batch) - 1):
+            yield rows, *map(np.concatenate, zip(*parts)), *(np.array(n) for n in zip(*((len(a), len(b)) for a, b in parts)))
+            rows, parts, size = [], [], 0
+    if parts:
+        yield rows, *map(np.concatenate, zip(*parts)), *(np.array(n) for n in zip(*((len(a), len(b)) for a, b in parts)))
+
+
+def tokenized(docs: DataFrame, tokenizers) -> DataFrame:
+    """(doc_id, first, second): packed ids of both tokenizers, null for texts without tokens."""
+
+    def scan(batches):
+        pair = TokenizerPair.of(*tokenizers.value)
+        for batch in batches:
+            ids = [pair.encode(text.as_py()) or (None, None) for text in batch["text"]]
+            columns = [pa.array([x if x is None else x.tobytes() for x in c], pa.binary()) for c in zip(*ids)] if ids else []
+            if ids:
+                yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "first", "second"])
+
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, "doc_id long, first binary, second binary")
 
 
 class PairTable:
@@ -125,33 +175,24 @@ class PairTable:
         self.best[:-1] = counts == most[second]
 
 
-def linked_pairs(docs: DataFrame, tokenizers) -> DataFrame:
+def linked_pairs(tokens: DataFrame, lengths: Vocabulary) -> DataFrame:
     """(pair, n): all pairs that the documents link. A pair has one row for each task and part of it that found it."""
 
     def scan(batches):
-        aligner, pairs, counts, fresh, size = Aligner.of(*tokenizers.value), np.zeros(0, np.int64), np.zeros(0, np.int64), [], 0
-
-        def merged():
-            links = np.frombuffer(b"".join(fresh), np.int64)
-            keys, where = np.unique(np.concatenate([pairs, links]), return_inverse=True)
-            totals = np.bincount(where[len(pairs) :], minlength=len(keys))
-            totals[where[: len(pairs)]] += counts
-            return keys, totals
-
+        pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                for *_, links in aligner.align(text.as_py()) or ():
-                    fresh.append(links)
-                    size += len(links)
-                if size > 8 * _HELD_LINKS:
-                    (pairs, counts), fresh, size = merged(), [], 0
-                    if len(pairs) > _HELD_LINKS:
-                        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
-                        pairs, counts = pairs[:0], counts[:0]
-        pairs, counts = merged()
+            for _, first, second, _, _ in _runs(batch):
+                keys, n = np.unique(Alignment(first, second, lengths).links, return_counts=True)
+                merged, where = np.unique(np.concatenate([pairs, keys]), return_inverse=True)
+                totals = np.zeros(len(merged), np.int64)
+                np.add.at(totals, where, np.concatenate([counts, n]))
+                pairs, counts = merged, totals
+                if len(pairs) > _HELD_PAIRS:
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+                    pairs, counts = pairs[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
-    return docs.select(F.col("text").cast("string")).mapInArrow(scan, "pair long, n long")
+    return tokens.select("first", "second").mapInArrow(scan, "pair long, n long")
 
 
 def _summed_counts(found: DataFrame, table: PairTable) -> np.ndarray:
@@ -202,33 +243,49 @@ def pair_tables(found: DataFrame, table_pairs: int = TABLE_PAIRS) -> Iterator[Pa
         yield table
 
 
-def _looked_up(docs: DataFrame, tokenizers, table: PairTable, last: bool) -> DataFrame:
-    """Align all texts and add what ``table`` knows of their links to n_best and count_sum."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
-    names = ["doc_id", "text", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+def _looked_up(rows: DataFrame, lengths: Vocabulary, table: PairTable) -> DataFrame:
+    """Align all rows and add what ``table`` knows of their links to n_best and count_sum."""
+    shared = rows.sparkSession.sparkContext.broadcast(table)
+
+    def scan(batches):
+        table = shared.value
+        for batch in batches:
+            added = np.zeros((2, len(batch)), np.int64)
+            for numbers, first, second, n_first, _ in _runs(batch):
+                aligned = Alignment(first, second, lengths)
+                at = table.find(aligned.links)
+                starts = np.searchsorted(aligned.first_at, np.cumsum(n_first) - n_first)
+                added[:, numbers] = np.add.reduceat([table.best[at], table.counts[at]], starts, axis=1)
+            old = [batch[c].to_numpy() for c in ("n_best", "count_sum")]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *map(pa.array, old + added)], batch.schema.names)
+
+    return rows.mapInArrow(scan, rows.schema)
+
+
+def _described(rows: DataFrame, lengths: Vocabulary) -> DataFrame:
+    """Counts of each row's tokens, groups and links, and the digest of its groups, in place of its ids."""
 
     def scan(batches):
-        aligner, table = Aligner.of(*tokenizers.value), shared.value
+        ids = range(max(len(lengths.first), len(lengths.second)))
+        spelled = [f"{i}{mark}" for i in ids for mark in (",", "|", ";")]
         for batch in batches:
-            rows = []
-            for text, best, total in zip(*(batch[c] for c in ("text", "n_best", "count_sum"))):
-                units = aligner.align(text.as_py())
-                if units is None:
-                    rows.append((0, 0, 0, 0, 0, 0, ""))
-                    continue
-                a, b, groups, spelled, links = zip(*units)
-                links = np.frombuffer(b"".join(links), np.int64)
-                at = table.find(links)
-                best, total = best.as_py() + int(table.best[at].sum()), total.as_py() + int(table.counts[at].sum())
-                rows.append((sum(a), sum(b), sum(groups), len(links), best, total, hashlib.sha256(b";".join(spelled)).hexdigest()))
-            if rows:
-                text = pa.nulls(len(rows), pa.string()) if last else batch["text"]
-                kinds = [pa.int64()] * 6 + [pa.string()]
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], text, *(pa.array(c, t) for c, t in zip(zip(*rows), kinds))], names)
-
-    return docs.select("doc_id", "text", "n_best", "count_sum").mapInArrow(
-        scan, "doc_id long, text string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
-    )
+            counts, digests = np.zeros((4, len(batch)), np.int64), [""] * len(batch)
+            for numbers, first, second, n_first, n_second in _runs(batch):
+                aligned = Alignment(first, second, lengths)
+                starts = np.searchsorted(aligned.first_at, np.cumsum(n_first) - n_first)
+                groups = np.add.reduceat(aligned.joint.astype(np.int64), starts)
+                counts[:, numbers] = n_first, n_second, groups, np.diff(np.append(starts, len(aligned.links)))
+                codes, stop = aligned.group_codes(), 0
+                for row, size in zip(numbers, (n_first + n_second).tolist()):
+                    start, stop = stop, stop + size
+                    text = "".join(map(spelled.__getitem__, codes[start:stop].tolist()))
+                    # Within a group, a comma follows each token but the last.
+                    digests[row] = hashlib.sha256(text[:-1].encode()).hexdigest()
+            columns = [*map(pa.array, counts), batch["n_best"], batch["count_sum"], pa.array(digests, pa.string())]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names)
+
+    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
+    return rows.mapInArrow(scan, ", ".join(f"{n} long" for n in names[:-1]) + ", groups_sha256 string")
 
 
 def align_table(docs: DataFrame, first_file: str, second_file: str, table_pairs: int = TABLE_PAIRS) -> DataFrame:
@@ -242,16 +299,16 @@ def align_table(docs: DataFrame, first_file: str, second_file: str, table_pairs:
     empty digest.
     """
     with open(first_file, encoding="utf-8") as first, open(second_file, "rb") as second:
-        tokenizers = docs.sparkSession.sparkContext.broadcast((first.read(), second.read()))
-    found = saved(linked_pairs(docs, tokenizers), "linked-pairs")
+        files = first.read(), second.read()
+    lengths = Vocabulary.of(TokenizerPair(*files))
+    tokens = saved(tokenized(docs, docs.sparkSession.sparkContext.broadcast(files)), "token-ids")
+    found = saved(linked_pairs(tokens, lengths), "linked-pairs")
     zero = F.lit(0).cast("long")
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), zero.alias("n_best"), zero.alias("count_sum"))
-    table, more = None, pair_tables(found, table_pairs)
-    for after in more:
-        if table is not None:
-            rows = saved(_looked_up(rows, tokenizers, table, last=False), "partly-counted")
-        table = after
-    return _looked_up(rows, tokenizers, table, last=True).drop("text")
+    rows = tokens.select("doc_id", "first", "second", zero.alias("n_best"), zero.alias("count_sum"))
+    for k, table in enumerate(pair_tables(found, table_pairs)):
+        # One table at a time, so that no task holds several.
+        rows = _looked_up(saved(rows, "partly-counted") if k else rows, lengths, table)
+    return _described(rows, lengths)
 
 
 def align_documents(spark: SparkSession, data_dir: str, first_file: str | None = None, second_file: str | None = None) -> DataFrame:
