@@ -45,14 +45,11 @@ class TokenizerPair:
     def __init__(self, first_json: str, second_model: bytes):
         import sentencepiece
         import tiktoken
-        from tokenizers import Tokenizer
 
-        self.plain = Tokenizer.from_str(first_json)
-        self.plain.encode_special_tokens = True
-        back = {c: b for b, c in enumerate(byte_characters())}
-        ranks = {bytes(back[c] for c in token): i for token, i in json.loads(first_json)["model"]["vocab"].items() if set(token) <= back.keys()}
-        added = {t.content.encode() for t in self.plain.get_added_tokens_decoder().values()}
-        ranks = {token: i for token, i in ranks.items() if token not in added}
+        self.first_json, back = first_json, {c: b for b, c in enumerate(byte_characters())}
+        parts = json.loads(first_json)
+        added = {token["content"] for token in parts["added_tokens"]}
+        ranks = {bytes(map(back.__getitem__, token)): i for token, i in parts["model"]["vocab"].items() if token not in added}
         self.first = tiktoken.Encoding("first", pat_str=_WORDS, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=second_model)
         pieces = map(self.second.id_to_piece, range(self.second.get_piece_size()))
@@ -76,12 +73,20 @@ class TokenizerPair:
         try:
             first = self.first.encode_to_numpy(whole, disallowed_special=())
         except ValueError:  # millions of white space characters in a row are too much for its pattern
-            first = np.array(self.plain.encode(whole, add_special_tokens=False).ids)
+            first = np.array(self.plain().encode(whole, add_special_tokens=False).ids)
         second = self.second.encode(text, num_threads=1)
         # Byte-level tokens always spell their text.
         if b"".join(map(self.second_bytes.__getitem__, second)) != whole.encode():
             return None
-        return first.astype("<u4"), np.array(second, "<u4")
+        return first, np.array(second)
+
+    def plain(self):
+        """The first tokenizer in its slower form, which has no limits."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(self.first_json)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
 
 
 @dataclass
@@ -91,6 +96,11 @@ class Vocabulary:
     first: np.ndarray
     second: np.ndarray
 
+    @property
+    def packing(self) -> str:
+        """How ids are stored: in two bytes if all fit."""
+        return "<u2" if max(len(self.first), len(self.second)) <= 1 << 16 else "<u4"
+
     @classmethod
     def of(cls, pair: TokenizerPair) -> "Vocabulary":
         return cls(*(np.array(list(map(len, table)), np.int64) for table in (pair.first_bytes, pair.second_bytes)))
@@ -124,31 +134,35 @@ class Alignment:
         return codes
 
 
-def _runs(batch: pa.RecordBatch):
+def _runs(batch: pa.RecordBatch, packing: str):
     """Neighbouring rows with about ``_TOKENS`` tokens in all: row numbers, ids of both kinds, and how many each row has."""
     rows, parts, size = [], [], 0
-    for row, (first, second) in enumerate(zip(batch["first"], batch["second"])):
-        if first.is_valid:
+    for row in [*np.flatnonzero(batch["first"].is_valid()).tolist(), None]:
+        if parts and (size > _TOKENS or row is None):
+            counts = np.array([(len(a), len(b)) for a, b in parts])
+            yield rows, *map(np.concatenate, zip(*parts)), *counts.T
+            rows, parts, size = [], [], 0
+        if row is not None:
             rows.append(row)
-            parts.append((np.frombuffer(first.as_buffer(), "<u4"), np.frombuffer(second.as_buffer(), "<u4")))
+            parts.append(tuple(np.frombuffer(batch[c][row].as_buffer(), packing) for c in ("first", "second")))
             size += len(parts[-1][0])
-        if parts and (size > _TOKENS or row == len(batch) - 1):
-            yield rows, *map(np.concatenate, zip(*parts)), *(np.array(n) for n in zip(*((len(a), len(b)) for a, b in parts)))
-            rows, parts, size = [], [], 0
-    if parts:
-        yield rows, *map(np.concatenate, zip(*parts)), *(np.array(n) for n in zip(*((len(a), len(b)) for a, b in parts)))
 
 
-def tokenized(docs: DataFrame, tokenizers) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizers, packing: str) -> DataFrame:
     """(doc_id, first, second): packed ids of both tokenizers, null for texts without tokens."""
 
     def scan(batches):
         pair = TokenizerPair.of(*tokenizers.value)
         for batch in batches:
-            ids = [pair.encode(text.as_py()) or (None, None) for text in batch["text"]]
-            columns = [pa.array([x if x is None else x.tobytes() for x in c], pa.binary()) for c in zip(*ids)] if ids else []
-            if ids:
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["doc_id", "first", "second"])
+            start, size, held = 0, 0, ([], [])
+            for row, text in enumerate(batch["text"], 1):
+                for ids, column in zip(pair.encode(text.as_py()) or (None, None), held):
+                    column.append(None if ids is None else ids.astype(packing).tobytes())
+                    size += len(column[-1] or b"")
+                if size > 4 * _TOKENS or row == len(batch):
+                    columns = [pa.array(c, pa.binary()) for c in held]
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"][start:row], *columns], ["doc_id", "first", "second"])
+                    start, size, held = row, 0, ([], [])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, "doc_id long, first binary, second binary")
 
@@ -181,7 +195,7 @@ def linked_pairs(tokens: DataFrame, lengths: Vocabulary) -> DataFrame:
     def scan(batches):
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
-            for _, first, second, _, _ in _runs(batch):
+            for _, first, second, _, _ in _runs(batch, lengths.packing):
                 keys, n = np.unique(Alignment(first, second, lengths).links, return_counts=True)
                 merged, where = np.unique(np.concatenate([pairs, keys]), return_inverse=True)
                 totals = np.zeros(len(merged), np.int64)
@@ -229,10 +243,10 @@ def _summed_counts(found: DataFrame, table: PairTable) -> np.ndarray:
     return counts[:-1]
 
 
-def pair_tables(found: DataFrame, table_pairs: int = TABLE_PAIRS) -> Iterator[PairTable]:
+def pair_tables(found: DataFrame, table_pairs: int = TABLE_PAIRS) -> Iterator[tuple[PairTable, bool]]:
     """Lookup tables of at most about ``table_pairs`` pairs that together hold all of ``found`` (pair, n).
 
-    All pairs of one second id are in one table.
+    All pairs of one second id are in one table. Each comes with whether it is the last.
     """
     distinct = saved(found.select("pair").distinct(), "token-pairs")
     tables = max(1, -(-distinct.count() // table_pairs))
@@ -240,7 +254,7 @@ def pair_tables(found: DataFrame, table_pairs: int = TABLE_PAIRS) -> Iterator[Pa
     for k in range(tables):
         table = PairTable(distinct.where(share == k).toArrow()["pair"].to_numpy())
         table.fill(_summed_counts(found, table))
-        yield table
+        yield table, k == tables - 1
 
 
 def _looked_up(rows: DataFrame, lengths: Vocabulary, table: PairTable) -> DataFrame:
@@ -248,41 +262,44 @@ def _looked_up(rows: DataFrame, lengths: Vocabulary, table: PairTable) -> DataFr
     shared = rows.sparkSession.sparkContext.broadcast(table)
 
     def scan(batches):
-        table = shared.value
         for batch in batches:
             added = np.zeros((2, len(batch)), np.int64)
-            for numbers, first, second, n_first, _ in _runs(batch):
-                aligned = Alignment(first, second, lengths)
-                at = table.find(aligned.links)
-                starts = np.searchsorted(aligned.first_at, np.cumsum(n_first) - n_first)
-                added[:, numbers] = np.add.reduceat([table.best[at], table.counts[at]], starts, axis=1)
+            for numbers, first, second, n_first, _ in _runs(batch, lengths.packing):
+                added[:, numbers] = _known(Alignment(first, second, lengths), n_first, shared.value)[1]
             old = [batch[c].to_numpy() for c in ("n_best", "count_sum")]
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], *map(pa.array, old + added)], batch.schema.names)
 
     return rows.mapInArrow(scan, rows.schema)
 
 
-def _described(rows: DataFrame, lengths: Vocabulary) -> DataFrame:
-    """Counts of each row's tokens, groups and links, and the digest of its groups, in place of its ids."""
+def _known(aligned: Alignment, n_first: np.ndarray, table: PairTable) -> tuple[np.ndarray, np.ndarray]:
+    """Where each text's links start, and per text the links that are best for their second id and the sum of counts."""
+    starts, at = np.searchsorted(aligned.first_at, np.cumsum(n_first) - n_first), table.find(aligned.links)
+    return starts, np.add.reduceat([table.best[at], table.counts[at]], starts, axis=1)
+
+
+def _described(rows: DataFrame, lengths: Vocabulary, table: PairTable) -> DataFrame:
+    """Look up the last table, and tell each row's tokens, groups and links in place of its ids."""
+    shared = rows.sparkSession.sparkContext.broadcast(table)
 
     def scan(batches):
-        ids = range(max(len(lengths.first), len(lengths.second)))
-        spelled = [f"{i}{mark}" for i in ids for mark in (",", "|", ";")]
+        # Within a group, a comma follows each token but the last.
+        spelled = [f"{i}{mark}" for i in range(max(len(lengths.first), len(lengths.second))) for mark in (",", "|", ";")]
         for batch in batches:
-            counts, digests = np.zeros((4, len(batch)), np.int64), [""] * len(batch)
-            for numbers, first, second, n_first, n_second in _runs(batch):
+            counts, digests = np.zeros((6, len(batch)), np.int64), [""] * len(batch)
+            counts[4:] = [batch[c].to_numpy() for c in ("n_best", "count_sum")]
+            for numbers, first, second, n_first, n_second in _runs(batch, lengths.packing):
                 aligned = Alignment(first, second, lengths)
-                starts = np.searchsorted(aligned.first_at, np.cumsum(n_first) - n_first)
+                starts, known = _known(aligned, n_first, shared.value)
                 groups = np.add.reduceat(aligned.joint.astype(np.int64), starts)
-                counts[:, numbers] = n_first, n_second, groups, np.diff(np.append(starts, len(aligned.links)))
+                counts[:4, numbers] = n_first, n_second, groups, np.diff(np.append(starts, len(aligned.links)))
+                counts[4:, numbers] += known
                 codes, stop = aligned.group_codes(), 0
                 for row, size in zip(numbers, (n_first + n_second).tolist()):
                     start, stop = stop, stop + size
                     text = "".join(map(spelled.__getitem__, codes[start:stop].tolist()))
-                    # Within a group, a comma follows each token but the last.
                     digests[row] = hashlib.sha256(text[:-1].encode()).hexdigest()
-            columns = [*map(pa.array, counts), batch["n_best"], batch["count_sum"], pa.array(digests, pa.string())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], names)
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, counts), pa.array(digests, pa.string())], names)
 
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
     return rows.mapInArrow(scan, ", ".join(f"{n} long" for n in names[:-1]) + ", groups_sha256 string")
@@ -301,14 +318,16 @@ def align_table(docs: DataFrame, first_file: str, second_file: str, table_pairs:
     with open(first_file, encoding="utf-8") as first, open(second_file, "rb") as second:
         files = first.read(), second.read()
     lengths = Vocabulary.of(TokenizerPair(*files))
-    tokens = saved(tokenized(docs, docs.sparkSession.sparkContext.broadcast(files)), "token-ids")
+    tokens = saved(tokenized(docs, docs.sparkSession.sparkContext.broadcast(files), lengths.packing), "token-ids")
     found = saved(linked_pairs(tokens, lengths), "linked-pairs")
     zero = F.lit(0).cast("long")
     rows = tokens.select("doc_id", "first", "second", zero.alias("n_best"), zero.alias("count_sum"))
-    for k, table in enumerate(pair_tables(found, table_pairs)):
+    for table, last in pair_tables(found, table_pairs):
+        if last:
+            return _described(rows, lengths, table)
         # One table at a time, so that no task holds several.
-        rows = _looked_up(saved(rows, "partly-counted") if k else rows, lengths, table)
-    return _described(rows, lengths)
+        rows = saved(_looked_up(rows, lengths, table), "partly-counted")
+    raise AssertionError("there is always a last table")
 
 
 def align_documents(spark: SparkSession, data_dir: str, first_file: str | None = None, second_file: str | None = None) -> DataFrame:
