@@ -13,8 +13,10 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,9 @@ _TOKENS, _HELD_PAIRS = 1 << 20, 1 << 21
 _SECOND = np.int64((1 << 32) - 1)
 #: How byte-level tokenizers cut a text before they merge anything.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPACE, _ENDLESS = re.compile(r"\s"), 50_000
+#: Bytes of ids that are handed on at once.
+_HANDED_ON = 1 << 22
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -56,6 +61,7 @@ class TokenizerPair:
         self.first_bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.first_bytes[i] = token
+        self.packing = "H" if max(len(self.first_bytes), self.second.get_piece_size()) <= 1 << 16 else "I"
         self.second_bytes = [bytes([int(b[1], 16)]) if (b := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
 
     @classmethod
@@ -65,21 +71,20 @@ class TokenizerPair:
             cls._latest = (first_json, second_model), cls(first_json, second_model)
         return cls._latest[1]
 
-    def encode(self, text: str | None) -> tuple[np.ndarray, np.ndarray] | None:
-        """Both tokenizers' ids; None if the text is null or empty or the tokens do not spell it."""
+    def encode(self, text: str | None) -> tuple[bytes, bytes] | tuple[None, None]:
+        """Packed ids of both tokenizers; nulls if the text is null or empty or the tokens do not spell it."""
         if not text:
-            return None
-        whole = " " + text
-        try:
-            first = self.first.encode_to_numpy(whole, disallowed_special=())
-        except ValueError:  # millions of white space characters in a row are too much for its pattern
-            first = np.array(self.plain().encode(whole, add_special_tokens=False).ids)
-        second = self.second.encode(text, num_threads=1)
+            return None, None
+        whole, second = " " + text, self.second.encode(text, num_threads=1)
         # Byte-level tokens always spell their text.
         if b"".join(map(self.second_bytes.__getitem__, second)) != whole.encode():
-            return None
-        return first, np.array(second)
+            return None, None
+        # Millions of white space characters in a row are too much for the faster form's pattern.
+        endless = len(text) > _ENDLESS and " " * _ENDLESS in _SPACE.sub(" ", text)
+        first = self.plain.encode(whole, add_special_tokens=False).ids if endless else self.first.encode_ordinary(whole)
+        return array(self.packing, first).tobytes(), array(self.packing, second).tobytes()
 
+    @cached_property
     def plain(self):
         """The first tokenizer in its slower form, which has no limits."""
         from tokenizers import Tokenizer
@@ -91,19 +96,15 @@ class TokenizerPair:
 
 @dataclass
 class Vocabulary:
-    """What aligning needs to know of two tokenizers: each token's length in bytes."""
+    """What aligning needs to know of two tokenizers: each token's length in bytes, and how ids are packed."""
 
     first: np.ndarray
     second: np.ndarray
-
-    @property
-    def packing(self) -> str:
-        """How ids are stored: in two bytes if all fit."""
-        return "<u2" if max(len(self.first), len(self.second)) <= 1 << 16 else "<u4"
+    packing: str
 
     @classmethod
     def of(cls, pair: TokenizerPair) -> "Vocabulary":
-        return cls(*(np.array(list(map(len, table)), np.int64) for table in (pair.first_bytes, pair.second_bytes)))
+        return cls(*(np.array(list(map(len, table)), np.int64) for table in (pair.first_bytes, pair.second_bytes)), pair.packing)
 
 
 class Alignment:
@@ -148,21 +149,20 @@ def _runs(batch: pa.RecordBatch, packing: str):
             size += len(parts[-1][0])
 
 
-def tokenized(docs: DataFrame, tokenizers, packing: str) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizers) -> DataFrame:
     """(doc_id, first, second): packed ids of both tokenizers, null for texts without tokens."""
 
     def scan(batches):
         pair = TokenizerPair.of(*tokenizers.value)
         for batch in batches:
-            start, size, held = 0, 0, ([], [])
+            start, size, held = 0, 0, []
             for row, text in enumerate(batch["text"], 1):
-                for ids, column in zip(pair.encode(text.as_py()) or (None, None), held):
-                    column.append(None if ids is None else ids.astype(packing).tobytes())
-                    size += len(column[-1] or b"")
-                if size > 4 * _TOKENS or row == len(batch):
-                    columns = [pa.array(c, pa.binary()) for c in held]
-                    yield pa.RecordBatch.from_arrays([batch["doc_id"][start:row], *columns], ["doc_id", "first", "second"])
-                    start, size, held = row, 0, ([], [])
+                held.append(pair.encode(text.as_py()))
+                size += len(held[-1][0] or b"")
+                if size > _HANDED_ON or row == len(batch):
+                    ids = [pa.array(c, pa.binary()) for c in zip(*held)]
+                    yield pa.RecordBatch.from_arrays([batch["doc_id"][start:row], *ids], ["doc_id", "first", "second"])
+                    start, size, held = row, 0, []
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, "doc_id long, first binary, second binary")
 
@@ -283,8 +283,9 @@ def _described(rows: DataFrame, lengths: Vocabulary, table: PairTable) -> DataFr
     shared = rows.sparkSession.sparkContext.broadcast(table)
 
     def scan(batches):
-        # Within a group, a comma follows each token but the last.
-        spelled = [f"{i}{mark}" for i in range(max(len(lengths.first), len(lengths.second))) for mark in (",", "|", ";")]
+        # Each code's text in eight bytes, filled up with zeros. Within a group, a comma follows each token but the last.
+        ids = range(max(len(lengths.first), len(lengths.second)))
+        spelled = np.array([f"{i}{mark}" for i in ids for mark in (",", "|", ";")], "S8").view(np.int64)
         for batch in batches:
             counts, digests = np.zeros((6, len(batch)), np.int64), [""] * len(batch)
             counts[4:] = [batch[c].to_numpy() for c in ("n_best", "count_sum")]
@@ -297,8 +298,8 @@ def _described(rows: DataFrame, lengths: Vocabulary, table: PairTable) -> DataFr
                 codes, stop = aligned.group_codes(), 0
                 for row, size in zip(numbers, (n_first + n_second).tolist()):
                     start, stop = stop, stop + size
-                    text = "".join(map(spelled.__getitem__, codes[start:stop].tolist()))
-                    digests[row] = hashlib.sha256(text[:-1].encode()).hexdigest()
+                    text = spelled[codes[start:stop]].view(np.uint8)
+                    digests[row] = hashlib.sha256(text[text > 0][:-1]).hexdigest()
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, counts), pa.array(digests, pa.string())], names)
 
     names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
@@ -318,7 +319,7 @@ def align_table(docs: DataFrame, first_file: str, second_file: str, table_pairs:
     with open(first_file, encoding="utf-8") as first, open(second_file, "rb") as second:
         files = first.read(), second.read()
     lengths = Vocabulary.of(TokenizerPair(*files))
-    tokens = saved(tokenized(docs, docs.sparkSession.sparkContext.broadcast(files), lengths.packing), "token-ids")
+    tokens = saved(tokenized(docs, docs.sparkSession.sparkContext.broadcast(files)), "token-ids")
     found = saved(linked_pairs(tokens, lengths), "linked-pairs")
     zero = F.lit(0).cast("long")
     rows = tokens.select("doc_id", "first", "second", zero.alias("n_best"), zero.alias("count_sum"))
