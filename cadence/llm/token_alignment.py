@@ -17,6 +17,7 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,10 @@ _SECOND = np.int64((1 << 32) - 1)
 #: How byte-level tokenizers cut a text before they merge anything.
 _WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _SPACE, _ENDLESS = re.compile(r"\s"), 50_000
-#: Bytes of ids that are handed on at once.
-_HANDED_ON = 1 << 22
+#: The piece tokenizer starts a new token at a space between two other characters, so its ids are remembered word by word.
+_WORD_START, _LOOSE_SPACE = re.compile(r"(?<=\S) (?=\S)"), re.compile(r"\s\s|\A\s|\s\Z")
+#: Characters of remembered words, and of texts that are encoded at once.
+_REMEMBERED, _TEXTS = 1 << 22, 1 << 20
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 
@@ -61,6 +64,7 @@ class TokenizerPair:
         self.first_bytes = [b""] * (max(ranks.values()) + 1)
         for token, i in ranks.items():
             self.first_bytes[i] = token
+        self.words, self.size = {}, 0
         self.packing = "H" if max(len(self.first_bytes), self.second.get_piece_size()) <= 1 << 16 else "I"
         self.second_bytes = [bytes([int(b[1], 16)]) if (b := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
 
@@ -71,18 +75,26 @@ class TokenizerPair:
             cls._latest = (first_json, second_model), cls(first_json, second_model)
         return cls._latest[1]
 
-    def encode(self, text: str | None) -> tuple[bytes, bytes] | tuple[None, None]:
-        """Packed ids of both tokenizers; nulls if the text is null or empty or the tokens do not spell it."""
-        if not text:
-            return None, None
-        whole, second = " " + text, self.second.encode(text, num_threads=1)
-        # Byte-level tokens always spell their text.
-        if b"".join(map(self.second_bytes.__getitem__, second)) != whole.encode():
-            return None, None
+    def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes] | tuple[None, None]]:
+        """Packed ids of both tokenizers for each text; nulls if it is null or empty or the tokens do not spell it."""
+        words = [(_WORD_START.split(t) if _LOOSE_SPACE.search(t) else t.split(" ")) if t else () for t in texts]
+        if self.size > _REMEMBERED:
+            self.words, self.size = {}, 0
+        unseen = list(set(chain.from_iterable(words)).difference(self.words))
+        for word, ids in zip(unseen, self.second.encode(unseen, num_threads=1)):
+            spelled = b"".join(map(self.second_bytes.__getitem__, ids)) == b" " + word.encode()
+            self.words[word] = array(self.packing, ids).tobytes() if spelled else None
+            self.size += len(word)
+        for text, parts in zip(texts, words):
+            second = list(map(self.words.__getitem__, parts))
+            # Byte-level tokens always spell their text.
+            yield (self._first(" " + text), b"".join(second)) if text and None not in second else (None, None)
+
+    def _first(self, text: str) -> bytes:
         # Millions of white space characters in a row are too much for the faster form's pattern.
         endless = len(text) > _ENDLESS and " " * _ENDLESS in _SPACE.sub(" ", text)
-        first = self.plain.encode(whole, add_special_tokens=False).ids if endless else self.first.encode_ordinary(whole)
-        return array(self.packing, first).tobytes(), array(self.packing, second).tobytes()
+        ids = self.plain.encode(text, add_special_tokens=False).ids if endless else self.first.encode_ordinary(text)
+        return array(self.packing, ids).tobytes()
 
     @cached_property
     def plain(self):
@@ -155,14 +167,14 @@ def tokenized(docs: DataFrame, tokenizers) -> DataFrame:
     def scan(batches):
         pair = TokenizerPair.of(*tokenizers.value)
         for batch in batches:
-            start, size, held = 0, 0, []
+            start, size, texts = 0, 0, []
             for row, text in enumerate(batch["text"], 1):
-                held.append(pair.encode(text.as_py()))
-                size += len(held[-1][0] or b"")
-                if size > _HANDED_ON or row == len(batch):
-                    ids = [pa.array(c, pa.binary()) for c in zip(*held)]
+                texts.append(text.as_py())
+                size += len(texts[-1] or "")
+                if size > _TEXTS or row == len(batch):
+                    ids = [pa.array(c, pa.binary()) for c in zip(*pair.encode(texts))]
                     yield pa.RecordBatch.from_arrays([batch["doc_id"][start:row], *ids], ["doc_id", "first", "second"])
-                    start, size, held = row, 0, []
+                    start, size, texts = row, 0, []
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, "doc_id long, first binary, second binary")
 

@@ -81,7 +81,7 @@ COLUMNS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_s
 def test_alignment_equals_brute_force(spark, odd_docs, whole_text_tokens, table_pairs):
     rng = random.Random(9)
     parts = ["a", "it's", "Straße", "42", "?!", "<s>", "<|endoftext|>", "<0x41>", " ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\r", " ", "　", "語る", "é", "😀", "\x1c", "tokenization", "return;"]
-    made_up = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(600)] + ["a▁b", "plain ▁", "\x00 a", " " * 3_000_000 + "y"]
+    made_up = ["".join(rng.choices(parts, k=rng.randint(1, 40))) for _ in range(600)] + ["a▁b", "plain ▁", "\x00 a", " " * 60_000 + "y"]
     docs = odd_docs.select("doc_id", "text", "length").unionByName(spark.createDataFrame([(k, t, 1) for k, t in enumerate(made_up)], "doc_id long, text string, length int"))
     texts = docs.collect()
     found = token_alignment.align_table(docs, *FILES, table_pairs=table_pairs).collect()
