@@ -85,7 +85,7 @@ def _filed(docs: DataFrame, width: int) -> DataFrame:
     def scan(batches):
         for batch in batches:
             column = batch["text"]
-            offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
+            offsets = np.frombuffer(column.buffers()[1], np.int64 if pa.types.is_large_binary(column.type) else np.int32)[column.offset : column.offset + len(column) + 1].astype(np.int64)
             data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
             row = 0
             while row < len(column):
@@ -183,14 +183,15 @@ def repeated_spans(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     return saved(found.groupBy("id_a", "id_b").agg(F.flatten(F.collect_set("spans")).alias("spans")), "repeated-spans")
 
 
-def remove_repeats(docs: DataFrame, width: int = WIDTH, carried: tuple[str, ...] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, width: int = WIDTH, carried: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """Remove every byte covered by a ``width``-byte string that also starts anywhere else.
 
     ``docs`` needs doc_id and text. Texts are taken as UTF-8 bytes (null:
     empty) and strings are judged on the input, within and across documents.
     Returns doc_id, n_bytes, n_removed, n_spans and the remaining bytes as
     ``kept``, one row per row of ``docs``, and its ``carried`` columns in a
-    struct of that name.
+    struct of that name. With ``whole_characters``, what a cut leaves of a
+    character goes too, so that the rest is UTF-8 again.
     """
     rows = _with_text_id(docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *carried).alias("carried")))
     spans = repeated_spans(rows.drop("carried"), width)
@@ -205,7 +206,10 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, carried: tuple[str, ...]
                         kept.append(text[at : span["from"]])
                         runs += 1
                     at = max(at, span["to"])
-                kept = b"".join([*kept, text[at:]])
+                kept.append(text[at:])
+                if whole_characters and runs:
+                    kept = [part.decode(errors="ignore").encode() for part in kept]
+                kept = b"".join(kept)
                 rows.append((len(text), len(text) - len(kept), runs, kept))
             if rows:
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary())

@@ -17,7 +17,6 @@ from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -77,18 +76,24 @@ class TokenizerPair:
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, bytes] | tuple[None, None]]:
         """Packed ids of both tokenizers for each text; nulls if it is null or empty or the tokens do not spell it."""
-        words = [(_WORD_START.split(t) if _LOOSE_SPACE.search(t) else t.split(" ")) if t else () for t in texts]
         if self.size > _REMEMBERED:
             self.words, self.size = {}, 0
-        unseen = list(set(chain.from_iterable(words)).difference(self.words))
-        for word, ids in zip(unseen, self.second.encode(unseen, num_threads=1)):
+        words = [(_WORD_START.split(t) if _LOOSE_SPACE.search(t) else t.split(" ")) if t else [] for t in texts]
+        second = [list(map(self.words.get, parts)) for parts in words]
+        gaps = [[k for k, ids in enumerate(found) if ids is None] for found in second]
+        self._learn(list({parts[k] for parts, missing in zip(words, gaps) for k in missing}))
+        for text, parts, found, missing in zip(texts, words, second, gaps):
+            for k in missing:
+                found[k] = self.words[parts[k]]
+            # Byte-level tokens always spell their text.
+            yield (self._first(" " + text), b"".join(found)) if found and all(found) else (None, None)
+
+    def _learn(self, words: list[str]) -> None:
+        """Remember the second tokenizer's ids of each word with a space before it; none if they do not spell it."""
+        for word, ids in zip(words, self.second.encode(words, num_threads=1)):
             spelled = b"".join(map(self.second_bytes.__getitem__, ids)) == b" " + word.encode()
-            self.words[word] = array(self.packing, ids).tobytes() if spelled else None
+            self.words[word] = array(self.packing, ids).tobytes() if spelled else b""
             self.size += len(word)
-        for text, parts in zip(texts, words):
-            second = list(map(self.words.__getitem__, parts))
-            # Byte-level tokens always spell their text.
-            yield (self._first(" " + text), b"".join(second)) if text and None not in second else (None, None)
 
     def _first(self, text: str) -> bytes:
         # Millions of white space characters in a row are too much for the faster form's pattern.
@@ -287,7 +292,7 @@ def _looked_up(rows: DataFrame, lengths: Vocabulary, table: PairTable) -> DataFr
 def _known(aligned: Alignment, n_first: np.ndarray, table: PairTable) -> tuple[np.ndarray, np.ndarray]:
     """Where each text's links start, and per text the links that are best for their second id and the sum of counts."""
     starts, at = np.searchsorted(aligned.first_at, np.cumsum(n_first) - n_first), table.find(aligned.links)
-    return starts, np.add.reduceat([table.best[at], table.counts[at]], starts, axis=1)
+    return starts, np.stack([np.add.reduceat(known[at], starts, dtype=np.int64) for known in (table.best, table.counts)])
 
 
 def _described(rows: DataFrame, lengths: Vocabulary, table: PairTable) -> DataFrame:

@@ -13,6 +13,8 @@ from cadence.llm import near_duplicates, packing, quality_classifier, quality_ru
 from cadence.llm.storage import saved, shuffle_partitions
 from cadence.sources.tables import read_table
 
+#: A passage of some fifty words has about this many bytes. Shorter repeats are phrases and stay.
+PASSAGE_BYTES = 250
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
@@ -60,13 +62,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts; documents of which nothing is left go.
-
-    A cut can split a character; what is left of it goes too.
-    """
-    cut = repeats.remove_repeats(docs, carried=("text", "lang", "source", "n_chars"))
-    whole = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    text = F.when(F.col("n_removed") == 0, F.col("carried.text")).otherwise(whole)
+    """Cut passages that occur more than once out of the texts; documents of which nothing is left go."""
+    cut = repeats.remove_repeats(docs, PASSAGE_BYTES, carried=("text", "lang", "source", "n_chars"), whole_characters=True)
+    text = F.when(F.col("n_removed") == 0, F.col("carried.text")).otherwise(F.col("kept").cast("string"))
     rest = cut.select("doc_id", text.alias("text"), "carried.lang", "carried.source", "n_removed")
     rest = rest.where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     return rest.select("doc_id", "text", "lang", "source", F.length("text").cast("long").alias("n_chars"))

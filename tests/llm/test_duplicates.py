@@ -4,6 +4,7 @@ import re
 import numpy as np
 import xxhash
 
+import corpus_pipeline
 from cadence.llm import near_duplicates as near
 from cadence.llm.components import connected_components
 from cadence.llm.golay import near_codewords
@@ -101,3 +102,22 @@ def test_passages_of_the_same_rows_in_another_order_stay(spark):
     assert len(set(strings)) == len(strings) == 126
     got = remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: bytes(r.kept).decode() for r in got} == dict(enumerate(texts))
+
+
+def test_pipeline_cuts_passages_of_fifty_words(spark):
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choices("abcdefghij é", k=5)) for _ in range(n))
+    passage = words(50)[:290]
+    texts = [f"{words(80)} � {passage} {words(60)}", f"{words(30)} {passage}ü{words(90)}", f"{words(70)} �", passage[:200] + words(40), passage[:200] + words(41)]
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t)) for k, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = {r.doc_id: r.text for r in corpus_pipeline.cut_repeats(spark, docs, "").collect()}
+    assert all(passage[20:-20] not in kept[k] and len(kept[k]) >= len(texts[k]) - 300 for k in (0, 1))
+    assert kept[0].count("�") == 1 and kept[1].count("�") == 0
+    assert [kept[k] for k in (2, 3, 4)] == texts[2:]
+
+
+def test_split_characters_go_at_the_edges_of_cuts(spark):
+    docs = spark.createDataFrame([(0, "é" * 41 + "è€"), (1, "ã" + "é" * 40 + "ê₭"), (2, None)], "doc_id long, text string")
+    plain = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, 41).collect()}
+    whole = {r.doc_id: bytes(r.kept).decode() for r in remove_repeats(docs, 41, whole_characters=True).collect()}
+    assert whole == {k: kept.decode(errors="ignore") for k, kept in plain.items()} and len(whole[1]) < len(plain[1])
