@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cadence.operators import activity
-from cadence.operators.cleaning import clean_events, latest_ts
+from cadence.operators.cleaning import latest_ts
 from cadence.plans.events import cleaned
-from cadence.plans.ingestion import fresh_events_frame
+from cadence.plans.ingestion import whole_clean_history
 from cadence.session import new_table, run_key, use_utc
-from cadence.sources.tables import listen_events
 
 
 def activity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,8 +25,7 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_churn_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the forward-looking training table over the event log and the fresh events."""
     use_utc(spark)
-    fresh = fresh_events_frame(spark, data_dir)
-    clean = clean_events(listen_events(spark, data_dir).select(*fresh.columns).unionByName(fresh))
+    clean = whole_clean_history(spark, data_dir)
     first, last = clean.agg(F.min("ts"), F.max("ts")).first()
     snapshots = activity.churn_snapshots(clean, first or 0, last or 0)
     return new_table(spark, snapshots, f"churn_snapshots/{run_key(data_dir)}")

@@ -10,7 +10,8 @@ from cadence.operators import preparation as prep
 from cadence.operators.features import BUILD_POINT_IN_TIME_TABLE_SQL
 from cadence.operators.profiling import leakage_audit as audit_findings
 from cadence.plans.events import point_in_time_frame
-from cadence.session import new_table, run_key
+from cadence.session import input_key, new_table, run_key
+from cadence.sources.tables import listen_events
 
 ORDERED_SPLIT_SQL = prep.ORDERED_SPLIT_SQL_TEMPLATE.format(table=BUILD_POINT_IN_TIME_TABLE_SQL)
 
@@ -119,11 +120,26 @@ def prepare_table(spark: SparkSession, table: DataFrame, name: str = "prepared_t
     return new_table(spark, out, name)
 
 
+# Prepared tables of this session, by the event log they come from.
+_PREPARED: dict[tuple, DataFrame] = {}
+
+
+def log_key(spark: SparkSession, data_dir: str) -> tuple:
+    """Names what a session derives from this folder's event log; changes when the log is written anew."""
+    return id(spark), run_key(data_dir), input_key(listen_events(spark, data_dir))
+
+
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and persist the prepared table for this data folder."""
-    name = f"prepared_training_data/{run_key(data_dir)}"
-    return prepare_table(spark, point_in_time_frame(spark, data_dir), name=name)
+    name, key = f"prepared_training_data/{run_key(data_dir)}", log_key(spark, data_dir)
+    _PREPARED[key] = prepare_table(spark, point_in_time_frame(spark, data_dir), name=name)
+    return _PREPARED[key]
+
+
+def prepared_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The prepared table, built only if this session has none for the same event log."""
+    return _PREPARED.get(log_key(spark, data_dir)) or prepare_training_data(spark, data_dir)
 
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prep.standardize(prepare_training_data(spark, data_dir))
+    return prep.standardize(prepared_table(spark, data_dir))

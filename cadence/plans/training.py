@@ -16,6 +16,7 @@ import math
 import random
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,9 +26,9 @@ from cadence.functions.columns import FEATURE_COLUMNS, LABEL, USER, ratio
 from cadence.functions.ordering import global_positions
 from cadence.operators import evaluation as ev
 from cadence.operators import models as mdl
-from cadence.plans.preparation import prepare_training_data
-from cadence.session import content_key, new_table, run_key, run_stamp, work_path
-from cadence.sources.tables import listen_events
+from cadence.plans.experiments import Fit, Run, params_map
+from cadence.plans.preparation import log_key, prepared_table
+from cadence.session import new_table, run_key, work_path
 
 PARALLEL_FITS = 8
 N_TRIALS = 50
@@ -37,31 +38,6 @@ def _slug(name: str) -> str:
     return "".join(ch if ch.isalnum() else "_" for ch in name).strip("_")
 
 
-# ---------------------------------------------------------------------------
-# Experiment log
-
-
-def log_experiments(spark: SparkSession, rows: Sequence[dict]) -> None:
-    """Append runs ``(run_id, parent_id, name, params, metrics)`` to the experiment log."""
-    if not rows:
-        return
-    data = [
-        (
-            r["run_id"],
-            r.get("parent_id"),
-            r["name"],
-            {k: str(v) for k, v in r.get("params", {}).items()},
-            {k: (None if v is None else float(v)) for k, v in r.get("metrics", {}).items()},
-        )
-        for r in rows
-    ]
-    df = spark.createDataFrame(
-        data,
-        "run_id string, parent_id string, name string, params map<string,string>, metrics map<string,double>",
-    ).withColumn("logged_at", F.current_timestamp())
-    df.write.mode("append").parquet(work_path(spark, "experiments"))
-
-
 # ---------------------------------------------------------------------------
 # Fitting and scoring
 
@@ -70,9 +46,15 @@ def fit_config(config: mdl.Config, prepared: DataFrame) -> tuple[PipelineModel,
     return mdl.fit(config, prepared)
 
 
-def save_model(spark: SparkSession, model: PipelineModel, config: mdl.Config, path: str) -> None:
+def save_model(
+    spark: SparkSession, model: PipelineModel, config: mdl.Config, path: str, row_weights: str | None = None
+) -> None:
+    """Store a model and how it was fitted; ``row_weights`` names the weighting if it is not the variant's own."""
     model.write().overwrite().save(path)
-    meta = {"family": config.family, "variant": config.variant, "params": config.merged(), "seed": mdl.SEED}
+    meta = {
+        "family": config.family, "variant": config.variant, "params": config.merged(), "seed": mdl.SEED,
+        "row_weights": row_weights or config.variant,
+    }
     spark.createDataFrame([(json.dumps(meta, default=str),)], "value string").coalesce(1).write.mode(
         "overwrite"
     ).text(path + "_params")
@@ -86,7 +68,7 @@ def train_family(
     spark: SparkSession, data_dir: str, family: str, variant: str = "class_weighted"
 ) -> DataFrame:
     """Fit one family on the training split; score validation and test users."""
-    prepared = prepare_training_data(spark, data_dir)
+    prepared = prepared_table(spark, data_dir)
     config = mdl.Config(family, variant)
     model, _ = fit_config(config, prepared)
     save_model(spark, model, config, work_path(spark, "models", run_key(data_dir), _slug(config.name)))
@@ -116,26 +98,27 @@ def _try_fit(args):
 def config_metrics(spark: SparkSession, prepared: DataFrame, configs: Sequence[mdl.Config]):
     """Fit every configuration and measure it on its fitted rows and validation rows.
 
-    Returns ``(results, metrics)`` where ``metrics`` has one row per
-    configuration with train and validation accuracy, precision, recall and
-    F1, computed in one aggregation over the union of all predictions.
+    Returns ``(results, metrics)``. ``metrics`` has one row per configuration
+    and part (fitted rows, validation rows) with accuracy, precision, recall
+    and F1, computed in one aggregation over all predictions, and for the
+    validation part the ROC AUC.
     """
     results = _parallel(_try_fit, [(c, prepared) for c in configs])
     scored = []
     for i, (config, model, _, err) in enumerate(results):
         if model is None:
             continue
-        fitted = mdl.training_rows(prepared, config.variant, config.family).select(USER, LABEL)
-        val = prepared.where(F.col("split") == "validation").select(USER, LABEL)
-        rows = fitted.withColumn("_part", F.lit("train")).unionByName(val.withColumn("_part", F.lit("validation")))
-        s = mdl.score(model, prepared.join(rows.select(USER, "_part"), USER), [LABEL, "_part"])
-        scored.append(s.withColumn("_cfg", F.lit(i)))
-    schema = "_cfg int, _part string, accuracy double, precision double, recall double, f1 double"
+        fitted = mdl.training_rows(prepared, config.variant, config.family).select(*prepared.columns)
+        validation = prepared.where(F.col("split") == "validation")
+        rows = fitted.withColumn("_part", F.lit("train")).unionByName(validation.withColumn("_part", F.lit("validation")))
+        scored.append(mdl.score(model, rows, [USER, LABEL, "_part"]).withColumn("_cfg", F.lit(i)))
+    schema = "_cfg int, _part string, accuracy double, precision double, recall double, f1 double, auc double"
     if not scored:
         return results, spark.createDataFrame([], schema)
     union = scored[0]
     for s in scored[1:]:
         union = union.unionByName(s)
+    union = new_table(spark, union, "configuration_scores")
     y, p = F.col(LABEL), F.col("prediction")
     agg = union.groupBy("_cfg", "_part").agg(
         F.count(F.lit(1)).alias("n"),
@@ -153,7 +136,10 @@ def config_metrics(spark: SparkSession, prepared: DataFrame, configs: Sequence[m
         ratio(tp, tp + fn).alias("recall"),
         ratio(2 * tp, 2 * tp + fp + fn).alias("f1"),
     )
-    return results, metrics
+    validation = union.where(F.col("_part") == "validation")
+    auc = ev.roc_auc(validation.select("_cfg", F.col(LABEL).alias("label"), F.col("probability").alias("score")), "_cfg")
+    auc = auc.select("_cfg", F.lit("validation").alias("_part"), "auc")
+    return results, metrics.join(F.broadcast(auc), ["_cfg", "_part"], "left")
 
 
 def _leaderboard_rows(results, metrics: DataFrame) -> list[tuple]:
@@ -191,30 +177,18 @@ LEADERBOARD_SCHEMA = (
 )
 
 
-def leaderboard_table(spark: SparkSession, prepared: DataFrame, log_parent: str | None = None):
-    """Fit the twelve configurations; returns (full table, fitted results)."""
-    results, metrics = config_metrics(spark, prepared, all_configs())
+def leaderboard_table(
+    spark: SparkSession, prepared: DataFrame, configs: Sequence[mdl.Config] | None = None
+) -> tuple[DataFrame, list[Fit]]:
+    """Fit the twelve configurations, or those given; returns the full table and what to log."""
+    results, metrics = config_metrics(spark, prepared, configs or all_configs())
     rows = _leaderboard_rows(results, metrics)
-    table = spark.createDataFrame(rows, LEADERBOARD_SCHEMA)
-    parent = log_parent or run_stamp()
-    log_experiments(
-        spark,
-        [
-            {
-                "run_id": f"{parent}/{_slug(r[0])}_{r[1]}",
-                "parent_id": parent,
-                "name": mdl.display_name(r[0], r[1]),
-                "params": {
-                    **mdl.Config(r[0], r[1]).merged(),
-                    "status": r[2],
-                    **({"error": res[3]} if res[3] else {}),
-                },
-                "metrics": {"train_accuracy": r[3], "val_accuracy": r[4], "val_f1": r[7]},
-            }
-            for r, res in zip(rows, results)
-        ],
-    )
-    return table, results
+    auc = {r["_cfg"]: r["auc"] for r in metrics.where(F.col("_part") == "validation").collect()}
+    fits = [
+        Fit("configuration", config.family, config.variant, config.merged(), row[7], auc.get(i), error)
+        for i, (row, (config, _, _, error)) in enumerate(zip(rows, results))
+    ]
+    return spark.createDataFrame(rows, LEADERBOARD_SCHEMA), fits
 
 
 LEADERBOARD_COLUMNS = (
@@ -232,19 +206,23 @@ LEADERBOARD_COLUMNS = (
 )
 
 
-# Leaderboards built by this session, by the contents of the event log they come from.
-_BUILT: dict[tuple, DataFrame] = {}
+# Leaderboards built by this session and what to log of them, by the event log they come from.
+_BUILT: dict[tuple, tuple[DataFrame, list[Fit]]] = {}
 
 
-def leaderboard_for(spark: SparkSession, data_dir: str) -> DataFrame:
+def fitted_leaderboard(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Fit]]:
     """The full leaderboard of this folder, fitting it unless this session did so for the same events."""
-    key = (id(spark), *content_key(listen_events(spark, data_dir)))
+    key = log_key(spark, data_dir)
     if key not in _BUILT:
-        table, _ = leaderboard_table(spark, prepare_training_data(spark, data_dir))
-        _BUILT[key] = new_table(spark, table, f"leaderboard/{run_key(data_dir)}")
+        table, fits = leaderboard_table(spark, prepared_table(spark, data_dir))
+        _BUILT[key] = new_table(spark, table, f"leaderboard/{run_key(data_dir)}"), fits
     return _BUILT[key]
 
 
+def leaderboard_for(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fitted_leaderboard(spark, data_dir)[0]
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaderboard_for(spark, data_dir).select(*LEADERBOARD_COLUMNS)
 
@@ -358,143 +336,127 @@ def range_points(family: str, n_trials: int = N_TRIALS, seed: int = mdl.SEED) ->
     return out
 
 
-def _trial(args):
-    idx, config, prepared, with_auc = args
+def validation_scores(model: PipelineModel, prepared: DataFrame) -> tuple[float | None, float | None]:
+    """Positive-class F1 and ROC AUC on the validation users; the latter is None with one class."""
+    scored = mdl.score(model, prepared.where(F.col("split") == "validation"), [USER, LABEL])
+    auc = ev.roc_auc(scored.select(F.lit("m").alias("model_name"), F.col(LABEL).alias("label"), F.col("probability").alias("score"))).first()
+    return mdl.f1_of(scored).first()["f1"], auc["auc"] if auc else None
+
+
+@dataclass(frozen=True)
+class Trial:
+    number: int
+    params: dict
+    val_f1: float | None = None
+    val_auc: float | None = None
+    error: str | None = None
+
+
+def _trial(args) -> Trial:
+    number, config, prepared = args
     try:
         model, _ = fit_config(config, prepared)
-        val = mdl.score(model, prepared.where(F.col("split") == "validation"), [LABEL, USER])
-        f1 = mdl.f1_of(val).first()["f1"]
-        auc = None
-        if with_auc:
-            s = val.select(
-                F.lit("m").alias("model_name"),
-                USER,
-                F.col(LABEL).alias("label"),
-                "prediction",
-                F.col("probability").alias("score"),
-            )
-            auc = ev.roc_auc(s).first()
-            auc = auc["auc"] if auc else None
-        return idx, config, f1, auc, None
-    except Exception as error:  # the trial keeps its row, with the reason
-        return idx, config, None, None, str(error)[:500]
-
-
-def run_trials(
-    spark: SparkSession,
-    prepared: DataFrame,
-    family: str,
-    variant: str,
-    points: Sequence[dict],
-    with_auc: bool,
-    kind: str,
-) -> tuple[list, int | None]:
-    """Fit each parameter point; returns all trials and the best one's index.
-
-    A failed trial has no scores but its error, here and in the experiment log.
-    """
-    configs = [mdl.Config(family, variant, p) for p in points]
-    results = _parallel(_trial, [(i + 1, c, prepared, with_auc) for i, c in enumerate(configs)])
-    best = None
-    for idx, _, f1, _, _ in results:
-        if f1 is not None and (best is None or f1 > best[1]):
-            best = (idx, f1)
-    parent = run_stamp()
-    log_experiments(
-        spark,
-        [
-            {
-                "run_id": f"{parent}/{kind}_{idx}",
-                "parent_id": parent,
-                "name": f"{kind} {family} trial {idx}",
-                "params": {**c.params, **({"error": error} if error else {})},
-                "metrics": {"val_f1": f1, **({"val_auc": auc} if with_auc else {})},
-            }
-            for idx, c, f1, auc, error in results
-        ],
-    )
-    return results, (best[0] if best else None)
+        return Trial(number, config.params, *validation_scores(model, prepared))
+    except Exception as error:  # the trial stays in the log, with the reason
+        return Trial(number, config.params, error=f"{type(error).__name__}: {error}"[:500])
+
 
+def run_trials(prepared: DataFrame, family: str, points: Sequence[dict]) -> tuple[list[Trial], Trial | None]:
+    """Fit each parameter point on the weighted training rows; returns all trials and the first of the best."""
+    configs = [mdl.Config(family, "class_weighted", p) for p in points]
+    trials = _parallel(_trial, [(i, c, prepared) for i, c in enumerate(configs, 1)])
+    valid = [t for t in trials if t.val_f1 is not None]
+    return trials, max(valid, key=lambda t: (t.val_f1, -t.number), default=None)
 
-def _params_map(params: dict) -> dict[str, str]:
-    return {k: (json.dumps(list(v)) if isinstance(v, tuple) else str(v)) for k, v in params.items()}
 
+def _search(spark: SparkSession, prepared: DataFrame, family: str, points: Sequence[dict]) -> tuple[list[tuple], Trial | None]:
+    """Run and log a search; returns (trial, params, val_f1, val_auc, is_best) of the valid trials, and the best."""
+    trials, best = run_trials(prepared, family, points)
+    Run(spark).log(Fit("trial", family, "class_weighted", t.params, t.val_f1, t.val_auc, t.error) for t in trials)
+    return [(t.number, params_map(t.params), t.val_f1, t.val_auc, t is best) for t in trials if t.val_f1 is not None], best
 
-def grid_search(spark: SparkSession, data_dir: str, family: str = "random_forest") -> DataFrame:
-    prepared = prepare_training_data(spark, data_dir)
-    trials, best = run_trials(spark, prepared, family, "class_weighted", grid_points(family), False, "grid")
-    rows = [(idx, _params_map(c.params), f1, idx == best) for idx, c, f1, _, _ in trials]
-    return spark.createDataFrame(rows, "trial int, params map<string,string>, val_f1 double, is_best boolean")
 
+def grid_search(spark: SparkSession, data_dir: str, family: str = "random_forest", n_trials: int = N_TRIALS) -> DataFrame:
+    """Score a family's parameter grid, or a seeded sample of ``n_trials`` of it; combinations that cannot be fitted are skipped."""
+    rows, _ = _search(spark, prepared_table(spark, data_dir), family, grid_points(family, n_trials))
+    return spark.createDataFrame(
+        rows, "trial int, params map<string,string>, val_f1 double, val_auc double, is_best boolean"
+    ).drop("val_auc")
 
-def range_search(spark: SparkSession, data_dir: str, family: str = "random_forest") -> DataFrame:
-    prepared = prepare_training_data(spark, data_dir)
-    trials, best = run_trials(spark, prepared, family, "class_weighted", range_points(family), True, "range")
+
+def range_search(spark: SparkSession, data_dir: str, family: str = "random_forest", n_trials: int = N_TRIALS) -> DataFrame:
+    """Score ``n_trials`` random draws from a family's parameter ranges, and refit and store the best."""
+    prepared = prepared_table(spark, data_dir)
+    rows, best = _search(spark, prepared, family, range_points(family, n_trials))
     if best is not None:
-        cfg = next(c for idx, c, *_ in trials if idx == best)
-        model, _ = fit_config(cfg, prepared)
-        save_model(spark, model, cfg, work_path(spark, "models", run_key(data_dir), f"range_{family}"))
-    rows = [(idx, _params_map(c.params), f1, auc, idx == best) for idx, c, f1, auc, _ in trials]
+        config = mdl.Config(family, "class_weighted", best.params)
+        model, _ = fit_config(config, prepared)
+        save_model(spark, model, config, work_path(spark, "models", run_key(data_dir), f"range_{family}"))
     return spark.createDataFrame(
         rows, "trial int, params map<string,string>, val_f1 double, val_auc double, is_best boolean"
     )
 
 
-def tune(spark: SparkSession, prepared: DataFrame, family: str, variant: str):
-    """Range search, else grid search, else defaults; returns (config, model, method, val_f1).
+@dataclass(frozen=True)
+class Tuned:
+    """A tuned model: the best configuration with the parameters found, and every fit on the way."""
+
+    config: mdl.Config
+    model: PipelineModel
+    method: str
+    val_f1: float | None
+    fits: list[Fit]
+
+
+#: How the rows of trials and refits are weighted, whichever variant is tuned.
+TUNING_WEIGHTS = "class_weighted"
+
+
+def tune(prepared: DataFrame, family: str, variant: str, n_trials: int = N_TRIALS) -> Tuned:
+    """Range search, else grid search, else defaults.
 
     Trials and the refit use every training row with its class weight and
-    the fixed seed, whichever ``variant`` won the leaderboard, and the result
-    says so. A search without one good trial gives way to the next method.
+    the fixed seed; the result keeps the ``variant`` that is tuned. A search
+    without one good trial gives way to the next method.
     """
-    fit_variant = "class_weighted"
-    method, params = "default", {}
+    method, params, fits = "default", {}, []
     for kind, points in (("range", range_points), ("grid", grid_points)):
-        trials, best = run_trials(spark, prepared, family, fit_variant, points(family), kind == "range", kind)
+        trials, best = run_trials(prepared, family, points(family, n_trials))
+        fits += [Fit("trial", family, variant, t.params, t.val_f1, t.val_auc, t.error) for t in trials]
         if best is not None:
-            method, params = kind, next(t[1].params for t in trials if t[0] == best)
+            method, params = kind, best.params
             break
-    model, _ = fit_config(mdl.Config(family, fit_variant, params), prepared)
-    val = mdl.score(model, prepared.where(F.col("split") == "validation"), [LABEL])
-    val_f1 = mdl.f1_of(val).first()["f1"]
-    config = mdl.Config(family, fit_variant, params)
-    stamp = run_stamp()
-    log_experiments(
-        spark,
-        [{"run_id": f"{stamp}/refit", "parent_id": stamp, "name": f"refit {config.name}", "params": params, "metrics": {"val_f1": val_f1}}],
-    )
-    return config, model, method, val_f1
+    model, _ = fit_config(mdl.Config(family, TUNING_WEIGHTS, params), prepared)
+    val_f1, val_auc = validation_scores(model, prepared)
+    fits.append(Fit("refit", family, variant, params, val_f1, val_auc))
+    return Tuned(mdl.Config(family, variant, params), model, method, val_f1, fits)
 
 
 def tuned_model_path(spark: SparkSession, data_dir: str) -> str:
     return work_path(spark, "models", run_key(data_dir), "tuned")
 
 
-# Tuning results of this session, by the contents of the event log: (config, model, method, val_f1).
-_TUNED: dict[tuple, tuple] = {}
+# Tuning results of this session, by the event log they come from and the number of trials.
+_TUNED: dict[tuple, Tuned] = {}
 
 
-def tune_best(spark: SparkSession, data_dir: str):
+def tune_best(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS) -> Tuned:
     """Tune the leaderboard's best configuration (once per session for the same events)."""
-    prepared = prepare_training_data(spark, data_dir)
-    table = leaderboard_for(spark, data_dir)
-    key = (id(spark), *content_key(listen_events(spark, data_dir)))
-    if key in _TUNED:
-        return prepared, table, *_TUNED[key]
-    best = pick_best(table).first()
-    if best is None:
-        raise RuntimeError("no configuration could be fitted")
-    config, model, method, val_f1 = tune(spark, prepared, best["family"], best["variant"])
-    path = tuned_model_path(spark, data_dir)
-    save_model(spark, model, config, path)
-    _TUNED[key] = (config, model, method, val_f1)
-    return prepared, table, config, model, method, val_f1
-
-
-def tune_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, config, _, method, val_f1 = tune_best(spark, data_dir)
+    key = (*log_key(spark, data_dir), n_trials)
+    if key not in _TUNED:
+        best = pick_best(leaderboard_for(spark, data_dir)).first()
+        if best is None:
+            raise RuntimeError("no configuration could be fitted")
+        tuned = tune(prepared_table(spark, data_dir), best["family"], best["variant"], n_trials)
+        save_model(spark, tuned.model, tuned.config, tuned_model_path(spark, data_dir), TUNING_WEIGHTS)
+        _TUNED[key] = tuned
+    return _TUNED[key]
+
+
+def tune_best_model(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS) -> DataFrame:
+    tuned = tune_best(spark, data_dir, n_trials)
     return spark.createDataFrame(
-        [(config.family, config.variant, method, _params_map(config.params), val_f1)],
+        [(tuned.config.family, tuned.config.variant, tuned.method, params_map(tuned.config.params), tuned.val_f1)],
         "family string, variant string, method string, best_params map<string,string>, val_f1 double",
     )
 
@@ -558,16 +520,9 @@ def permutation_importance_table(
     return ranked.where(F.col("rank") <= top)
 
 
-def load_tuned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, PipelineModel]:
-    """The prepared table and the tuned model, tuning first unless this session already did."""
-    prepared, _, _, model, _, _ = tune_best(spark, data_dir)
-    return prepared, model
-
-
-def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    prepared, model = load_tuned(spark, data_dir)
-    test = prepared.where(F.col("split") == "test")
-    return permutation_importance_table(model, test)
+def permutation_importance(spark: SparkSession, data_dir: str, n_trials: int = N_TRIALS) -> DataFrame:
+    tuned = tune_best(spark, data_dir, n_trials)
+    return permutation_importance_table(tuned.model, prepared_table(spark, data_dir).where(F.col("split") == "test"))
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, variant: str = "class_weighted") -> DataFrame:

@@ -73,9 +73,10 @@ def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def content_key(df: DataFrame) -> tuple[int, str]:
-    """Row count and checksum of a table's rows in any order: equal for equal contents."""
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
+def input_key(table: DataFrame) -> tuple[int, str]:
+    """Number and checksum of the files behind a stored table, by name, size and time; no column is read."""
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    row = table.select(file.alias("h")).distinct().agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("h")).first()
     return row["n"], str(row["h"])
 
 
