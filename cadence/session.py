@@ -63,6 +63,41 @@ def new_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+COMMIT_SCHEMA = "path string, committed_at timestamp"
+
+
+def commit(spark: SparkSession, name: str, path: str) -> None:
+    """Record that the folder ``path`` is a complete part or version of the table ``name``.
+
+    The record is one file that appears in one step, so readers see all of the
+    folder or nothing of it.
+    """
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    spark.createDataFrame([(path, now)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(work_path(spark, "commits", name))
+
+
+def committed(spark: SparkSession, name: str) -> list[str]:
+    """The complete folders of the table ``name``, oldest first."""
+    rows = read_if_exists(spark, work_path(spark, "commits", name), COMMIT_SCHEMA).orderBy("committed_at", "path").collect()
+    return [r["path"] for r in rows]
+
+
+def publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a new version of the table ``name`` and make it the current one; older ones may then be deleted."""
+    path = work_path(spark, "tables", name, run_stamp())
+    df.write.parquet(path)
+    commit(spark, name, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def published(spark: SparkSession, name: str) -> DataFrame:
+    """The current version of a published table: the latest one that was written completely."""
+    paths = committed(spark, name)
+    if not paths:
+        raise LookupError(f"the table {name!r} was never published")
+    return spark.read.parquet(paths[-1])
+
+
 def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``, or no rows if there is none yet; any other failure is raised."""
     try:
