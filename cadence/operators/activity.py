@@ -6,11 +6,14 @@ events, so a user with a large share of the log sends one small row per task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.columns import FEATURE_COLUMNS, LABEL, MS_PER_DAY, USER, days_ms
-from cadence.operators.features import _feature_aggregates, _feature_projection
+from cadence.functions.columns import LABEL, MS_PER_DAY, USER, days_ms, utc_hour
+from cadence.operators.features import _feature_projection, counted_events
+from cadence.session import new_table
 
 MS_PER_WEEK = 7 * MS_PER_DAY
 ENGAGEMENT_PAGES = ("Thumbs Up", "Thumbs Down", "Add Friend", "Add to Playlist")
@@ -80,25 +83,62 @@ def churn_snapshots(clean: DataFrame, earliest_ms: int, latest_ms: int, away_day
     The last snapshot lies ``away_days`` before the latest event, so every
     outcome is known. A user is in a snapshot if active in the ``away_days``
     before it; ``churn`` is 1 if no event follows within as many days after it.
+
+    Each event is read once and counted in the week in which it happened. A
+    session or page counts in the week in which the user has it first, so a
+    snapshot's features are sums over the weeks up to it, however many
+    snapshots there are. The weekly counts are written below the shared folder.
     """
     away = days_ms(away_days)
     last = latest_ms - away
-    oldest = (last - earliest_ms) // MS_PER_WEEK  # snapshots are numbered back from the last, which is 0
-    if oldest < 0:
-        clean, oldest = clean.limit(0), 0
-    ts, back = F.col("ts"), F.col("back")
-    time = F.lit(last) - back * F.lit(MS_PER_WEEK)
-    # Snapshots at or after an event, and those before it whose following days hold it.
-    newest_seen = F.floor((F.lit(last) - ts) / F.lit(MS_PER_WEEK))
-    oldest_held = F.least(F.lit(oldest), F.floor((F.lit(last + away) - ts) / F.lit(MS_PER_WEEK)))
-    seen = clean.where(newest_seen >= 0).withColumn("back", F.explode(F.sequence(F.lit(0).cast("bigint"), newest_seen)))
-    first_held = F.greatest(F.lit(0).cast("bigint"), newest_seen + 1)
-    held = clean.where(first_held <= oldest_held).select(USER, F.explode(F.sequence(first_held, oldest_held)).alias("back"))
-    features = seen.groupBy("back", USER).agg(*_feature_aggregates(clean)).where(F.col("_last_ts") >= time - F.lit(away))
-    returned = held.distinct().withColumn("returned", F.lit(True))
-    return features.join(returned, ["back", USER], "left").select(
-        F.timestamp_millis(time).alias("snapshot"), USER, *_feature_projection(), F.col("returned").isNull().cast("int").alias(LABEL)
-    ).select("snapshot", USER, *FEATURE_COLUMNS, LABEL)
+    if last < earliest_ms:
+        clean = clean.limit(0)
+    # Weeks are numbered back from the last snapshot: week 0 ends with it, later events have negative numbers.
+    week = F.floor((F.lit(last) - F.col("ts")) / F.lit(MS_PER_WEEK)).cast("int")
+    counted, hours = counted_events(), [f"_hour_{h}" for h in range(24)]
+    parts = clean.withColumn("week", week).groupBy(USER, "sessionId", "week").agg(
+        *[F.count_if(events).alias(name) for name, events in counted.items()],
+        *[F.count_if(utc_hour(F.col("ts")) == h).alias(name) for h, name in enumerate(hours)],
+        F.min("ts").alias("_first_ts"),
+        F.max("ts").alias("_last_ts"),
+        F.collect_set("page").alias("pages"),
+    )
+    parts = new_table(clean.sparkSession, parts, "weekly_session_counts")
+
+    def first_seen(rows: DataFrame, what: str, name: str) -> DataFrame:
+        first = rows.where(F.col(what).isNotNull()).groupBy(USER, what).agg(F.max("week").alias("week"))
+        return first.groupBy(USER, "week").agg(F.count(F.lit(1)).alias(name))
+
+    sums = [*counted, *hours]
+    weeks = parts.groupBy(USER, "week").agg(
+        *[F.sum(c).alias(c) for c in sums], F.min("_first_ts").alias("_first_ts"), F.max("_last_ts").alias("_last_ts")
+    )
+    weeks = weeks.join(first_seen(parts, "sessionId", "unique_sessions"), [USER, "week"], "left")
+    weeks = weeks.join(first_seen(parts.select(USER, "week", F.explode("pages").alias("page")), "page", "session_variety"), [USER, "week"], "left")
+
+    # One row per user and active week reaches these windows.
+    in_time = Window.partitionBy(USER).orderBy(F.desc("week"))
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    totals = weeks.select(
+        USER,
+        "week",
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(c) for c in (*sums, "unique_sessions", "session_variety")],
+        F.min("_first_ts").over(so_far).alias("_first_ts"),
+        "_last_ts",
+        F.lead("week").over(in_time).alias("_next_week"),
+        F.lead("_first_ts").over(in_time).alias("_next_ts"),
+    )
+    # A week's totals hold for its own snapshot and those after it, until the user is active again or no longer counts as active.
+    longest = math.ceil(away / MS_PER_WEEK)
+    until = F.greatest(F.lit(0), F.coalesce(F.col("_next_week") + 1, F.lit(0)), F.col("week") - longest)
+    rows = totals.where(until <= F.col("week")).withColumn("back", F.explode(F.sequence("week", until, F.lit(-1))))
+    time = F.lit(last) - F.col("back").cast("bigint") * F.lit(MS_PER_WEEK)
+    counts = F.array(*hours)
+    rows = rows.where(F.col("_last_ts") >= time - F.lit(away)).withColumn("peak_hour", F.array_position(counts, F.array_max(counts)) - 1)
+    returns = F.coalesce(F.col("_next_ts") <= time + F.lit(away), F.lit(False))
+    return rows.select(
+        F.timestamp_millis(time).alias("snapshot"), USER, *_feature_projection(), (~returns).cast("int").alias(LABEL)
+    )
 
 
 _CLEAN = """

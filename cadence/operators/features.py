@@ -58,29 +58,36 @@ FEATURE_TYPES = {
 }
 
 
+def counted_events() -> dict[str, F.Column]:
+    """Which events each plain count is about; such counts of separate periods simply add up."""
+    page = F.col("page")
+    return {
+        "total_events": F.lit(True),
+        "total_songs_played": page == SONG_PAGE,
+        **{name: page == p for name, p in PAGE_COUNT_FEATURES.items()},
+        "_paid_events": F.col("level") == PAID_LEVEL,
+        "_weekend_events": utc_weekday(F.col("ts")) >= 5,
+    }
+
+
 def _feature_aggregates(events: DataFrame) -> list[F.Column]:
     ts = F.col("ts")
-    page = F.col("page")
-    aggs = [
-        F.count(F.lit(1)).alias("total_events"),
+    counted = counted_events()
+    if "level" not in events.columns:
+        counted["_paid_events"] = F.lit(False)
+    aggs = [F.count_if(events_of).alias(name) for name, events_of in counted.items()]
+    aggs += [
         (
             F.count_distinct(F.col("sessionId"))
             if "sessionId" in events.columns
             else F.lit(1).cast("bigint")
         ).alias("unique_sessions"),
-        F.count_if(page == SONG_PAGE).alias("total_songs_played"),
         F.min(ts).alias("_first_ts"),
         F.max(ts).alias("_last_ts"),
     ]
-    aggs += [F.count_if(page == p).alias(name) for name, p in PAGE_COUNT_FEATURES.items()]
-    if "level" in events.columns:
-        aggs.append(F.count_if(F.col("level") == PAID_LEVEL).alias("_paid_events"))
-    else:
-        aggs.append(F.lit(0).cast("bigint").alias("_paid_events"))
     aggs += [
-        F.count_if(utc_weekday(ts) >= 5).alias("_weekend_events"),
         F.mode(utc_hour(ts), deterministic=True).alias("peak_hour"),
-        F.size(F.collect_set(page)).cast("bigint").alias("session_variety"),
+        F.size(F.collect_set("page")).cast("bigint").alias("session_variety"),
     ]
     return aggs
 
