@@ -1,22 +1,15 @@
 """Distributed ranks, running sums and exact quantiles.
 
-A window with no partition key (or one keyed by a handful of models or
-columns) runs in a single task. These helpers split each ordering into
-order-preserving buckets instead:
-
-1. bucket boundaries come from ``percentile_approx`` (numbers) or a bounded
-   sample (text) — a fixed-size result;
-2. each bucket is totalled, and the bucket totals (at most ``n_buckets`` rows
-   per group) give each bucket's offset;
-3. a window runs within each ``(group, bucket)`` and adds the offset.
-
-Every step is a DataFrame operation; only the boundaries and bucket counts
-(bounded by ``n_buckets``) reach the driver.
+A window over a whole table, or over a handful of models or columns, would run
+in a single task. Here Spark first deals the rows to ranges of their order;
+each range is totalled, and the totals of the ranges before it are all that a
+row needs beside its own range. The dealt rows are written once, so that every
+later step sees the same ranges. Only totals, one row per range and group, are
+ever brought together.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,36 +17,20 @@ from pyspark.sql import functions as F
 
 from cadence.session import ensure_checkpoint_dir
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 4_000
+#: Approximate quantiles are off by at most one row in so many.
+SKETCH_ACCURACY = 10_000
+#: Share of rows on each side of a quantile that is sorted to find it; in groups of up to so many rows, all are.
+MARGIN, SMALL_GROUP = 0.002, 1_000
 
 
-def bucket_count(n_rows: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
-    return int(min(MAX_BUCKETS, max(1, math.ceil(n_rows / rows_per_bucket))))
+def in_ranges(df: DataFrame, keys: Sequence[str], parts: int | None = None) -> DataFrame:
+    """Deal rows to ranges of ``keys`` and add each one's number as ``_part``.
 
-
-def _bucket_expr(bounds: Column, value: Column) -> Column:
-    return F.size(F.filter(bounds, lambda b: b < value))
-
-
-def with_numeric_buckets(
-    df: DataFrame, value_col: str, group_cols: Sequence[str], n_buckets: int
-) -> DataFrame:
-    """Add ``_bucket``: an order-preserving bucket of ``value_col`` within each group."""
-    if n_buckets <= 1:
-        return df.withColumn("_bucket", F.lit(0))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    accuracy = max(10_000, 20 * n_buckets)
-    bounds = df.groupBy(*group_cols).agg(
-        F.array_distinct(F.percentile_approx(F.col(value_col), probs, accuracy)).alias("_bounds")
-    )
-    if not group_cols:
-        edges = bounds.first()["_bounds"] or []
-        return df.withColumn("_bucket", _bucket_expr(F.array(*[F.lit(e) for e in edges]), F.col(value_col)))
-    joined = df.join(bounds, list(group_cols))
-    return joined.withColumn("_bucket", _bucket_expr(F.col("_bounds"), F.col(value_col))).drop(
-        "_bounds"
-    )
+    Spark picks the number of ranges by size unless ``parts`` is given.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    dealt = df.repartitionByRange(parts, *keys) if parts else df.repartitionByRange(*keys)
+    return dealt.withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def running_sums(
@@ -62,8 +39,8 @@ def running_sums(
     order_col: str,
     sum_cols: Sequence[str],
     descending: bool = False,
-    n_buckets: int = 1,
     inclusive: bool = True,
+    parts: int | None = None,
 ) -> DataFrame:
     """Add ``cum_<c>`` for each ``c``: the sum over rows ordered before (and, if
     ``inclusive``, at) the current row within ``group_cols``.
@@ -71,36 +48,19 @@ def running_sums(
     ``order_col`` should be unique within a group (aggregate ties first) so
     that tied values form one step.
     """
-    group_cols = list(group_cols)
-    b = with_numeric_buckets(df, order_col, group_cols, n_buckets)
-    totals = b.groupBy(*group_cols, "_bucket").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    w_off = (
-        Window.partitionBy(*group_cols)
-        .orderBy(bucket_order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-        if group_cols
-        else Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = totals.select(
-        *group_cols,
-        "_bucket",
-        *[F.coalesce(F.sum(f"_t_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
-    )
-    b = b.join(offsets, group_cols + ["_bucket"])
-    value_order = F.col(order_col).desc() if descending else F.col(order_col).asc()
-    frame_end = 0 if inclusive else -1
-    w_in = (
-        Window.partitionBy(*group_cols, "_bucket")
-        .orderBy(value_order)
-        .rowsBetween(Window.unboundedPreceding, frame_end)
-    )
-    out = b
-    for c in sum_cols:
-        out = out.withColumn(
-            f"cum_{c}", F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(w_in), F.lit(0))
-        )
-    return out.drop("_bucket", *[f"_off_{c}" for c in sum_cols])
+    groups = list(group_cols)
+    ranged = in_ranges(df, [*groups, order_col], parts)
+
+    def before(keys: list[str], order: str, last: int) -> Window:
+        by = F.col(order).desc() if descending else F.col(order).asc()
+        return Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, last)
+
+    totals = ranged.groupBy(*groups, "_part").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    earlier = before(groups, "_part", -1)
+    offsets = totals.select(*groups, "_part", *[F.coalesce(F.sum(f"_t_{c}").over(earlier), F.lit(0)).alias(f"_off_{c}") for c in sum_cols])
+    within = before([*groups, "_part"], order_col, 0 if inclusive else -1)
+    sums = [(F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(f"cum_{c}") for c in sum_cols]
+    return ranged.join(offsets, [*groups, "_part"]).select(*df.columns, *sums)
 
 
 def _position(q: float | Column) -> Column:
@@ -108,124 +68,68 @@ def _position(q: float | Column) -> Column:
     return F.round((F.col("_n") - 1) * q, 9)
 
 
+def _near_quantiles(rows: DataFrame, groups: list[str], probs: Sequence[float]) -> DataFrame:
+    """Value counts (``_v``, ``_w``) that are exact near the wanted quantiles and lumped together between them.
+
+    A sketch gives a narrow range of values around each quantile that surely
+    holds it. Values in a range are counted one by one, all others only by the
+    gap they lie in.
+    """
+    sides = [min(max(q + side, 0.0), 1.0) for q in probs for side in (-MARGIN, MARGIN)]
+    # One small row for each group.
+    edges = rows.groupBy(*groups).agg(
+        F.percentile_approx("_v", sides, SKETCH_ACCURACY).alias("_edges"), (F.count(F.lit(1)) <= SMALL_GROUP).alias("_small")
+    )
+    v, e = F.col("_v"), F.col("_edges")
+    wanted = F.col("_small")
+    for i in range(len(probs)):
+        wanted = wanted | ((v >= e[2 * i]) & (v <= e[2 * i + 1]))
+    gap = F.size(F.filter(e, lambda edge: edge < v))
+    near = rows.join(F.broadcast(edges), groups).select(*groups, "_v", F.when(wanted, v).alias("_own"), F.when(~wanted, gap).alias("_gap"))
+    return near.groupBy(*groups, "_own", "_gap").agg(F.max("_v").alias("_v"), F.count(F.lit(1)).alias("_w")).drop("_own", "_gap")
+
+
 def exact_quantiles(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    value_col: str,
-    probs: Sequence[float],
-    n_buckets: int = 1,
+    df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float], parts: int | None = None
 ) -> DataFrame:
     """Exact quantiles per group, interpolated linearly at ``(count - 1) * q``.
 
     NULL values are ignored. Returns ``group_cols`` plus ``quantiles``
-    (array<double>, one per ``probs``); groups with no values are absent.
-    Works on value counts, so repeated values cost one row each.
+    (array<double>, one per ``probs``); groups with no values are absent. Only
+    values close to a quantile are ever sorted.
     """
-    group_cols = list(group_cols)
-    if not group_cols:
-        out = exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, probs, n_buckets)
-        return out.drop("_all")
-    counts = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*group_cols, F.col(value_col).cast("double").alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_w"))
-    )
-    cum = running_sums(counts, group_cols, "_v", ["_w"], n_buckets=n_buckets)
-    totals = counts.groupBy(*group_cols).agg(F.sum("_w").alias("_n"))
-    targets = totals.select(
-        *group_cols,
-        F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("i"),
-                    F.lit(q).alias("q"),
-                    F.floor(_position(q)).alias("k"),
-                    F.lit(0).alias("hi"),
-                )
-                for i, q in enumerate(probs)
-            ]
-            + [
-                F.struct(
-                    F.lit(i).alias("i"),
-                    F.lit(q).alias("q"),
-                    F.ceil(_position(q)).alias("k"),
-                    F.lit(1).alias("hi"),
-                )
-                for i, q in enumerate(probs)
-            ]
-        ).alias("_targets"),
-        "_n",
+    groups = list(group_cols)
+    if not groups:
+        return exact_quantiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, probs, parts).drop("_all")
+    rows = df.where(F.col(value_col).isNotNull()).select(*groups, F.col(value_col).cast("double").alias("_v"))
+    cum = running_sums(_near_quantiles(rows, groups, probs), groups, "_v", ["_w"], parts=parts)
+    totals = cum.groupBy(*groups).agg(F.max("cum__w").alias("_n"))
+    # The values at the whole positions below and above each quantile's own position.
+    targets = F.array(
+        *[F.struct(F.lit(i).alias("i"), F.lit(q).alias("q"), side(_position(q)).alias("k"), F.lit(hi).alias("hi"))
+          for i, q in enumerate(probs) for hi, side in enumerate((F.floor, F.ceil))]
     )
-    joined = cum.join(targets, group_cols)
     start = F.col("cum__w") - F.col("_w")
-    hits = joined.select(
-        *group_cols,
-        "_v",
-        "_n",
-        F.explode(
-            F.filter(F.col("_targets"), lambda t: (start <= t["k"]) & (t["k"] < F.col("cum__w")))
-        ).alias("_t"),
+    hits = cum.join(F.broadcast(totals.withColumn("_targets", targets)), groups).select(
+        *groups, "_v", "_n", F.explode(F.filter("_targets", lambda t: (start <= t["k"]) & (t["k"] < F.col("cum__w")))).alias("_t")
     )
-    per_q = hits.groupBy(*group_cols, F.col("_t.i").alias("i"), F.col("_t.q").alias("q")).agg(
+    per_q = hits.groupBy(*groups, F.col("_t.i").alias("i"), F.col("_t.q").alias("q")).agg(
         F.max(F.when(F.col("_t.hi") == 0, F.col("_v"))).alias("lo_v"),
         F.max(F.when(F.col("_t.hi") == 1, F.col("_v"))).alias("hi_v"),
         F.first("_n").alias("_n"),
     )
     pos = _position(F.col("q"))
-    frac = pos - F.floor(pos)
-    value = F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * frac
-    return per_q.groupBy(*group_cols).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct(F.col("i"), value.alias("v")))), lambda s: s["v"]
-        ).alias("quantiles")
-    )
-
-
-def text_boundaries(df: DataFrame, col: str, n_buckets: int, seed: int = 7, n: int | None = None) -> list[str]:
-    """About ``n_buckets - 1`` order boundaries of a text column from a bounded sample."""
-    if n_buckets <= 1:
-        return []
-    if n is None:
-        n = df.count()
-    if n == 0:
-        return []
-    fraction = min(1.0, 50.0 * n_buckets / n)
-    sample = sorted(
-        {r[0] for r in df.select(col).where(F.col(col).isNotNull()).sample(fraction=fraction, seed=seed).collect()}
+    value = F.col("lo_v") + (F.col("hi_v") - F.col("lo_v")) * (pos - F.floor(pos))
+    return per_q.groupBy(*groups).agg(
+        F.transform(F.array_sort(F.collect_list(F.struct(F.col("i"), value.alias("v")))), lambda s: s["v"]).alias("quantiles")
     )
-    if not sample:
-        return []
-    step = len(sample) / n_buckets
-    return sorted({sample[int(i * step)] for i in range(1, n_buckets) if int(i * step) < len(sample)})
 
 
-def global_positions(df: DataFrame, order_col: str, n_rows: int | None = None) -> tuple[DataFrame, int]:
+def global_positions(df: DataFrame, order_col: str, parts: int | None = None) -> tuple[DataFrame, int]:
     """Add ``_pos``, the 0-based position of each row in ``order_col`` order
     (text compared by code point), and return the total row count.
 
-    Ties get distinct positions in an unspecified order. The input is
-    checkpointed once (below ``spark.checkpoint.dir``) because it is read by
-    the count, the boundary sample, the bucket totals and the numbering.
+    Ties get distinct positions in an unspecified order.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    df = df.checkpoint(eager=True)
-    if n_rows is None:
-        n_rows = df.count()
-    n_buckets = bucket_count(n_rows, rows_per_bucket=500_000)
-    bounds = text_boundaries(df, order_col, n_buckets, n=n_rows)
-    if bounds:
-        bucket = _bucket_expr(F.array(*[F.lit(b) for b in bounds]), F.col(order_col))
-    else:
-        bucket = F.lit(0)
-    b = df.withColumn("_bucket", bucket)
-    counts = sorted((r["_bucket"], r["n"]) for r in b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("n")).collect())
-    offsets, total = {}, 0
-    for k, c in counts:
-        offsets[k] = total
-        total += c
-    offset_map = F.create_map(*[x for k, o in offsets.items() for x in (F.lit(k), F.lit(o))]) if offsets else None
-    w = Window.partitionBy("_bucket").orderBy(F.col(order_col).asc())
-    pos = F.row_number().over(w) - 1
-    if offset_map is not None:
-        pos = pos + F.element_at(offset_map, F.col("_bucket"))
-    return b.withColumn("_pos", pos.cast("bigint")).drop("_bucket"), total
+    ranked = running_sums(df.withColumn("_one", F.lit(1)), [], order_col, ["_one"], parts=parts)
+    return ranked.select(*df.columns, (F.col("cum__one") - 1).cast("bigint").alias("_pos")), ranked.count()

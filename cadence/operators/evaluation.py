@@ -119,7 +119,7 @@ def classification_report(scored: DataFrame, group: str = G) -> DataFrame:
     return m.select(group, F.explode(F.array(*rows)).alias("_r")).select(group, "_r.*")
 
 
-def _cumulative(scored: DataFrame, group: str, descending: bool, inclusive: bool, n_buckets: int) -> DataFrame:
+def _cumulative(scored: DataFrame, group: str, descending: bool, inclusive: bool, parts: int | None) -> DataFrame:
     steps = (
         scored.where(F.col("score").isNotNull())
         .groupBy(group, "score")
@@ -128,14 +128,14 @@ def _cumulative(scored: DataFrame, group: str, descending: bool, inclusive: bool
             F.count_if(F.col("label") == 0).alias("neg"),
         )
     )
-    cum = running_sums(steps, [group], "score", ["pos", "neg"], descending=descending, n_buckets=n_buckets, inclusive=inclusive)
+    cum = running_sums(steps, [group], "score", ["pos", "neg"], descending=descending, parts=parts, inclusive=inclusive)
     totals = steps.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return cum.join(totals, group)
 
 
-def pr_curve(scored: DataFrame, group: str = G, n_buckets: int = 1) -> DataFrame:
+def pr_curve(scored: DataFrame, group: str = G, parts: int | None = None) -> DataFrame:
     """Precision and recall of ``score >= t`` for every distinct score, plus the end point."""
-    c = _cumulative(scored, group, descending=True, inclusive=True, n_buckets=n_buckets)
+    c = _cumulative(scored, group, descending=True, inclusive=True, parts=parts)
     tp, fp = F.col("cum_pos"), F.col("cum_neg")
     points = c.select(
         group,
@@ -159,9 +159,9 @@ def pr_curve(scored: DataFrame, group: str = G, n_buckets: int = 1) -> DataFrame
     return points.unionByName(ends)
 
 
-def roc_curve(scored: DataFrame, group: str = G, n_buckets: int = 1) -> DataFrame:
+def roc_curve(scored: DataFrame, group: str = G, parts: int | None = None) -> DataFrame:
     """False- and true-positive rates of ``score >= t``, from the origin; collinear points kept."""
-    c = _cumulative(scored, group, descending=True, inclusive=True, n_buckets=n_buckets)
+    c = _cumulative(scored, group, descending=True, inclusive=True, parts=parts)
     points = c.select(
         group,
         F.col("score").alias("threshold"),
@@ -177,13 +177,13 @@ def roc_curve(scored: DataFrame, group: str = G, n_buckets: int = 1) -> DataFram
     return points.unionByName(starts)
 
 
-def roc_auc(scored: DataFrame, group: str = G, n_buckets: int = 1) -> DataFrame:
+def roc_auc(scored: DataFrame, group: str = G, parts: int | None = None) -> DataFrame:
     """Probability that a positive outscores a negative, ties counting half.
 
     ``sum(pos_s * (neg_below_s + neg_s / 2)) / (P * N)`` over distinct scores;
     NULL when a class is absent.
     """
-    c = _cumulative(scored, group, descending=False, inclusive=False, n_buckets=n_buckets)
+    c = _cumulative(scored, group, descending=False, inclusive=False, parts=parts)
     agg = c.groupBy(group).agg(
         F.sum(F.col("pos") * (F.col("cum_neg") + F.col("neg") / 2.0)).alias("_num"),
         F.first("P").alias("n_pos"),
@@ -222,11 +222,11 @@ def best_f1_threshold(curve: DataFrame, models: DataFrame, group: str = G, defau
     )
 
 
-def calibration_curve(scored: DataFrame, group: str = G, n_bins: int = 10, n_buckets: int = 1) -> DataFrame:
+def calibration_curve(scored: DataFrame, group: str = G, n_bins: int = 10, parts: int | None = None) -> DataFrame:
     """Mean score and observed rate per quantile bin; an edge score goes to the lower bin."""
     s = scored.where(F.col("score").isNotNull())
     probs = [i / n_bins for i in range(1, n_bins)]
-    edges = exact_quantiles(s, [group], "score", probs, n_buckets=n_buckets)
+    edges = exact_quantiles(s, [group], "score", probs, parts=parts)
     binned = s.join(edges, group).withColumn(
         "bin", F.size(F.filter(F.col("quantiles"), lambda e: e < F.col("score"))).cast("int")
     )

@@ -1,10 +1,10 @@
 """Splitting, class weights, rebalancing and standardisation of the labelled table.
 
 * The split orders users by id as text. Positions come from
-  :func:`cadence.functions.ordering.global_positions` (sampled range buckets
-  plus bucket offsets), never from a single-partition window.
+  :func:`cadence.functions.ordering.global_positions` (ranges of ids plus
+  the size of the ranges before them), never from a single-partition window.
 * The balanced sample ranks users within each class by a seeded 64-bit hash
-  of the id; per-class ranks are bucketed running counts, so even a class of
+  of the id; per-class ranks are running counts over ranges, so even a class of
   hundreds of millions of users is ranked by many tasks.
 * Class weights (one row per class) and standardisation statistics (one
   aggregate row) are read on the driver and applied as literals.
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import FEATURE_COLUMNS, LABEL, USER
-from cadence.functions.ordering import bucket_count, global_positions, running_sums
+from cadence.functions.ordering import global_positions, running_sums
 
 SPLITS = ("train", "validation", "test")
 SEED = 42
@@ -75,9 +75,7 @@ def balanced_flags(
         return train.withColumn("in_balanced_sample", F.lit(True))
     m = min(counts.values())
     hashed = train.withColumn("_h", F.xxhash64(F.lit(str(seed)), F.col(key))).withColumn("_one", F.lit(1))
-    ranked = running_sums(
-        hashed, [label], "_h", ["_one"], n_buckets=bucket_count(max(counts.values()), 500_000)
-    )
+    ranked = running_sums(hashed, [label], "_h", ["_one"])
     return ranked.withColumn("in_balanced_sample", F.col("cum__one") <= F.lit(m)).drop(
         "_h", "_one", "cum__one"
     )

@@ -47,7 +47,7 @@ def _column_list(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column string, _ord int")
 
 
-def describe_numeric(events: DataFrame, columns: Sequence[str] = NUMERIC_EVENT_COLUMNS, n_buckets: int = 1) -> DataFrame:
+def describe_numeric(events: DataFrame, columns: Sequence[str] = NUMERIC_EVENT_COLUMNS, parts: int | None = None) -> DataFrame:
     """Count, mean, sample deviation, min, exact interpolated quartiles, max per column."""
     long = _unpivot(events, columns).where(F.col("value").isNotNull())
     base = long.groupBy("column").agg(
@@ -57,7 +57,7 @@ def describe_numeric(events: DataFrame, columns: Sequence[str] = NUMERIC_EVENT_C
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quart = exact_quantiles(long, ["column"], "value", QUARTILES, n_buckets=n_buckets)
+    quart = exact_quantiles(long, ["column"], "value", QUARTILES, parts=parts)
     return _finish_describe(events, columns, base.join(quart.withColumnRenamed("quantiles", "_q"), "column", "left"))
 
 

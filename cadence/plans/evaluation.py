@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import FEATURE_COLUMNS
-from cadence.functions.ordering import bucket_count
 from cadence.operators import evaluation as ev
 from cadence.operators.features import USER_FEATURES_SQL
 from cadence.plans.events import cleaned
@@ -31,10 +30,6 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
     return prediction_log(spark, data_dir)
 
 
-def _buckets(log: DataFrame) -> int:
-    return bucket_count(log.count())
-
-
 def auc_scores(scored: DataFrame) -> DataFrame:
     """Probability as the score; a model that logged none is scored by its class."""
     has_prob = scored.groupBy("model_name").agg(F.max(F.col("score").isNotNull()).alias("_has_prob"))
@@ -58,34 +53,34 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
-    return ev.roc_auc(auc_scores(outcomes(log)), n_buckets=_buckets(log))
+    return ev.roc_auc(auc_scores(outcomes(log)))
 
 
 def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     scored = outcomes(log)
-    return ev.weighted_metrics(scored, ev.roc_auc(auc_scores(scored), n_buckets=_buckets(log)))
+    return ev.weighted_metrics(scored, ev.roc_auc(auc_scores(scored)))
 
 
 def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
-    return ev.pr_curve(outcomes(log), n_buckets=_buckets(log)).drop("_predicted_positive")
+    return ev.pr_curve(outcomes(log)).drop("_predicted_positive")
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
-    return ev.roc_curve(outcomes(log), n_buckets=_buckets(log))
+    return ev.roc_curve(outcomes(log))
 
 
 def best_f1_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
     scored = outcomes(log)
-    return ev.best_f1_threshold(ev.pr_curve(scored, n_buckets=_buckets(log)), scored)
+    return ev.best_f1_threshold(ev.pr_curve(scored), scored)
 
 
 def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     log = _log(spark, data_dir)
-    return ev.calibration_curve(outcomes(log), n_buckets=_buckets(log))
+    return ev.calibration_curve(outcomes(log))
 
 
 def error_slices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cadence.functions.ordering import bucket_count
 from cadence.operators import profiling
 from cadence.plans.events import training_frame
 from cadence.session import use_utc
@@ -23,8 +22,7 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     events = _events(spark, data_dir)
     # Bucketed exact ranks: about two million distinct values per window task.
-    n_buckets = bucket_count(events.count())
-    return profiling.describe_numeric(events, n_buckets=n_buckets)
+    return profiling.describe_numeric(events)
 
 
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:

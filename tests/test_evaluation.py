@@ -47,7 +47,7 @@ def test_saved_report_confusion_matrix(spark):
 def test_auc_ties_count_half(spark):
     s = _scored(spark, [("m", "a", 0, 0, 0.1), ("m", "b", 0, 1, 0.5), ("m", "c", 1, 1, 0.5), ("m", "d", 1, 1, 0.9)])
     assert ev.roc_auc(s).first().auc == 0.875
-    assert ev.roc_auc(s, n_buckets=3).first().auc == 0.875
+    assert ev.roc_auc(s, parts=3).first().auc == 0.875
 
 
 def test_auc_single_class_is_null(spark):
@@ -63,7 +63,7 @@ def test_curves_monotone_with_buckets(spark):
     rows = [("m", str(i), rnd.randint(0, 1), 0, round(rnd.random(), 2)) for i in range(2000)]
     s = _scored(spark, rows)
     one = sorted(ev.roc_curve(s).collect(), key=lambda r: (r.threshold is not None, -(r.threshold or 0)))
-    many = sorted(ev.roc_curve(s, n_buckets=7).collect(), key=lambda r: (r.threshold is not None, -(r.threshold or 0)))
+    many = sorted(ev.roc_curve(s, parts=7).collect(), key=lambda r: (r.threshold is not None, -(r.threshold or 0)))
     assert one == many
     pts = [r for r in one if r.threshold is not None]
     assert all(a.tpr <= b.tpr and a.fpr <= b.fpr for a, b in zip(pts, pts[1:]))

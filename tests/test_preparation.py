@@ -39,16 +39,11 @@ def test_split_with_many_buckets(spark):
     from cadence.functions import ordering
 
     df = spark.range(0, 3000).selectExpr("CAST(id * 37 % 3001 AS STRING) AS userId", "0 AS churn")
-    positioned, n = ordering.global_positions(df, "userId")
+    assert ordering.in_ranges(df, ["userId"], 12).select("_part").distinct().count() == 12
+    positioned, n = ordering.global_positions(df, "userId", parts=12)
     assert n == 3000
     pdf = positioned.toPandas().sort_values("_pos")
     assert list(pdf.userId) == sorted(pdf.userId)
-    old = ordering.bucket_count
-    try:
-        ordering_rows = ordering.text_boundaries(df, "userId", 12)
-        assert ordering_rows == sorted(ordering_rows) and len(ordering_rows) >= 5
-    finally:
-        ordering.bucket_count = old
 
 
 def test_weights_and_balanced_sample(spark):
@@ -68,7 +63,7 @@ def test_balanced_sample_many_buckets_exact(spark):
     from cadence.functions import ordering
 
     hashed = df.withColumn("_h", F.xxhash64(F.lit("42"), F.col("userId"))).withColumn("_one", F.lit(1))
-    ranked = ordering.running_sums(hashed, ["churn"], "_h", ["_one"], n_buckets=9)
+    ranked = ordering.running_sums(hashed, ["churn"], "_h", ["_one"], parts=9)
     counts = {r.churn: r.n for r in ranked.where("cum__one <= 4000").groupBy("churn").agg(F.count("*").alias("n")).collect()}
     assert counts == {0: 4000, 1: 4000}
     mx = ranked.groupBy("churn").agg(F.max("cum__one").alias("m")).collect()

@@ -1,6 +1,7 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from cadence.operators import profiling as ops
 from cadence.plans import profiling as jobs
@@ -42,8 +43,8 @@ def test_exact_quantiles_with_many_buckets_match_one_bucket(spark):
     df = spark.range(0, 5000).selectExpr("id % 7 AS g", "CAST((id * 7919) % 1013 AS DOUBLE) AS v")
     from cadence.functions.ordering import exact_quantiles
 
-    one = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], "v", [0.1, 0.25, 0.5, 0.9], n_buckets=1).collect()}
-    many = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], "v", [0.1, 0.25, 0.5, 0.9], n_buckets=16).collect()}
+    one = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], "v", [0.1, 0.25, 0.5, 0.9], parts=1).collect()}
+    many = {r.g: r.quantiles for r in exact_quantiles(df, ["g"], "v", [0.1, 0.25, 0.5, 0.9], parts=16).collect()}
     assert one == many
     import numpy as np
 
@@ -67,3 +68,17 @@ def test_leakage_audit_flags_names(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in FEATURE_COLUMNS))
     names = sorted(r.feature_a for r in ops.leakage_audit(df).where("kind = 'suspicious_name'").collect())
     assert names == ["last_level_paid", "paid_events_ratio"]
+
+
+def test_exact_quantiles_sort_only_values_near_them(spark):
+    """On 60,000 distinct values, few reach the ordering; hot and repeated values stay exact."""
+    from cadence.functions import ordering
+
+    df = spark.range(60_000).selectExpr("id % 2 as g", "CASE WHEN id % 3 = 0 THEN 5.5D ELSE pow(id * 7919 % 60013, 2) END AS _v")
+    probs = [0.0, 0.25, 0.5, 0.9, 1.0]
+    near = ordering._near_quantiles(df, ["g"], probs)
+    assert near.count() < 1_200 and near.agg(F.sum("_w")).first()[0] == 60_000
+    found = {r.g: r.quantiles for r in ordering.exact_quantiles(df, ["g"], "_v", probs, parts=7).collect()}
+    values = df.toPandas()
+    for g, quantiles in found.items():
+        assert quantiles == pytest.approx(values[values.g == g]._v.quantile(probs).tolist(), rel=1e-12)
