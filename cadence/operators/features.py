@@ -152,10 +152,13 @@ def churn_labels(clean: DataFrame, cutoff_ms: int, threshold_days: float = 30) -
     )
 
 
-def training_table(clean: DataFrame, cutoff_ms: int | None, threshold_days: float = 30) -> DataFrame:
+def training_table(
+    clean: DataFrame, cutoff_ms: int | None, threshold_days: float = 30, labelled_only: bool = False
+) -> DataFrame:
     """Features over all cleaned events plus the label, in one aggregation.
 
-    Users with no event at or before the cutoff get ``churn`` 0.
+    Users with no event at or before the cutoff have no label of their own: they
+    get ``churn`` 0, or no row with ``labelled_only``.
     """
     label_ts = (
         F.max(F.when(F.col("ts") <= F.lit(cutoff_ms), F.col("ts")))
@@ -163,6 +166,8 @@ def training_table(clean: DataFrame, cutoff_ms: int | None, threshold_days: floa
         else F.lit(None).cast("bigint")
     )
     agg = clean.groupBy(USER).agg(*_feature_aggregates(clean), label_ts.alias("_label_ts"))
+    if labelled_only:
+        agg = agg.where(F.col("_label_ts").isNotNull())
     if cutoff_ms is None:
         churn = F.lit(0)
     else:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadence.operators import cleaning, features
-from cadence.session import new_table, run_key, use_utc
+from cadence.session import publish, run_key, use_utc
 from cadence.sources.tables import listen_events
 
 HORIZON_DAYS = 7
@@ -86,28 +86,23 @@ def point_in_time_frame(
 
 
 def _write_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    return new_table(spark, df, name)
+    return publish(spark, df, name)
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the labelled feature table (all events); earlier versions stay."""
+    """Write the labelled feature table (all events) as its current version."""
     return _write_table(spark, training_frame(spark, data_dir), f"training_table/{run_key(data_dir)}")
 
 
 def build_point_in_time_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the point-in-time labelled table; earlier versions stay."""
+    """Write the point-in-time labelled table as its current version."""
     return _write_table(spark, point_in_time_frame(spark, data_dir), f"point_in_time_table/{run_key(data_dir)}")
 
 
 def align_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that have both features and a label; both come from one aggregation."""
     clean = cleaned(spark, data_dir)
-    cutoff = cleaning.default_cutoff_ms(clean, HORIZON_DAYS)
-    feats = features.user_features(clean)
-    if cutoff is None:
-        labels = features.churn_labels(clean.limit(0), 0, THRESHOLD_DAYS)
-    else:
-        labels = features.churn_labels(clean, cutoff, THRESHOLD_DAYS)
-    return features.align_labels(feats, labels)
+    return features.training_table(clean, cleaning.default_cutoff_ms(clean, HORIZON_DAYS), THRESHOLD_DAYS, labelled_only=True)
 
 
 def churn_summary(spark: SparkSession, data_dir: str) -> DataFrame:

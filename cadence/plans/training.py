@@ -471,37 +471,30 @@ def permutation_importance_table(
 ) -> DataFrame:
     """Drop in positive-class F1 when one feature's values are shuffled among test rows.
 
-    Every (feature, repeat) permutation is built by joining each row's
-    position to the position of its donor under a seeded hash order; all
-    permuted copies are scored in one pass of the model.
+    Rows are numbered once. For each feature and repeat, a seeded one-to-one
+    mapping of the numbers says which row lends its value, so nothing is
+    sorted, and every row lends once. All permuted copies are scored in one
+    pass of the model.
     """
     base_f1 = mdl.f1_of(mdl.score(model, test, [LABEL])).first()["f1"]
-    positioned, _ = global_positions(test.select(USER, LABEL, *columns), USER)
-    keys = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("_f"), F.lit(i).alias("_fi")) for i, c in enumerate(columns)])
+    positioned, n = global_positions(test.select(USER, LABEL, *columns), USER)
+    rnd, mappings = random.Random(seed), []
+    for i, c in enumerate(columns):
+        for repeat in range(repeats):
+            step = next(k for k in iter(lambda: rnd.randrange(1, max(n, 2)), None) if math.gcd(k, n) == 1 or n < 2)
+            mappings.append((i, c, repeat, step, rnd.randrange(max(n, 1))))
+    mapping = F.explode(
+        F.array(*[F.struct(*(F.lit(v).alias(k) for k, v in zip(("_fi", "_f", "_rep", "_step", "_start"), m))) for m in mappings])
     )
-    grid = positioned.select("*", keys.alias("_k")).select("*", "_k._f", "_k._fi").drop("_k")
-    grid = grid.withColumn("_rep", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-
-    order = F.xxhash64(F.lit(seed), F.col("_f"), F.col("_rep"), F.col(USER))
-    w = Window.partitionBy("_f", "_rep").orderBy(order, F.col(USER))
-    value_of_f = F.element_at(F.create_map(*[x for c in columns for x in (F.lit(c), F.col(c).cast("double"))]), F.col("_f"))
-    donors = grid.select(
-        F.col("_f").alias("_d_f"),
-        F.col("_rep").alias("_d_rep"),
-        (F.row_number().over(w) - 1).alias("_d_pos"),
-        value_of_f.alias("_d_value"),
-    )
-    permuted = grid.join(
-        donors,
-        (F.col("_f") == F.col("_d_f")) & (F.col("_rep") == F.col("_d_rep")) & (F.col("_pos") == F.col("_d_pos")),
-    ).select(
-        USER,
+    lender = (F.col("_pos") * F.col("_m._step").cast("bigint") + F.col("_m._start")) % F.lit(max(n, 1))
+    copies = positioned.select("*", mapping.alias("_m")).withColumn("_lender", lender)
+    lent = positioned.select(F.col("_pos").alias("_lender"), F.struct(*columns).alias("_lent"))
+    permuted = copies.join(lent, "_lender").select(
         LABEL,
-        "_f",
-        "_fi",
-        "_rep",
-        *[F.when(F.col("_f") == c, F.col("_d_value")).otherwise(F.col(c).cast("double")).alias(c) for c in columns],
+        "_m._f",
+        "_m._fi",
+        "_m._rep",
+        *[F.when(F.col("_m._f") == c, F.col(f"_lent.{c}")).otherwise(F.col(c)).cast("double").alias(c) for c in columns],
     )
     scored = mdl.score(model, permuted, [LABEL, "_f", "_fi", "_rep"])
     y, p = F.col(LABEL), F.col("prediction")

@@ -68,6 +68,7 @@ def test_permutation_importance_ranks_the_label_feature_first(spark, separable):
     model, _ = mdl.fit(mdl.Config("decision_tree", "class_weighted"), separable)
     test = separable.where("split = 'test'")
     imp = permutation_importance_table(model, test, repeats=3).collect()
+    assert sorted(r.rank for r in imp) == list(range(1, 20)) and all(r.mean_drop == 0 for r in imp[1:])
     assert len(imp) == 19 and imp[0].feature == "total_events" and imp[0].mean_drop > 0.2
 
 

@@ -95,6 +95,8 @@ def test_tuning_keeps_the_best_variant_and_says_how_rows_were_weighted(spark, fo
     assert (tuned.family, tuned.variant) == (best.family, best.variant) and tuned.method == "range"
     report = lifecycle.train_churn_model(spark, folder, n_trials=3).first()
     assert report.best_model == mdl.display_name(best.family, best.variant) and report.n_users == report.n_train + report.n_validation + report.n_test
+    written = spark.read.json(lifecycle.work_path(spark, "reports", lifecycle.run_key(folder), "model_report")).first()
+    assert written.best_model == report.best_model and written.tuning_method == "range" and written.feature_columns == list(FEATURE_COLUMNS)
     path = lifecycle.latest_package(spark, lifecycle.registry_path(spark, folder, "trained"))
     assert load_package(spark, path)[1].row_weights == "class_weighted"
 
