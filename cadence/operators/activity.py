@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import LABEL, MS_PER_DAY, USER, days_ms, utc_hour
-from cadence.operators.features import _feature_projection, counted_events
+from cadence.operators.features import feature_projection, counted_events
 from cadence.session import new_table
 
 MS_PER_WEEK = 7 * MS_PER_DAY
@@ -137,7 +137,7 @@ def churn_snapshots(clean: DataFrame, earliest_ms: int, latest_ms: int, away_day
     rows = rows.where(F.col("_last_ts") >= time - F.lit(away)).withColumn("peak_hour", F.array_position(counts, F.array_max(counts)) - 1)
     returns = F.coalesce(F.col("_next_ts") <= time + F.lit(away), F.lit(False))
     return rows.select(
-        F.timestamp_millis(time).alias("snapshot"), USER, *_feature_projection(), (~returns).cast("int").alias(LABEL)
+        F.timestamp_millis(time).alias("snapshot"), USER, *feature_projection(), (~returns).cast("int").alias(LABEL)
     )
 
 

@@ -70,29 +70,26 @@ def counted_events() -> dict[str, F.Column]:
     }
 
 
-def _feature_aggregates(events: DataFrame) -> list[F.Column]:
+def event_aggregates(with_level: bool = True) -> list[F.Column]:
+    """All that the features need of a user's events except the number of sessions."""
     ts = F.col("ts")
     counted = counted_events()
-    if "level" not in events.columns:
+    if not with_level:
         counted["_paid_events"] = F.lit(False)
-    aggs = [F.count_if(events_of).alias(name) for name, events_of in counted.items()]
-    aggs += [
-        (
-            F.count_distinct(F.col("sessionId"))
-            if "sessionId" in events.columns
-            else F.lit(1).cast("bigint")
-        ).alias("unique_sessions"),
+    return [F.count_if(events_of).alias(name) for name, events_of in counted.items()] + [
         F.min(ts).alias("_first_ts"),
         F.max(ts).alias("_last_ts"),
-    ]
-    aggs += [
         F.mode(utc_hour(ts), deterministic=True).alias("peak_hour"),
         F.size(F.collect_set("page")).cast("bigint").alias("session_variety"),
     ]
-    return aggs
 
 
-def _feature_projection() -> list[F.Column]:
+def _feature_aggregates(events: DataFrame) -> list[F.Column]:
+    sessions = F.count_distinct(F.col("sessionId")) if "sessionId" in events.columns else F.lit(1).cast("bigint")
+    return [*event_aggregates("level" in events.columns), sessions.alias("unique_sessions")]
+
+
+def feature_projection() -> list[F.Column]:
     n = F.col("total_events")
     days_active = (F.floor((F.col("_last_ts") - F.col("_first_ts")) / F.lit(MS_PER_DAY)) + 1).cast(
         "bigint"
@@ -128,7 +125,7 @@ def user_features(clean: DataFrame, cutoff_ms: int | None = None) -> DataFrame:
     if cutoff_ms is not None:
         clean = events_as_of(clean, cutoff_ms)
     agg = clean.groupBy(USER).agg(*_feature_aggregates(clean))
-    return agg.select(F.col(USER), *_feature_projection())
+    return agg.select(F.col(USER), *feature_projection())
 
 
 def churn_labels(clean: DataFrame, cutoff_ms: int, threshold_days: float = 30) -> DataFrame:
@@ -173,7 +170,7 @@ def training_table(
     else:
         boundary = cutoff_ms - days_ms(threshold_days)
         churn = F.coalesce((F.col("_label_ts") < F.lit(boundary)).cast("int"), F.lit(0))
-    return agg.select(F.col(USER), *_feature_projection(), churn.cast("int").alias(LABEL))
+    return agg.select(F.col(USER), *feature_projection(), churn.cast("int").alias(LABEL))
 
 
 def point_in_time_table(clean: DataFrame, cutoff_ms: int | None, threshold_days: float = 30) -> DataFrame:
@@ -189,7 +186,7 @@ def point_in_time_table(clean: DataFrame, cutoff_ms: int | None, threshold_days:
     agg = past.groupBy(USER).agg(*_feature_aggregates(past))
     return agg.select(
         F.col(USER),
-        *_feature_projection(),
+        *feature_projection(),
         (F.col("_last_ts") < F.lit(boundary)).cast("int").alias(LABEL),
     )
 

@@ -98,10 +98,10 @@ def published(spark: SparkSession, name: str) -> DataFrame:
     return spark.read.parquet(paths[-1])
 
 
-def read_if_exists(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_if_exists(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
     """The table at ``path``, or no rows if there is none yet; any other failure is raised."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).options(**options).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

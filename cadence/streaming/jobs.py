@@ -1,7 +1,8 @@
 """Structured Streaming jobs: line ingestion, per-user features and scoring.
 
-All three use ``foreachBatch`` with writes keyed by the micro-batch id
-(``<table>/_batch=<id>``, replaced when a batch is re-run). The checkpoint
+What a stream must remember (running totals, sessions and record ids already
+seen) is in Spark's own streaming state. ``foreachBatch`` writes each
+micro-batch to a folder named by its id. The checkpoint
 records which input each batch id covered, so after a stop or a lost
 executor a restart replays at most the unfinished batch into the same
 folder: nothing is lost and nothing is written twice. Late rows are
@@ -11,28 +12,24 @@ processed like any other row; no watermark drops them.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cadence.functions.columns import (
-    FEATURE_COLUMNS,
-    PAGE_COUNT_FEATURES,
-    PAID_LEVEL,
-    SONG_PAGE,
-    USER,
-    utc_hour,
-    utc_weekday,
-)
+from cadence.functions.columns import FEATURE_COLUMNS, USER
 from cadence.operators import records as rec
 from cadence.operators.cleaning import clean_events
-from cadence.operators.features import _feature_projection
+from cadence.operators.features import FEATURE_TYPES, event_aggregates, feature_projection
 from cadence.operators.scoring import score_rows
-from cadence.session import read_if_exists
+from cadence.session import read_if_exists, run_key, work_path
 from cadence.sources import event_lines
+from cadence.streaming.upserts import current_rows, upsert_handler
+
+
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -49,19 +46,21 @@ def batch_path(table: str, batch_id: int) -> str:
     return posixpath.join(table, f"_batch={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: str, before: int | None = None) -> DataFrame:
-    """All batch folders of a table (optionally only those before ``before``)."""
-    df = read_if_exists(spark, table, schema + ", _batch bigint")
-    if before is not None:
-        df = df.where(F.col("_batch") < before)
-    return df
+def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """All batch folders of a table."""
+    return read_if_exists(spark, table, schema + ", _batch bigint")
 
 
 def run_to_completion(
     stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Process everything available (``availableNow``) and wait for the query to end."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    """Process everything available (``availableNow``) and wait for the query to end.
+
+    A stream that aggregates hands over the rows that changed. State is kept on
+    disk, so it may outgrow the executors' memory.
+    """
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", DISK_STATE)
+    writer = stream.writeStream.outputMode("update").foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     query.awaitTermination()
@@ -102,153 +101,32 @@ def ingest_lines_stream(
 # ---------------------------------------------------------------------------
 # Per-user feature table kept current from the listen log
 
-_STATE_SCHEMA = (
-    "userId string, total_events bigint, total_songs_played bigint, _first_ts bigint, _last_ts bigint, "
-    + ", ".join(f"{n} bigint" for n in PAGE_COUNT_FEATURES)
-    + ", _paid_events bigint, _weekend_events bigint, _hours array<bigint>, _pages array<string>, "
-    "unique_sessions bigint"
-)
-
-
-def _batch_user_stats(clean: DataFrame) -> DataFrame:
-    ts, page = F.col("ts"), F.col("page")
-    hour = utc_hour(ts)
-    return clean.groupBy(USER).agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_if(page == SONG_PAGE).alias("total_songs_played"),
-        F.min(ts).alias("_first_ts"),
-        F.max(ts).alias("_last_ts"),
-        *[F.count_if(page == p).alias(n) for n, p in PAGE_COUNT_FEATURES.items()],
-        F.count_if(F.col("level") == PAID_LEVEL).alias("_paid_events"),
-        F.count_if(utc_weekday(ts) >= 5).alias("_weekend_events"),
-        F.array(*[F.count_if(hour == h) for h in range(24)]).alias("_hours"),
-        F.collect_set(page).alias("_pages"),
-    )
-
-
-STATE_BUCKETS = 64
+USER_FEATURES_SCHEMA = f"{USER} string, " + ", ".join(f"{c} {FEATURE_TYPES[c]}" for c in FEATURE_COLUMNS)
 
 
-def key_bucket(key: F.Column, n_buckets: int = STATE_BUCKETS) -> F.Column:
-    """Stable bucket of a key; state is stored and rewritten per bucket."""
-    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
+def user_feature_updates(events: DataFrame) -> DataFrame:
+    """The 19 features of every user that a micro-batch touches, over all of that user's events so far.
 
-
-def write_partitions(df: DataFrame, table: str, partition_cols: Sequence[str]) -> None:
-    """Replace exactly the partitions present in ``df`` (a replayed batch rewrites its own)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(table)
-
-
-def _versions(spark: SparkSession, out_dir: str, before: int) -> DataFrame:
-    """Latest state version per bucket among batches before ``before`` (at most one row per bucket)."""
-    index = read_batches(spark, posixpath.join(out_dir, "versions"), "bucket int, v bigint", before=before)
-    return index.groupBy("bucket").agg(F.max("v").alias("v"))
-
-
-def _latest_version(spark: SparkSession, out_dir: str, before: int, buckets: Sequence[int] | None = None) -> DataFrame:
-    """User state as of the batches before ``before`` (optionally only some buckets)."""
-    versions = _versions(spark, out_dir, before)
-    if buckets is not None:
-        versions = versions.where(F.col("bucket").isin(list(buckets)))
-    state = read_if_exists(spark, posixpath.join(out_dir, "state"), _STATE_SCHEMA + ", bucket int, v bigint")
-    if buckets is not None:
-        state = state.where(F.col("bucket").isin(list(buckets)))
-    return state.join(F.broadcast(versions), ["bucket", "v"]).drop("v")
-
-
-def merge_user_state(previous: DataFrame, batch: DataFrame, new_sessions: DataFrame) -> DataFrame:
-    """Previous state plus one batch's statistics for the users it touches."""
-    p = previous.alias("p")
-    b = batch.alias("b")
-    s = new_sessions.alias("s")
-    j = p.join(b, USER, "full_outer").join(s, USER, "left")
-
-    def add(c):
-        return (F.coalesce(F.col(f"p.{c}"), F.lit(0)) + F.coalesce(F.col(f"b.{c}"), F.lit(0))).alias(c)
-
-    zeros = F.array_repeat(F.lit(0).cast("bigint"), 24)
-    hours = F.zip_with(
-        F.coalesce(F.col("p._hours"), zeros), F.coalesce(F.col("b._hours"), zeros), lambda x, y: x + y
-    )
-    pages = F.array_union(
-        F.coalesce(F.col("p._pages"), F.array().cast("array<string>")),
-        F.coalesce(F.col("b._pages"), F.array().cast("array<string>")),
-    )
-    return j.select(
-        F.col(USER),
-        add("total_events"),
-        add("total_songs_played"),
-        F.least(F.col("p._first_ts"), F.col("b._first_ts")).alias("_first_ts"),
-        F.greatest(F.col("p._last_ts"), F.col("b._last_ts")).alias("_last_ts"),
-        *[add(n) for n in PAGE_COUNT_FEATURES],
-        add("_paid_events"),
-        add("_weekend_events"),
-        hours.alias("_hours"),
-        pages.alias("_pages"),
-        (F.coalesce(F.col("p.unique_sessions"), F.lit(0)) + F.coalesce(F.col("s._new"), F.lit(0))).alias(
-            "unique_sessions"
-        ),
-    )
-
-
-def features_from_state(state: DataFrame) -> DataFrame:
-    """The 19 features from the mergeable per-user state."""
-    with_derived = state.withColumn(
-        "peak_hour", (F.array_position(F.col("_hours"), F.array_max(F.col("_hours"))) - 1).cast("int")
-    ).withColumn("session_variety", F.size("_pages").cast("bigint"))
-    return with_derived.select(F.col(USER), *_feature_projection())
-
-
-def user_feature_handler(spark: SparkSession, out_dir: str) -> Callable[[DataFrame, int], None]:
-    """Merge one micro-batch of listen events into the bucketed per-user state.
-
-    Only the buckets holding users of the batch are read and rewritten; the
-    session pairs already seen are looked up in those buckets only.
+    Spark keeps the running aggregates, merged within each task before they are
+    shuffled. Streams cannot count distinct values, so each session's first
+    event adds a row that stands for the session and has no other columns.
     """
-    state_table = posixpath.join(out_dir, "state")
-    sessions_table = posixpath.join(out_dir, "sessions")
-
-    def handle(events: DataFrame, batch_id: int) -> None:
-        clean = clean_events(events).withColumn("bucket", key_bucket(F.col(USER))).persist()
-        try:
-            buckets = [r["bucket"] for r in clean.select("bucket").distinct().collect()]
-            if not buckets:
-                return
-            stats = _batch_user_stats(clean.drop("bucket")).withColumn("bucket", key_bucket(F.col(USER)))
-            pairs = clean.where(F.col("sessionId").isNotNull()).select("bucket", USER, "sessionId").distinct()
-            known = read_batches(spark, sessions_table, "bucket int, userId string, sessionId bigint", before=batch_id)
-            known = known.where(F.col("bucket").isin(buckets)).select("bucket", USER, "sessionId")
-            fresh = pairs.join(known, ["bucket", USER, "sessionId"], "left_anti")
-            write_partitions(fresh.withColumn("_batch", F.lit(batch_id)), sessions_table, ["bucket", "_batch"])
-            new_counts = (
-                read_batches(spark, sessions_table, "bucket int, userId string, sessionId bigint")
-                .where((F.col("_batch") == batch_id) & F.col("bucket").isin(buckets))
-                .groupBy(USER)
-                .agg(F.count(F.lit(1)).alias("_new"))
-            )
-            previous = _latest_version(spark, out_dir, batch_id, buckets).drop("bucket")
-            merged = merge_user_state(previous, stats.drop("bucket"), new_counts)
-            merged = merged.withColumn("bucket", key_bucket(F.col(USER))).withColumn("v", F.lit(batch_id).cast("bigint"))
-            write_partitions(merged, state_table, ["bucket", "v"])
-            index = spark.createDataFrame([(b, batch_id) for b in buckets], "bucket int, v bigint")
-            index.write.mode("overwrite").parquet(batch_path(posixpath.join(out_dir, "versions"), batch_id))
-        finally:
-            clean.unpersist()
-
-    return handle
-
-
-def current_user_features(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The feature table as of the last completed batch."""
-    return features_from_state(_latest_version(spark, out_dir, 1 << 62).drop("bucket"))
+    clean = clean_events(events).select(USER, "ts", "page", "level", "sessionId")
+    sessions = clean.where(F.col("sessionId").isNotNull()).select(USER, "sessionId").dropDuplicates()
+    rows = clean.drop("sessionId").unionByName(sessions, allowMissingColumns=True)
+    totals = rows.groupBy(USER).agg(*event_aggregates(), F.count("sessionId").alias("unique_sessions"))
+    events_only = F.col("total_events") - F.col("unique_sessions")
+    return totals.withColumn("total_events", events_only).select(USER, *feature_projection())
 
 
 def stream_user_features_from(
     spark: SparkSession, events: DataFrame, out_dir: str, available_now: bool = True
 ) -> DataFrame:
     """Run the feature-table stream over ``events`` and return the current feature table."""
-    run_to_completion(events, user_feature_handler(spark, out_dir), posixpath.join(out_dir, "checkpoint"), available_now)
-    return current_user_features(spark, out_dir)
+    table = posixpath.join(out_dir, "features")
+    handler = upsert_handler(spark, table, USER_FEATURES_SCHEMA, [USER])
+    run_to_completion(user_feature_updates(events), handler, posixpath.join(out_dir, "checkpoint"), available_now)
+    return current_rows(spark, table, USER_FEATURES_SCHEMA, [USER])
 
 
 # ---------------------------------------------------------------------------
@@ -280,36 +158,17 @@ def score_records(model: PipelineModel, model_name: str, feature_columns, record
     return scored, bad
 
 
-def score_handler(
-    spark: SparkSession, model: PipelineModel, model_name: str, feature_columns, out_dir: str
-) -> Callable[[DataFrame, int], None]:
-    """Score one micro-batch; a record id already scored or quarantined is skipped.
-
-    Outputs are partitioned by a bucket of the record id, so the check for
-    earlier deliveries reads only the buckets of this batch's ids.
-    """
-    output = posixpath.join(out_dir, "output")
-    quarantine = posixpath.join(out_dir, "quarantine")
+def score_handler(model: PipelineModel, model_name: str, feature_columns, out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Write one micro-batch's scored records and its quarantine."""
 
     def handle(records: DataFrame, batch_id: int) -> None:
-        batch = records.dropDuplicates(["record_id"]).withColumn("bucket", key_bucket(F.col("record_id"))).persist()
+        records = records.persist()
         try:
-            buckets = [r["bucket"] for r in batch.select("bucket").distinct().collect()]
-            if not buckets:
-                return
-            earlier = [
-                read_batches(spark, t, schema + ", bucket int", before=batch_id)
-                .where(F.col("bucket").isin(buckets))
-                .select("record_id")
-                for t, schema in ((output, SCORED_SCHEMA), (quarantine, QUARANTINE_SCHEMA))
-            ]
-            new = batch.drop("bucket").join(earlier[0].unionByName(earlier[1]), "record_id", "left_anti")
-            scored, bad = score_records(model, model_name, feature_columns, new)
-            for df, table in ((scored, output), (bad, quarantine)):
-                tagged = df.withColumn("bucket", key_bucket(F.col("record_id"))).withColumn("_batch", F.lit(batch_id))
-                write_partitions(tagged, table, ["bucket", "_batch"])
+            scored, bad = score_records(model, model_name, feature_columns, records)
+            scored.write.mode("overwrite").parquet(batch_path(posixpath.join(out_dir, "output"), batch_id))
+            bad.write.mode("overwrite").parquet(batch_path(posixpath.join(out_dir, "quarantine"), batch_id))
         finally:
-            batch.unpersist()
+            records.unpersist()
 
     return handle
 
@@ -323,14 +182,17 @@ def score_stream_from(
     out_dir: str,
     available_now: bool = True,
 ) -> DataFrame:
-    """Score a stream of requests with a package loaded once; return the output table."""
+    """Score a stream of requests with a package loaded once; return the output table.
+
+    A record id is scored or quarantined at its first delivery only; Spark's state remembers the ids.
+    """
     run_to_completion(
-        records,
-        score_handler(spark, model, model_name, list(feature_columns), out_dir),
+        records.dropDuplicates(["record_id"]),
+        score_handler(model, model_name, list(feature_columns), out_dir),
         posixpath.join(out_dir, "checkpoint"),
         available_now,
     )
-    return read_batches(spark, posixpath.join(out_dir, "output"), SCORED_SCHEMA + ", bucket int").drop("_batch", "bucket")
+    return read_batches(spark, posixpath.join(out_dir, "output"), SCORED_SCHEMA).drop("_batch")
 
 
 # ---------------------------------------------------------------------------
@@ -339,24 +201,23 @@ def score_stream_from(
 
 # Version of the on-disk layout of stream outputs and state; a new layout
 # starts from fresh checkpoints instead of reading folders it cannot parse.
-STREAM_LAYOUT = "layout2"
-
+STREAM_LAYOUT = "layout3"
 
-def _out(spark: SparkSession, data_dir: str, name: str) -> str:
-    from cadence.session import run_key, work_path
 
+def stream_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the stream ``name`` over a data folder keeps its checkpoint and outputs."""
     return work_path(spark, "streams", STREAM_LAYOUT, run_key(data_dir), name)
 
 
 def ingest_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw event lines into the typed events table and quarantine."""
-    return ingest_lines_stream(spark, table_stream(spark, data_dir, "fresh_event_lines"), _out(spark, data_dir, "event_lines"))
+    return ingest_lines_stream(spark, table_stream(spark, data_dir, "fresh_event_lines"), stream_folder(spark, data_dir, "event_lines"))
 
 
 def stream_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the per-user feature table current from a stream of the listen log."""
     return stream_user_features_from(
-        spark, table_stream(spark, data_dir, "listen_events"), _out(spark, data_dir, "user_features")
+        spark, table_stream(spark, data_dir, "listen_events"), stream_folder(spark, data_dir, "user_features")
     )
 
 
@@ -372,5 +233,5 @@ def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         model,
         meta["model_name"],
         list(meta["feature_columns"]),
-        _out(spark, data_dir, "scoring"),
+        stream_folder(spark, data_dir, "scoring"),
     )

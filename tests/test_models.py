@@ -99,7 +99,7 @@ def test_score_stream_equals_batch_across_restart(spark, separable, sf001):
     cols = ["record_id", "churn_prediction", "churn_probability", "risk_level"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
     assert got.count() == got.select("record_id").distinct().count()
-    quarantined = jobs.read_batches(spark, os.path.join(out, "quarantine"), jobs.QUARANTINE_SCHEMA + ", bucket int")
+    quarantined = jobs.read_batches(spark, os.path.join(out, "quarantine"), jobs.QUARANTINE_SCHEMA)
     assert sorted(r.record_id for r in quarantined.collect()) == sorted(r.record_id for r in bad.collect())
 
 

@@ -1,13 +1,15 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from cadence.operators import features
 from cadence.operators.cleaning import clean_events
 from cadence.plans.ingestion import fresh_events_frame
 from cadence.sources import event_lines
-from cadence.streaming import jobs
+from cadence.streaming import jobs, silences, upserts
+from tests.oracle import assert_same
 
 
 def _split_into_files(spark, df, folder, name, parts):
@@ -41,16 +43,56 @@ def test_stream_user_features_equals_batch_across_restart(spark, sf001):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
-def test_rerun_of_a_batch_is_idempotent(spark, sf001):
-    out = tempfile.mkdtemp(prefix="rerun-")
-    events = spark.read.parquet(os.path.join(sf001, "listen_events.parquet"))
-    handle = jobs.user_feature_handler(spark, out)
-    handle(events.where("ts % 2 = 0"), 0)
-    handle(events.where("ts % 2 = 1"), 1)
-    handle(events.where("ts % 2 = 1"), 1)  # the same batch replayed after a failure
-    got = jobs.current_user_features(spark, out)
-    want = features.user_features(clean_events(events))
-    assert sorted(got.collect()) == sorted(want.collect())
+def test_upserted_table_keeps_latest_rows_in_a_fixed_number_of_folders(spark, tmp_path):
+    schema, table = "k long, v long", str(tmp_path)
+    handle = upserts.upsert_handler(spark, table, schema, ["k"])
+    want = {}
+    for batch in range(3 * upserts.MERGE_EVERY + 2):
+        rows = [(0, batch), (batch % 5 + 1, -batch), (100 + batch, batch)]
+        want.update(rows)
+        for _ in range(2 if batch % 7 == 0 else 1):  # a batch may be replayed after a failure
+            handle(spark.createDataFrame(rows, schema).coalesce(1), batch)
+    assert dict(upserts.current_rows(spark, table, schema, ["k"]).collect()) == want
+    assert len(os.listdir(tmp_path / "changes")) + len(os.listdir(tmp_path / "merged")) == 2 * upserts.MERGE_EVERY + 2
+
+
+def test_silences_in_any_order_of_arrival(spark, tmp_path):
+    day = 86_400_000
+    start = 19_000 * day + 5
+    schema = "ts long, userId string, page string"
+    # Made-up deliveries: "a" is silent twice until a late event moves the first alert, "" exactly 30 days.
+    deliveries = [
+        [(start, "a"), (start + 70 * day, "a"), (start + 100 * day + 1, "a"), (start + 70 * day, ""), (None, "b")],
+        [(start + 31 * day, "a"), (start, "c"), (start, "c"), (start + 100 * day, "")],
+        [(start + 30 * day, "c"), (start + 60 * day, "c"), (start + 131 * day, "d"), (start + 29 * day, "a")],
+    ]
+    source, out = tmp_path / "in", str(tmp_path / "out")
+    source.mkdir()
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(source))
+    for rows in deliveries:
+        spark.createDataFrame([(t, u, "Home") for t, u in rows], schema).coalesce(1).write.mode("append").parquet(str(source))
+        got = silences.watch_silences(spark, stream, out)
+    seen = {}
+    for rows in deliveries:
+        for t, u in rows:
+            if t is not None:
+                seen.setdefault(u, set()).add(t)
+    latest = max(max(times) for times in seen.values())
+    want = set()
+    for user, times in seen.items():
+        for t in times:
+            after = min((x for x in times if x > t), default=None)
+            if (after or latest) - t > 30 * day:
+                want.add((user, t, t + 30 * day, after))
+    columns = ["userId", *[F.unix_millis(c) for c in ("last_activity", "alert_at", "returned_at")]]
+    assert sorted(map(tuple, got.select(*columns).collect()), key=str) == sorted(want, key=str)
+    assert len(want) == 5
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_inactivity_alerts_of_the_listen_log(spark, data_root, folder):
+    folder = os.path.join(data_root, folder)
+    assert_same(silences.inactivity_alerts(spark, folder), folder, silences.INACTIVITY_ALERTS_SQL)
 
 
 def test_ingest_stream_equals_batch(spark, sf001):
