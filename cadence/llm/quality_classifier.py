@@ -1,10 +1,10 @@
 """Quality classifier that weighs a document's text together with the site it comes from.
 
-The text gives a first probability of good quality. Sites differ, but a host or
-path with few documents proves little. So each host's mean is drawn towards the
-mean of all documents, and each path's towards its host's, the more the fewer
-documents it has (empirical Bayes). What remains of a path's deviation shifts
-the odds of its documents.
+The text gives a first probability of good quality. The labels of a site's
+documents then tell how far they are better or worse than their texts suggest.
+A host or path with few labels proves little. So each host's shift is drawn
+towards none, and each path's towards its host's, the more the fewer labels it
+has (empirical Bayes). The path's shift is added to the odds of its documents.
 
 Toxic texts can be well written, so their words are judged apart: words and
 stems that labelled toxic texts use and others do not. A good site does not excuse them.
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from cadence.llm.storage import saved
-from cadence.llm.text_stats import COUNTS, FEATURES, count_texts, features, labelled_sample, word_stems, sampled_labels
+from cadence.llm.text_stats import COUNTS, FEATURES, count_texts, features, known_labels, labelled_sample, sampled_labels, word_stems
 from cadence.sources.tables import read_table
 
 #: Labelled documents that the text model is fitted on at most.
@@ -102,32 +102,42 @@ def toxic_words(docs: DataFrame, labels: DataFrame, sample: int = TOXIC_SAMPLE)
     return telling_words(rows["words"].chunk(0), rows["toxic"].to_numpy() == 1)
 
 
-def _log_odds(p: Column) -> Column:
-    return F.log(p / (1 - p))
+def _shift(groups: DataFrame) -> Column:
+    """How far the labels of each group move its odds, given the groups' ``surplus`` and ``chance``.
+
+    ``surplus`` is the number of good documents beyond what is expected, and
+    ``chance`` its variance if groups did not differ. What the surpluses vary
+    beyond that tells how much groups do differ, and so how far to trust one.
+    """
+    row = groups.agg(F.sum(F.col("surplus") ** 2 - F.col("chance")).alias("excess"), F.sum(F.col("chance") ** 2).alias("scale")).first()
+    if not row["scale"] or row["excess"] <= 0:
+        return F.lit(0.0)
+    return F.col("surplus") / (F.col("chance") + row["scale"] / row["excess"])
+
+
+def site_shifts(known: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(host, host_shift) and (host, path, path_shift) from labelled rows of host, path, text_quality and quality."""
+    p = F.col("text_quality")
+    paths = known.groupBy("host", "path").agg(F.sum(F.col("quality") - p).alias("surplus"), F.sum(p * (1 - p)).alias("chance"))
+    paths = saved(paths, "labelled-paths")
+    hosts = paths.groupBy("host").agg(F.sum("surplus").alias("surplus"), F.sum("chance").alias("chance"))
+    hosts = hosts.select("host", _within_range(_shift(hosts)).alias("host_shift"))
+    paths = paths.join(hosts, "host").withColumn("surplus", F.col("surplus") - F.col("chance") * F.col("host_shift"))
+    return hosts, paths.select("host", "path", _within_range(F.col("host_shift") + _shift(paths)).alias("path_shift"))
 
 
-def _prior_weight(groups: DataFrame, mean: float) -> float:
-    """How many documents a group's parent counts for, from how much more groups differ than chance explains."""
-    row = groups.agg(
-        F.sum("n").alias("n"),
-        F.sum(F.col("good") * (1 - F.col("good") / F.col("n"))).alias("within"),
-        F.sum(F.col("n") * F.pow(F.col("good") / F.col("n") - mean, 2)).alias("between"),
-        F.count("*").alias("groups"),
-    ).first()
-    if not row["n"]:
-        return 1.0
-    chance = row["within"] / row["n"]
-    spread = max(row["between"] - row["groups"] * chance, 0) / row["n"]
-    return float(min(max(chance / max(spread, 1e-9), 1.0), 1e6))
+def _within_range(odds: Column) -> Column:
+    return F.greatest(F.lit(-_MOST_ODDS), F.least(F.lit(_MOST_ODDS), odds))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, host: str, path: str, sample: int = SAMPLE) -> DataFrame:
     """Probability of good quality for every row of ``docs``, which needs doc_id, text and two site columns.
 
     ``labels`` (doc_id, quality 0 or 1, toxic 0 or 1) teach the text model and
-    the toxic words. Returns doc_id, host, path, text_quality, path_quality (the
-    shrunken mean of the path), quality, toxic and kept: quality at least
-    ``LEAST_QUALITY`` and not toxic. Null hosts and paths form one group each.
+    the toxic words, and all of them the sites. Returns doc_id, host, path,
+    text_quality, site_shift (what the site adds to the log odds), quality, toxic
+    and kept: quality at least ``LEAST_QUALITY`` and not toxic. Null hosts and
+    paths form one group each. A path without labels counts as its host does.
     Texts without words are judged like others, by their counts.
     """
     sites = docs.select("doc_id", "text", F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"))
@@ -142,20 +152,13 @@ def judge_quality(docs: DataFrame, labels: DataFrame, host: str, path: str, samp
 
     scored = counted.select(*shown, *COUNTS).mapInArrow(score, "doc_id long, host string, path string, n_listed long, odds double")
     scored = scored.withColumn("text_quality", 1 / (1 + F.exp(-F.col("odds"))))
-    paths = saved(scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("text_quality").alias("good")), "paths")
-    hosts = paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    total = hosts.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
-    mean = (total["good"] + 1) / (total["n"] + 2) if total["n"] else 0.5
-    for_host, for_path = _prior_weight(hosts, mean), _prior_weight(paths, mean)
-    hosts = hosts.select("host", ((F.col("good") + for_host * mean) / (F.col("n") + for_host)).alias("host_quality"))
-    posterior = paths.join(hosts, "host").select(
-        "host", "path", ((F.col("good") + for_path * F.col("host_quality")) / (F.col("n") + for_path)).alias("path_quality")
-    )
-    shift = _log_odds(F.col("path_quality")) - float(np.log(mean / (1 - mean)))
-    judged = scored.join(posterior, ["host", "path"]).withColumn("quality", 1 / (1 + F.exp(-(F.col("odds") + shift))))
+    hosts, paths = site_shifts(scored.join(known_labels(labels, "quality"), "doc_id"))
+    shift = F.coalesce("path_shift", "host_shift", F.lit(0.0))
+    judged = scored.join(hosts, "host", "left").join(paths, ["host", "path"], "left").withColumn("site_shift", shift)
+    judged = judged.withColumn("quality", 1 / (1 + F.exp(-(F.col("odds") + F.col("site_shift")))))
     toxic = F.col("n_listed") > 0
     kept = (F.col("quality") >= LEAST_QUALITY) & ~toxic
-    return judged.select("doc_id", "host", "path", "text_quality", "path_quality", "quality", toxic.alias("toxic"), kept.alias("kept"))
+    return judged.select("doc_id", "host", "path", "text_quality", "site_shift", "quality", toxic.alias("toxic"), kept.alias("kept"))
 
 
 def judge_table(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -104,9 +104,14 @@ def features(batch) -> np.ndarray:
     )
 
 
+def known_labels(labels: DataFrame, kind: str) -> DataFrame:
+    """doc_id and the 0/1 label ``kind`` of every document that has one; of several the lower counts."""
+    return labels.where(F.col("doc_id").isNotNull() & F.col(kind).isin(0, 1)).groupBy("doc_id").agg(F.min(kind).alias(kind))
+
+
 def sampled_labels(labels: DataFrame, kind: str, most: int) -> DataFrame:
-    """doc_id and the 0/1 label ``kind`` of about ``most`` documents at most, chosen by a hash of doc_id."""
-    known = labels.where(F.col("doc_id").isNotNull() & F.col(kind).isin(0, 1)).groupBy("doc_id").agg(F.min(kind).alias(kind))
+    """The known labels of about ``most`` documents at most, chosen by a hash of doc_id."""
+    known = known_labels(labels, kind)
     share = min(1.0, most / max(known.count(), 1))
     return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
 

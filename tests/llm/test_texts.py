@@ -119,6 +119,33 @@ def test_quality_verdicts(spark, sf001, judge, odd_docs, no_docs, labels):
     assert judge(no_docs, labels).count() == 0
 
 
+def test_sites_count_by_their_labels(spark):
+    """Made-up sites: (host, path) with texts of one probability, and how many of them are good."""
+    groups = {("a", "x"): (0.5, 40, 38), ("a", "y"): (0.6, 2, 0), ("b", ""): (0.4, 60, 6), ("c", "x"): (0.7, 1, 1)}
+    rows = [(h, p, q, int(i < good)) for (h, p), (q, n, good) in groups.items() for i in range(n)]
+    hosts, paths = quality_classifier.site_shifts(spark.createDataFrame(rows, "host string, path string, text_quality double, quality int"))
+
+    def shifts(sums):
+        excess, scale = sum(s * s - c for s, c in sums.values()), sum(c * c for _, c in sums.values())
+        return {k: s / (c + scale / excess) if excess > 0 else 0.0 for k, (s, c) in sums.items()}
+
+    by_path = {k: (good - n * q, n * q * (1 - q)) for k, (q, n, good) in groups.items()}
+    host = shifts({h: tuple(np.sum([v for k, v in by_path.items() if k[0] == h], axis=0)) for h in "abc"})
+    path = shifts({k: (s - c * host[k[0]], c) for k, (s, c) in by_path.items()})
+    assert {r.host: r.host_shift for r in hosts.collect()} == pytest.approx(host)
+    assert {(r.host, r.path): r.path_shift for r in paths.collect()} == pytest.approx({k: host[k[0]] + v for k, v in path.items()})
+    assert host["a"] > 1 and host["b"] < -1 and abs(host["c"]) < 0.5
+
+
+def test_a_site_decides_where_texts_do_not(spark):
+    """Made-up texts, all alike: only the site tells good from bad, also for documents without a label."""
+    text = "The committee met on Tuesday to discuss the new timetable for the harbour ferry. " * 3
+    docs = spark.createDataFrame([(i, text, "good" if i % 2 else "bad", "en") for i in range(200)], "doc_id long, text string, source string, lang string")
+    known = spark.createDataFrame([(i, i % 2, 0) for i in range(100)], "doc_id long, quality int, toxic int")
+    got = quality_classifier.judge_table(docs, known).collect()
+    assert len(got) == 200 and all(r.kept == (r.host == "good") for r in got)
+
+
 def test_pipeline_stages_hand_on_documents(spark, sf0001):
     docs = read_table(spark, sf0001, "documents")
     for name, stage in corpus_pipeline.STAGES[:-1]:
