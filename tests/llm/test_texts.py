@@ -1,14 +1,16 @@
 
 import hashlib
+import re
 
 import numpy as np
 import pytest
+from hypothesis import given, strategies as st
 
 import corpus_pipeline
 from cadence.llm import chat, language, quality_classifier, quality_rules
 from cadence.llm.fingerprints import add_fingerprint, build_lexicon, likeness
 from cadence.llm.text_stats import FEATURES, text_counts
-from cadence.llm.url_filter import judge_urls
+from cadence.llm.url_filter import RULES, canonical_url, judge_urls
 from cadence.sources.tables import read_table
 from pyspark.sql import functions as F
 
@@ -92,6 +94,39 @@ def test_counts_of_a_text():
     assert set(text_counts(None)) == set(text_counts(" \n")) == {0}
 
 
+def plain_counts(text):
+    """The first five counts, each straight from its definition."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    windows = [words[i : i + 3] for i in range(len(words) - 2)]
+    repeated = {i + k for i, w in enumerate(windows) for k in range(3) if windows.count(w) > 1}
+    lines = text.split("\n")
+    copies = [i for i, line in enumerate(lines) if re.search(r"[^\x20\x09-\x0D]", line) and line in lines[:i]]
+    return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(copies), len(repeated)
+
+
+@given(st.text(alphabet="ab# \n\t\r\x0b\x1c\x85\xa0é😀", max_size=60))
+def test_counts_equal_their_definitions(text):
+    assert text_counts(text)[:5] == plain_counts(text)
+
+
+def test_urls_against_plain_rules_and_a_plain_list(spark, sf001):
+    """Every other page is listed under its own URL; the rules are matched one by one."""
+    pages = read_table(spark, sf001, "pages").select("page_id", "url").where("url like '%://%'")
+    rows = pages.select("*", canonical_url(F.col("url")).alias("canonical")).collect()
+    urls, canonical = {r.page_id: r.url for r in rows}, {r.page_id: r.canonical for r in rows}
+    listed = {c for i, c in canonical.items() if i % 2}
+    got = judge_urls(pages, pages.where("page_id % 2 = 1")).collect()
+    assert len(got) == len(urls)
+    for row in got:
+        host, path = re.match(r"(?s).*?://([^/?#]*)([^?#]*)", urls[row.page_id]).groups()
+        host = host.lower()
+        fits = [r for r in RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        rule = max(fits, key=lambda r: len(r.name), default=None)
+        assert (row.host, row.path, row.rule) == (host, path, rule and rule.name)
+        by_list = "block" if canonical[row.page_id] in listed else "allow"
+        assert row.verdict == (rule.verdict if rule else by_list)
+
+
 def test_trees_follow_their_directions_and_learn():
     random = np.random.default_rng(3)
     x = random.random((3000, 2))
