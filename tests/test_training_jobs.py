@@ -108,3 +108,11 @@ def test_retraining_uses_the_whole_history_and_only_on_drift(spark, folder):
     moved = lifecycle.retrain_on_drift(spark, folder, name, drift_threshold=0.2, n_trials=2).first()
     assert moved.data_drift and moved.retrain_recommended and moved.tuned_val_f1 > 0.5
     assert load_package(spark, moved.new_package_path)[1].model_name == name
+
+
+def test_a_fit_does_not_depend_on_how_its_rows_are_stored(spark, folder):
+    prepared = prepared_table(spark, folder)
+    config = mdl.Config("random_forest", "class_weighted", {"numTrees": 5, "maxDepth": 12})
+    one, many = (mdl.fit(config, rows)[0].stages[-1] for rows in (prepared.coalesce(1), prepared.repartition(7)))
+    trees = [model.toDebugString.partition("\n")[2] for model in (one, many)]  # the first line names the model
+    assert trees[0] == trees[1] and "Tree 4" in trees[0]
