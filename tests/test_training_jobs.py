@@ -116,3 +116,15 @@ def test_a_fit_does_not_depend_on_how_its_rows_are_stored(spark, folder):
     one, many = (mdl.fit(config, rows)[0].stages[-1] for rows in (prepared.coalesce(1), prepared.repartition(7)))
     trees = [model.toDebugString.partition("\n")[2] for model in (one, many)]  # the first line names the model
     assert trees[0] == trees[1] and "Tree 4" in trees[0]
+
+
+def test_trials_are_measured_together(spark, folder, monkeypatch):
+    measured, measure = [], training.validation_metrics
+    monkeypatch.setattr(training, "validation_metrics", lambda scored: measured.append(len(scored)) or measure(scored))
+    prepared = prepared_table(spark, folder)
+    trials, best = training.run_trials(prepared, "decision_tree", [{"maxDepth": 1}, {"impurity": "nonsense"}, {"maxDepth": 4}])
+    assert measured == [2] and "nonsense" in trials[1].error and best in trials
+    for trial in (trials[0], trials[2]):
+        model, _ = mdl.fit(mdl.Config("decision_tree", "class_weighted", trial.params), prepared)
+        alone = mdl.f1_of(mdl.score(model, prepared.where("split = 'validation'"), ["churn"])).first()
+        assert trial.val_f1 == alone.f1 and trial.val_auc is not None
