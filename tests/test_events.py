@@ -151,3 +151,9 @@ def test_churn_summary_empty_and_usable(spark):
     assert (r.n_users, r.n_churned, r.n_active, r.churn_rate, r.balance_ratio, r.usable) == (10, 1, 9, 0.1, 9.0, True)
     e = features.churn_summary(t.limit(0)).first()
     assert e.n_users == 0 and e.churn_rate is None and e.usable is False
+
+
+def test_features_are_counted_without_sorting_events(spark):
+    table = features.user_features(spark.createDataFrame([(MON, "a", 1, "Home", "free")], EVENT_SCHEMA))
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
