@@ -11,8 +11,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadence.functions.columns import LABEL, MS_PER_DAY, USER, days_ms, utc_hour
-from cadence.operators.features import feature_projection, counted_events
+from cadence.functions.columns import LABEL, MS_PER_DAY, USER, days_ms
+from cadence.operators.features import busiest_hour, counted_events, feature_projection, hourly_events
 from cadence.session import new_table
 
 MS_PER_WEEK = 7 * MS_PER_DAY
@@ -84,10 +84,10 @@ def churn_snapshots(clean: DataFrame, earliest_ms: int, latest_ms: int, away_day
     outcome is known. A user is in a snapshot if active in the ``away_days``
     before it; ``churn`` is 1 if no event follows within as many days after it.
 
-    Each event is read once and counted in the week in which it happened. A
+    The log is read once, and each event counts in the week in which it happened. A
     session or page counts in the week in which the user has it first, so a
     snapshot's features are sums over the weeks up to it, however many
-    snapshots there are. The weekly counts are written below the shared folder.
+    snapshots there are. The events with their weeks are written below the shared folder.
     """
     away = days_ms(away_days)
     last = latest_ms - away
@@ -95,26 +95,22 @@ def churn_snapshots(clean: DataFrame, earliest_ms: int, latest_ms: int, away_day
         clean = clean.limit(0)
     # Weeks are numbered back from the last snapshot: week 0 ends with it, later events have negative numbers.
     week = F.floor((F.lit(last) - F.col("ts")) / F.lit(MS_PER_WEEK)).cast("int")
-    counted, hours = counted_events(), [f"_hour_{h}" for h in range(24)]
-    parts = clean.withColumn("week", week).groupBy(USER, "sessionId", "week").agg(
-        *[F.count_if(events).alias(name) for name, events in counted.items()],
-        *[F.count_if(utc_hour(F.col("ts")) == h).alias(name) for h, name in enumerate(hours)],
-        F.min("ts").alias("_first_ts"),
-        F.max("ts").alias("_last_ts"),
-        F.collect_set("page").alias("pages"),
-    )
-    parts = new_table(clean.sparkSession, parts, "weekly_session_counts")
+    counted = {**counted_events(), **hourly_events()}
+    events = clean.select(USER, "sessionId", "page", "ts", "level", week.alias("week"))
+    events = new_table(clean.sparkSession, events, "events_by_week")
 
-    def first_seen(rows: DataFrame, what: str, name: str) -> DataFrame:
-        first = rows.where(F.col(what).isNotNull()).groupBy(USER, what).agg(F.max("week").alias("week"))
+    def first_seen(what: str, name: str) -> DataFrame:
+        first = events.where(F.col(what).isNotNull()).groupBy(USER, what).agg(F.max("week").alias("week"))
         return first.groupBy(USER, "week").agg(F.count(F.lit(1)).alias(name))
 
-    sums = [*counted, *hours]
-    weeks = parts.groupBy(USER, "week").agg(
-        *[F.sum(c).alias(c) for c in sums], F.min("_first_ts").alias("_first_ts"), F.max("_last_ts").alias("_last_ts")
+    sums = list(counted)
+    weeks = events.groupBy(USER, "week").agg(
+        *[F.count_if(events_of).alias(name) for name, events_of in counted.items()],
+        F.min("ts").alias("_first_ts"),
+        F.max("ts").alias("_last_ts"),
     )
-    weeks = weeks.join(first_seen(parts, "sessionId", "unique_sessions"), [USER, "week"], "left")
-    weeks = weeks.join(first_seen(parts.select(USER, "week", F.explode("pages").alias("page")), "page", "session_variety"), [USER, "week"], "left")
+    weeks = weeks.join(first_seen("sessionId", "unique_sessions"), [USER, "week"], "left")
+    weeks = weeks.join(first_seen("page", "session_variety"), [USER, "week"], "left")
 
     # One row per user and active week reaches these windows.
     in_time = Window.partitionBy(USER).orderBy(F.desc("week"))
@@ -133,8 +129,7 @@ def churn_snapshots(clean: DataFrame, earliest_ms: int, latest_ms: int, away_day
     until = F.greatest(F.lit(0), F.coalesce(F.col("_next_week") + 1, F.lit(0)), F.col("week") - longest)
     rows = totals.where(until <= F.col("week")).withColumn("back", F.explode(F.sequence("week", until, F.lit(-1))))
     time = F.lit(last) - F.col("back").cast("bigint") * F.lit(MS_PER_WEEK)
-    counts = F.array(*hours)
-    rows = rows.where(F.col("_last_ts") >= time - F.lit(away)).withColumn("peak_hour", F.array_position(counts, F.array_max(counts)) - 1)
+    rows = rows.where(F.col("_last_ts") >= time - F.lit(away)).withColumn("peak_hour", busiest_hour())
     returns = F.coalesce(F.col("_next_ts") <= time + F.lit(away), F.lit(False))
     return rows.select(
         F.timestamp_millis(time).alias("snapshot"), USER, *feature_projection(), (~returns).cast("int").alias(LABEL)

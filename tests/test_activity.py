@@ -58,3 +58,10 @@ def test_snapshot_table_has_one_row_per_user_and_snapshot(spark, odd):
     table = jobs.build_churn_snapshots(spark, odd)
     assert table.count() == table.select("snapshot", "userId").distinct().count() > 0
     assert table.where(F.col("churn").isNull()).count() == 0
+
+
+def test_snapshots_are_counted_without_sorting_events(spark, monkeypatch):
+    monkeypatch.setattr(activity, "new_table", lambda spark, df, name: df)
+    table = activity.churn_snapshots(spark.createDataFrame([(MON, "a", 1, "Home", "free")], SCHEMA), MON, MON + 60 * D)
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
