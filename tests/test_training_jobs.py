@@ -128,3 +128,18 @@ def test_trials_are_measured_together(spark, folder, monkeypatch):
         model, _ = mdl.fit(mdl.Config("decision_tree", "class_weighted", trial.params), prepared)
         alone = mdl.f1_of(mdl.score(model, prepared.where("split = 'validation'"), ["churn"])).first()
         assert trial.val_f1 == alone.f1 and trial.val_auc is not None
+
+
+def test_trials_share_their_training_rows_and_the_longest_start_first(spark, folder, monkeypatch):
+    made, started, training_set, fit_on = [], [], mdl.training_set, mdl.fit_on
+    monkeypatch.setattr(mdl, "training_set", lambda *args: made.append(args) or training_set(*args))
+    monkeypatch.setattr(mdl, "fit_on", lambda config, rows: started.append(config.params["maxDepth"]) or fit_on(config, rows))
+    monkeypatch.setattr(training, "fits_in_flight", lambda cores, tasks: 1)
+    trials, _ = training.run_trials(prepared_table(spark, folder), "decision_tree", [{"maxDepth": d} for d in (2, 5, 3)])
+    assert len(made) == 1 and started == [5, 3, 2]
+    assert [(t.number, t.params["maxDepth"]) for t in trials] == [(1, 2), (2, 5), (3, 3)]
+
+
+def test_small_fits_fill_the_cores():
+    assert training.fits_in_flight(cores=12, tasks=1) == 24
+    assert training.fits_in_flight(cores=12, tasks=5) == training.PARALLEL_FITS
