@@ -76,3 +76,11 @@ def test_the_current_version_is_the_last_complete_one(spark):
     publish(spark, spark.range(5), name)
     spark.range(9).write.parquet(work_path(spark, "tables", name, "99999999_broken_off"))
     assert published(spark, name).count() == 5
+
+
+def test_fresh_lines_are_parsed_once_for_all_jobs(spark, tmp_path):
+    lines = [("a", 1, '{"ts": 5, "userId": "u", "page": "Home"}'), ("a", 2, '{"ts": "5"}'), ("a", 3, "junk")]  # made up for this test
+    spark.createDataFrame(lines, "source_file string, line_no bigint, line string").write.parquet(f"{tmp_path}/fresh_event_lines.parquet")
+    events = ingestion.fresh_events_frame(spark, str(tmp_path))
+    assert [(r.ts, r.userId, r.page) for r in events.collect()] == [(5, "u", "Home")]
+    assert events.inputFiles() and not any(str(tmp_path) in file for file in events.inputFiles())

@@ -116,3 +116,9 @@ def test_leakage_rules_follow_the_row_values(spark, separable):
     expect = t >= 0.98 or v >= 0.98 or tf >= 0.98 or vf >= 0.98 or v > t + 0.02 or (t - v < 0.01 and t > 0.8)
     assert ok.leakage_suspected == expect
     assert failed.train_accuracy is None and failed.leakage_suspected is False
+
+
+def test_forests_remember_the_node_of_each_row():
+    for family, depth in (("random_forest", 10), ("random_forest", 3), ("decision_tree", 8)):
+        forest = mdl.build_pipeline(mdl.Config(family, "class_weighted", {"maxDepth": depth}), 1.0).getStages()[-1]
+        assert forest.getCacheNodeIds()
