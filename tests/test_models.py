@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cadence.functions.columns import FEATURE_COLUMNS
 from cadence.operators import models as mdl
+from cadence.plans import training
 from cadence.plans.preparation import prepare_table
 from cadence.plans.training import _leaderboard_rows, config_metrics, grid_points, permutation_importance_table, range_points
 from cadence.session import work_path
@@ -122,3 +123,17 @@ def test_forests_remember_the_node_of_each_row():
     for family, depth in (("random_forest", 10), ("random_forest", 3), ("decision_tree", 8)):
         forest = mdl.build_pipeline(mdl.Config(family, "class_weighted", {"maxDepth": depth}), 1.0).getStages()[-1]
         assert forest.getCacheNodeIds()
+
+
+def test_fits_with_the_most_steps_start_first(spark, separable, monkeypatch):
+    started, try_fit = [], training._try_fit
+    monkeypatch.setattr(training, "_try_fit", lambda args: started.append(args[0].family) or try_fit(args))
+    monkeypatch.setattr(training, "_parallel", lambda fn, items, *_: [fn(item) for item in items])
+    configs = [
+        mdl.Config("decision_tree", "balanced"), mdl.Config("random_forest", "balanced", {"numTrees": 3}),
+        mdl.Config("gradient_boosting", "balanced", {"maxIter": 4}),
+    ]
+    results, metrics = config_metrics(spark, separable, configs)
+    assert started == ["gradient_boosting", "random_forest", "decision_tree"]
+    assert [r[0] for r in results] == configs
+    assert sorted((r["_cfg"], r["_part"]) for r in metrics.collect()) == [(i, part) for i in range(3) for part in ("train", "validation")]
