@@ -1,6 +1,8 @@
 import random
 
 import pytest
+from pyspark.ml.classification import DecisionTreeClassificationModel
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import functions as F
 
 from cadence.functions.columns import FEATURE_COLUMNS
@@ -125,6 +127,16 @@ def test_forests_remember_the_node_of_each_row():
         assert forest.getCacheNodeIds()
 
 
+@pytest.mark.parametrize("family, size", [("random_forest", {"numTrees": 3}), ("gradient_boosting", {"maxIter": 3})])
+def test_trees_are_wrapped_only_when_asked_for(separable, monkeypatch, family, size):
+    wrapped = []
+    for tree in (DecisionTreeClassificationModel, DecisionTreeRegressionModel):
+        monkeypatch.setattr(tree, "__init__", lambda self, java, init=tree.__init__: wrapped.append(1) or init(self, java))
+    model, _ = mdl.fit(mdl.Config(family, "class_weighted", size), separable)
+    assert mdl.score(model, separable, ["userId"]).count() == 400 and not wrapped
+    assert len(model.stages[-1].trees) == 3 == len(wrapped)
+
+
 def test_fits_with_the_most_steps_start_first(spark, separable, monkeypatch):
     started, try_fit = [], training._try_fit
     monkeypatch.setattr(training, "_try_fit", lambda args: started.append(args[0].family) or try_fit(args))
